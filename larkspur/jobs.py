@@ -236,3 +236,174 @@ def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.unsold_products(
         _dim_products(spark, source_dir), _silver(spark, source_dir, "crm_sales_details")
     )
+
+
+# Data-quality checks ----------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, source_dir: str, names=None) -> dict[str, DataFrame]:
+    from larkspur.schemas import BRONZE_TABLES
+
+    return {n: _raw(spark, source_dir, n) for n in (names or BRONZE_TABLES)}
+
+
+def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys repeated in a gold dimension."""
+    return checks.duplicate_dimension_keys(_dim_customers(spark, source_dir), _dim_products(spark, source_dir))
+
+
+def fact_fanout_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales line groups repeated by the fact's dimension joins."""
+    return checks.fact_fanout_lines(
+        _silver(spark, source_dir, "crm_sales_details"),
+        _dim_products(spark, source_dir),
+        _dim_customers(spark, source_dir),
+    )
+
+
+def orphan_sales_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose customer is unknown to CRM."""
+    return checks.orphan_sales_customers(
+        _silver(spark, source_dir, "crm_sales_details"), _silver(spark, source_dir, "crm_cust_info")
+    )
+
+
+def orphan_sales_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales lines whose product key matches no product version."""
+    return checks.orphan_sales_products(
+        _silver(spark, source_dir, "crm_sales_details"), _silver(spark, source_dir, "crm_prd_info")
+    )
+
+
+def orphan_product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions whose category is missing from the master."""
+    return checks.orphan_product_categories(
+        _silver(spark, source_dir, "crm_prd_info"), _silver(spark, source_dir, "erp_px_cat_g1v2")
+    )
+
+
+def orphan_locations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Location rows whose customer is unknown to CRM."""
+    return checks.orphan_locations(
+        _silver(spark, source_dir, "erp_loc_a101"), _silver(spark, source_dir, "crm_cust_info")
+    )
+
+
+def sold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product versions referenced by at least one sales line."""
+    return checks.sold_products(
+        _silver(spark, source_dir, "crm_prd_info"), _silver(spark, source_dir, "crm_sales_details")
+    )
+
+
+def untrimmed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw text values with outer spaces, per table and column."""
+    return checks.untrimmed_values_report(_raw_tables(spark, source_dir))
+
+
+def column_value_domains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct raw values of the coded columns with their counts."""
+    return checks.column_value_domains(_raw_tables(spark, source_dir, list(checks.CODED_COLUMNS)))
+
+
+def customer_revisions(spark: SparkSession, source_dir: str, customer_id: int | None = 11037) -> DataFrame:
+    """All raw revisions of one customer id."""
+    return checks.customer_revisions(_raw(spark, source_dir, "crm_cust_info"), customer_id)
+
+
+def column_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and NULL counts of every raw column."""
+    return checks.column_null_counts(_raw_tables(spark, source_dir))
+
+
+def repaired_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines whose amount or price cleansing changes."""
+    return checks.repaired_sales_lines(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def invalid_sales_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw sales lines with unreadable date integers."""
+    return checks.invalid_sales_dates(_raw(spark, source_dir, "crm_sales_details"))
+
+
+def sales_date_order_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleansed sales lines with out-of-sequence dates."""
+    return checks.sales_date_order_violations(_silver(spark, source_dir, "crm_sales_details"))
+
+
+def customer_source_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer numbers across CRM and ERP with their coverage."""
+    return checks.customer_source_coverage(
+        _silver(spark, source_dir, "crm_cust_info"),
+        _silver(spark, source_dir, "erp_cust_az12"),
+        _silver(spark, source_dir, "erp_loc_a101"),
+    )
+
+
+# Loads ------------------------------------------------------------------
+
+
+def _warehouse(spark: SparkSession, purpose: str):
+    from larkspur.plans.pipeline import Warehouse
+    from larkspur.session import scratch_path
+
+    return Warehouse(spark, scratch_path(spark, purpose))
+
+
+def _bronze_frames(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    from larkspur.schemas import BRONZE_TABLES
+
+    return {n: _raw(spark, source_dir, n) for n in BRONZE_TABLES}
+
+
+def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Full bronze load from the delivered extract lines; per-table counts."""
+    from larkspur.plans import pipeline
+
+    wh = _warehouse(spark, "load-bronze")
+    return pipeline.load_bronze(spark, _raw(spark, source_dir, "extract_files"), wh.bronze)
+
+
+def bronze_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarantine of delivered lines the bronze load rejects."""
+    from larkspur.plans import pipeline
+
+    wh = _warehouse(spark, "bronze-rejects")
+    return pipeline.bronze_rejects(spark, _raw(spark, source_dir, "extract_files"), wh.bronze)
+
+
+def load_silver(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Full silver load from the given bronze tables; rows written per table."""
+    from larkspur.plans import pipeline
+
+    wh = _warehouse(spark, "load-silver")
+    return pipeline.load_silver(spark, _bronze_frames(spark, source_dir), wh.silver, as_of)
+
+
+def load_silver_append(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Two appending silver loads into empty tables; rows in each table after."""
+    from larkspur.plans import pipeline
+
+    wh = _warehouse(spark, "load-silver-append")
+    bronze = _bronze_frames(spark, source_dir)
+    pipeline.load_silver(spark, bronze, wh.silver, as_of, mode="append")
+    out = pipeline.load_silver(spark, bronze, wh.silver, as_of, mode="append")
+    return out.withColumnRenamed("rows_written", "rows_in_table")
+
+
+def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver from the given bronze tables, then the stored gold star schema."""
+    from larkspur.plans import pipeline
+    from larkspur.schemas import SILVER
+
+    wh = _warehouse(spark, "build-gold")
+    pipeline.load_silver(spark, _bronze_frames(spark, source_dir), wh.silver)
+    return pipeline.build_gold(spark, pipeline.read_layer(wh.silver, SILVER), wh.gold)
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Bronze, silver, gold and the eight reports from the delivered lines."""
+    from larkspur.plans import pipeline
+
+    wh = _warehouse(spark, "refresh")
+    return pipeline.refresh_warehouse(spark, _raw(spark, source_dir, "extract_files"), wh, as_of)

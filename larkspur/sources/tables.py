@@ -91,13 +91,18 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return bool(self.live_segments(name))
 
-    def write(self, df: DataFrame, name: str, mode: str = "replace") -> str:
+    def write(
+        self, df: DataFrame, name: str, mode: str = "replace", partition_by: list[str] | None = None
+    ) -> str:
         """Write ``df`` as a new segment; ``mode`` is ``replace`` or ``append``."""
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown mode {mode!r}")
         kind = "base" if mode == "replace" else "delta"
         path = f"{self.table_path(name)}/seg-{self._next_number(name):09d}-{kind}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         return path
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
