@@ -407,3 +407,38 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime =
 
     wh = _warehouse(spark, "refresh")
     return pipeline.refresh_warehouse(spark, _raw(spark, source_dir, "extract_files"), wh, as_of)
+
+
+# Incremental loads ------------------------------------------------------
+
+
+def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers from the full extract merged with delivered revisions."""
+    from larkspur.plans import incremental
+    from larkspur.session import scratch_path
+    from larkspur.sources.tables import TableStore
+
+    store = TableStore(spark, scratch_path(spark, "upsert-customers"))
+    return incremental.upsert_customers(
+        spark, _raw(spark, source_dir, "crm_cust_info"), _raw(spark, source_dir, "extract_files"), store
+    )
+
+
+def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver sales from the full extract plus every delivered sales file once."""
+    from larkspur.plans import incremental
+    from larkspur.session import scratch_path
+    from larkspur.sources.tables import TableStore
+
+    store = TableStore(spark, scratch_path(spark, "incremental-sales"))
+    out = incremental.incremental_sales_load(
+        spark, _raw(spark, source_dir, "crm_sales_details"), _raw(spark, source_dir, "extract_files"), store
+    )
+    return out.select(*silver.clean_sales(_raw(spark, source_dir, "crm_sales_details")).columns)
+
+
+def late_sales_lines(spark: SparkSession, source_dir: str, max_days: int = 30) -> DataFrame:
+    """Delivered sales lines ordered more than max_days before delivery."""
+    from larkspur.plans import incremental
+
+    return incremental.late_sales_lines(_raw(spark, source_dir, "extract_files"), max_days)

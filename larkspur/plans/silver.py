@@ -79,10 +79,12 @@ def clean_products(crm_prd_info: DataFrame) -> DataFrame:
     )
 
 
-def clean_sales(crm_sales_details: DataFrame) -> DataFrame:
-    """Parse the three date integers and repair amount and price from raw values."""
+def clean_sales(crm_sales_details: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Parse the three date integers and repair amount and price from raw
+    values; ``keep`` columns (such as the source file) lead the output."""
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     return crm_sales_details.select(
+        *(keep or []),
         F.col("sls_ord_num"),
         F.col("sls_prd_key"),
         F.col("sls_cust_id").cast("long").alias("sls_cust_id"),

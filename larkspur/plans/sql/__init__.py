@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
 Each ``<job>.sql`` file holds the final SELECT of one job.  The shared layers
-are CTE lists in ``silver_layer.sql`` and ``gold_layer.sql``; the raw tables
+are CTE lists in ``extract_layer.sql``, ``silver_layer.sql`` and ``gold_layer.sql``; the raw tables
 are expected as views named after them.  Tests compare the Spark jobs with
 these statements over the same tables.
 """
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_LAYERS = ("silver_layer", "gold_layer")
+_LAYERS = ("extract_layer", "silver_layer", "gold_layer")
 
 
 def _read(name: str) -> str:

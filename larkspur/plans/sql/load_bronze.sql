@@ -1,50 +1,10 @@
--- Bronze load summary: per target table, latest-delivery files, accepted and rejected data lines.
-, deliveries AS (
-    SELECT file_name, max(received_at) AS received_at FROM extract_files GROUP BY file_name
-), targeted AS (
-    SELECT e.*,
-           CASE regexp_replace(regexp_replace(regexp_extract(e.file_name, '([^/]*)$', 1), '\.csv$', ''), '_[0-9]+$', '')
-               WHEN 'cust_info' THEN 'crm_cust_info' WHEN 'prd_info' THEN 'crm_prd_info'
-               WHEN 'sales_details' THEN 'crm_sales_details' WHEN 'CUST_AZ12' THEN 'erp_cust_az12'
-               WHEN 'LOC_A101' THEN 'erp_loc_a101' WHEN 'PX_CAT_G1V2' THEN 'erp_px_cat_g1v2' END AS target_table
-    FROM extract_files e JOIN deliveries d ON e.file_name = d.file_name AND e.received_at = d.received_at
-), parsed AS (
-    SELECT *, string_split(CASE WHEN suffix(line, chr(13)) THEN line[1:length(line) - 1] ELSE line END, ',') AS f
-    FROM targeted WHERE line_no > 1 AND target_table IS NOT NULL
-), spec AS (
-    SELECT * FROM (VALUES
-        ('crm_cust_info', 7, ['L', 'S', 'S', 'S', 'S', 'S', 'D']),
-        ('crm_prd_info', 7, ['L', 'S', 'S', 'I', 'S', 'D', 'D']),
-        ('crm_sales_details', 9, ['S', 'S', 'L', 'I', 'I', 'I', 'I', 'I', 'I']),
-        ('erp_cust_az12', 3, ['S', 'D', 'S']),
-        ('erp_loc_a101', 2, ['S', 'S']),
-        ('erp_px_cat_g1v2', 4, ['S', 'S', 'S', 'S'])
-    ) t(target_table, n, kinds)
-), checked AS (
-    SELECT p.*, s.n, s.kinds,
-        len(p.f) <> s.n AS bad_count,
-        len(p.f) = s.n AND list_bool_or(list_transform(range(1, s.n + 1), lambda i:
-            s.kinds[i] IN ('I', 'L') AND p.f[i] <> '' AND (
-                NOT regexp_matches(p.f[i], '^ *[+-]?[0-9]+ *$')
-                OR (s.kinds[i] = 'I' AND try_cast(trim(p.f[i], ' ') AS INTEGER) IS NULL)
-                OR (s.kinds[i] = 'L' AND try_cast(trim(p.f[i], ' ') AS BIGINT) IS NULL)))) AS bad_int,
-        len(p.f) = s.n AND list_bool_or(list_transform(range(1, s.n + 1), lambda i:
-            s.kinds[i] = 'D' AND p.f[i] <> '' AND (
-                NOT regexp_matches(p.f[i], '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
-                OR try_strptime(p.f[i], '%Y-%m-%d') IS NULL))) AS bad_date,
-        len(p.f) = s.n AND list_bool_or(list_transform(range(1, s.n + 1), lambda i:
-            s.kinds[i] = 'S' AND length(p.f[i]) > 50)) AS bad_len
-    FROM parsed p JOIN spec s USING (target_table)
-), counted AS (
-    SELECT target_table,
-        count(*) FILTER (WHERE NOT (bad_count OR bad_int OR bad_date OR bad_len)) AS rows_loaded,
-        count(*) FILTER (WHERE bad_count OR bad_int OR bad_date OR bad_len) AS rows_rejected
-    FROM checked GROUP BY target_table
-), files AS (
-    SELECT target_table, count(DISTINCT file_name) AS files FROM targeted GROUP BY target_table
-)
 SELECT s.target_table AS table_name,
        CAST(coalesce(f.files, 0) AS BIGINT) AS files,
        CAST(coalesce(c.rows_loaded, 0) AS BIGINT) AS rows_loaded,
        CAST(coalesce(c.rows_rejected, 0) AS BIGINT) AS rows_rejected
-FROM spec s LEFT JOIN files f USING (target_table) LEFT JOIN counted c USING (target_table)
+FROM e_spec s
+LEFT JOIN (SELECT target_table, count(DISTINCT file_name) AS files FROM e_targeted
+           WHERE is_latest AND target_table IS NOT NULL GROUP BY 1) f USING (target_table)
+LEFT JOIN (SELECT target_table, count(*) FILTER (WHERE reason IS NULL) AS rows_loaded,
+                  count(*) FILTER (WHERE reason IS NOT NULL) AS rows_rejected
+           FROM e_checked WHERE is_latest GROUP BY 1) c USING (target_table)

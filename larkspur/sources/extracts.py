@@ -50,6 +50,11 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
 
 
+def lines_of(lines: DataFrame, table: str) -> DataFrame:
+    """Lines of the files that feed bronze table ``table``."""
+    return lines.where(target_table("file_name") == F.lit(table))
+
+
 def current_lines(lines: DataFrame) -> DataFrame:
     """Lines of the latest delivery of each file name."""
     latest = latest_deliveries(lines).select(
@@ -130,21 +135,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("__raw_fields")
 
 
-def typed_rows(parsed: DataFrame, target: str) -> DataFrame:
-    """Accepted lines of ``target`` as rows of its declared bronze schema."""
+def typed_rows(parsed: DataFrame, target: str, keep: list[str] | None = None) -> DataFrame:
+    """Accepted lines of ``target`` as rows of its declared bronze schema,
+    preceded by the ``keep`` columns of the parsed lines (such as file_name)."""
     cols = []
     for i, field in enumerate(BRONZE[target].fields):
         value = _field(i)
+        # Values of accepted lines are valid already; the try_ forms keep the
+        # conversion safe when the optimizer evaluates it before the filter.
         if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            typed = F.trim(value).cast(field.dataType)
+            typed = F.trim(value).try_cast(field.dataType)
         elif isinstance(field.dataType, T.DateType):
-            typed = F.to_date(value, "yyyy-MM-dd")
+            typed = F.try_to_date(value, "yyyy-MM-dd")
         elif isinstance(field.dataType, T.TimestampNTZType):
-            typed = F.to_date(value, "yyyy-MM-dd").cast("timestamp_ntz")
+            typed = F.try_to_date(value, "yyyy-MM-dd").cast("timestamp_ntz")
         else:
             typed = value
         cols.append(typed.alias(field.name))
-    return parsed.where((F.col("target_table") == F.lit(target)) & F.col("reason").isNull()).select(*cols)
+    rows = parsed.where((F.col("target_table") == F.lit(target)) & F.col("reason").isNull())
+    return rows.select(*(keep or []), *cols)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
