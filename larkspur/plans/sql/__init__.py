@@ -17,9 +17,14 @@ def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def with_layers(body: str) -> str:
+    """A complete statement: the shared layer CTEs, then ``body``."""
+    prefix = "WITH\n" + ",\n".join(_read(layer).strip().rstrip(",") for layer in _LAYERS) + "\n"
+    return prefix + body.strip()
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> complete DuckDB statement."""
-    prefix = "WITH\n" + ",\n".join(_read(layer).strip().rstrip(",") for layer in _LAYERS) + "\n"
     out = {}
     for entry in resources.files(__package__).iterdir():
         name = entry.name
@@ -28,5 +33,5 @@ def reference_sql() -> dict[str, str]:
         stem = name[:-4]
         if stem in _LAYERS:
             continue
-        out[stem] = prefix + entry.read_text().strip()
+        out[stem] = with_layers(entry.read_text())
     return dict(sorted(out.items()))

@@ -5,7 +5,8 @@ e_targeted AS (
                WHEN 'cust_info' THEN 'crm_cust_info' WHEN 'prd_info' THEN 'crm_prd_info'
                WHEN 'sales_details' THEN 'crm_sales_details' WHEN 'CUST_AZ12' THEN 'erp_cust_az12'
                WHEN 'LOC_A101' THEN 'erp_loc_a101' WHEN 'PX_CAT_G1V2' THEN 'erp_px_cat_g1v2' END AS target_table,
-           e.received_at = max(e.received_at) OVER (PARTITION BY e.file_name) AS is_latest
+           e.received_at = max(e.received_at) OVER (PARTITION BY e.file_name) AS is_latest,
+           e.received_at = min(e.received_at) OVER (PARTITION BY e.file_name, e.line_no) AS is_first
     FROM extract_files e
 ),
 e_spec AS (
@@ -41,13 +42,13 @@ e_checked AS (
     ) p JOIN e_spec s USING (target_table)
 ),
 e_cust_rows AS (
-    SELECT file_name, received_at, line_no, is_latest,
+    SELECT file_name, received_at, line_no, is_latest, is_first,
            CAST(trim(f[1], ' ') AS BIGINT) AS cst_id, f[2] AS cst_key, f[3] AS cst_firstname, f[4] AS cst_lastname,
            f[5] AS cst_material_status, f[6] AS cst_gndr, CAST(f[7] AS DATE) AS cst_create_date
     FROM e_checked WHERE target_table = 'crm_cust_info' AND reason IS NULL
 ),
 e_sales_rows AS (
-    SELECT file_name, received_at, line_no, is_latest,
+    SELECT file_name, received_at, line_no, is_latest, is_first,
            f[1] AS sls_ord_num, f[2] AS sls_prd_key, CAST(trim(f[3], ' ') AS BIGINT) AS sls_cust_id,
            CAST(trim(f[4], ' ') AS INTEGER) AS sls_order_dt, CAST(trim(f[5], ' ') AS INTEGER) AS sls_ship_dt,
            CAST(trim(f[6], ' ') AS INTEGER) AS sls_due_dt, CAST(trim(f[7], ' ') AS INTEGER) AS sls_sales,
