@@ -442,3 +442,35 @@ def late_sales_lines(spark: SparkSession, source_dir: str, max_days: int = 30) -
     from larkspur.plans import incremental
 
     return incremental.late_sales_lines(_raw(spark, source_dir, "extract_files"), max_days)
+
+
+# Estimates and learned segments -----------------------------------------
+
+
+def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales with an approximate distinct customer count."""
+    from larkspur.plans import estimates
+
+    return estimates.approx_monthly_customers(_star(spark, source_dir).fact_sales)
+
+
+def approx_sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate line amount quantiles per category."""
+    from larkspur.plans import estimates
+
+    star = _star(spark, source_dir)
+    return estimates.approx_sales_amount_quantiles(star.fact_sales, star.dim_products)
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Twelve-month linear-trend forecast of monthly sales."""
+    from larkspur.plans import estimates
+
+    return estimates.monthly_sales_forecast(_star(spark, source_dir).fact_sales)
+
+
+def customer_spend_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers grouped by k-means on spending, orders and lifespan."""
+    from larkspur.plans import clusters
+
+    return clusters.customer_spend_clusters(_star(spark, source_dir).fact_sales)

@@ -33,7 +33,9 @@ DEFAULT_MAX_BROADCAST_ROWS = 500_000
 MIN_HOT_ROWS = 100_000
 
 _SALT = "__join_salt"
+_SALT_R = "__join_salt_r"
 _FANOUT = "__join_fanout"
+_KEY = "__join_key"
 
 
 def hot_keys(
@@ -80,48 +82,36 @@ def keyed_join(
     ``how`` is one of ``inner``, ``left``, ``left_semi``, ``left_anti``; the
     large side is always the left side.  For semi and anti joins without
     ``extra`` only the key of ``small`` matters.  ``extra`` is an additional
-    join condition over column names that are unique across both sides.  Pass
-    ``small_rows`` when the size is already known.
+    join condition over column names that are unique across both sides.  The
+    output has the columns of ``big`` followed, for inner and left joins, by
+    those of ``small`` except its key.  Pass ``small_rows`` when the size is
+    already known.
     """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
     if how in ("left_semi", "left_anti") and extra is None:
         small = small.select(F.col(small_key)).where(F.col(small_key).isNotNull()).distinct()
+    small = small.withColumnRenamed(small_key, _KEY)
     rows = small.count() if small_rows is None else small_rows
-    cond = big[big_key] == small[small_key]
+    cond = F.col(big_key) == F.col(_KEY)
     if extra is not None:
         cond = cond & extra
     if rows <= max_broadcast_rows:
-        joined = big.join(F.broadcast(small), cond, how)
-        if how in ("left", "inner") and big_key == small_key:
-            joined = joined.drop(small[small_key])
-        return joined
+        return big.join(F.broadcast(small), cond, how).drop(_KEY)
 
     hot = hot_keys(big, big_key)
     if not hot:
-        joined = big.join(small, cond, how)
-        if how in ("left", "inner") and big_key == small_key:
-            joined = joined.drop(small[small_key])
-        return joined
+        return big.join(small, cond, how).drop(_KEY)
 
     big_salted = big.withColumn(_FANOUT, _fanout_column(F.col(big_key), hot)).withColumn(
         _SALT, F.floor(F.rand(17) * F.col(_FANOUT)).cast("int")
     )
-    small_salted = small.withColumn(_FANOUT, _fanout_column(F.col(small_key), hot)).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), F.col(_FANOUT) - F.lit(1)))
+    small_salted = (
+        small.withColumn(_SALT_R, F.explode(F.sequence(F.lit(0), _fanout_column(F.col(_KEY), hot) - F.lit(1))))
     )
-    salted_cond = (big_salted[big_key] == small_salted[small_key]) & (
-        big_salted[_SALT] == small_salted[_SALT]
-    )
-    if extra is not None:
-        salted_cond = salted_cond & extra
+    salted_cond = cond & (F.col(_SALT) == F.col(_SALT_R))
     joined = big_salted.join(small_salted, salted_cond, how)
-    drop = [big_salted[_SALT], big_salted[_FANOUT]]
-    if how in ("left", "inner"):
-        drop += [small_salted[_SALT], small_salted[_FANOUT]]
-        if big_key == small_key:
-            drop.append(small_salted[small_key])
-    for c in drop:
-        joined = joined.drop(c)
-    return joined
+    return joined.drop(_SALT, _FANOUT, _SALT_R, _KEY)
 
 
 def enrich(master: DataFrame, lookups: list[tuple[DataFrame, str, str]], **kw) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from larkspur.plans import gold, reports, silver
 from larkspur.schemas import BRONZE, BRONZE_TABLES, GOLD, REJECTS, SILVER
-from larkspur.sources.extracts import current_lines, latest_deliveries, parse_lines, rejected_lines, target_table, typed_rows
+from larkspur.sources.extracts import current_lines, latest_deliveries, parse_lines, rejected_lines, typed_rows
 from larkspur.sources.tables import TableStore, publish_view
 
 PARSED = "_parsed_extracts"
@@ -45,9 +45,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore) -> Dat
 
     files = (
         latest_deliveries(lines)
-        .select(target_table("file_name").alias("table_name"))
-        .where(F.col("table_name").isNotNull())
-        .groupBy("table_name")
+        .groupBy(F.col("target_table").alias("table_name"))
         .agg(F.count(F.lit(1)).alias("files"))
     )
     counts = parsed.groupBy(F.col("target_table").alias("table_name")).agg(

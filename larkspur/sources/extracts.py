@@ -30,51 +30,80 @@ _INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+_STEM_PATTERN = r"([^/]*?)(_[0-9]+)?(\.csv)?$"
+
+
 def target_table(file_name: Column | str) -> Column:
-    """Bronze table fed by a delivered file, or NULL for unknown files."""
-    segment = F.regexp_extract(F.col(file_name) if isinstance(file_name, str) else file_name, r"([^/]*)$", 1)
-    stem = F.regexp_replace(F.regexp_replace(segment, r"\.csv$", ""), r"_[0-9]+$", "")
-    out = None
-    for name, table in FILE_TARGETS.items():
-        cond = stem == F.lit(name)
-        out = F.when(cond, F.lit(table)) if out is None else out.when(cond, F.lit(table))
-    return out
+    """Bronze table fed by a delivered file, or NULL for unknown files.
+
+    One regular expression takes the stem (last path segment without
+    ``.csv`` and ``_<digits>``) and one map lookup names the table; the
+    expression stays cheap even where the optimizer copies it onto every line.
+    """
+    name = F.col(file_name) if isinstance(file_name, str) else file_name
+    stem = F.regexp_extract(name, _STEM_PATTERN, 1)
+    targets = F.create_map(*[F.lit(v) for pair in FILE_TARGETS.items() for v in pair])
+    return F.try_element_at(targets, stem)
 
 
 def latest_deliveries(lines: DataFrame) -> DataFrame:
-    """(file_name, received_at) of the latest delivery of every file name.
+    """(file_name, received_at, target_table) of the latest delivery of every
+    file name; target_table is NULL for files of no known table.
 
-    One row per delivered file, reduced by partial aggregation, so the result
-    grows with the number of files, not lines.
+    One row per file, reduced by partial aggregation, so the result grows
+    with the number of files, not lines; the target is derived once per file.
     """
-    return lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    latest = lines.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
+    return latest.withColumn("target_table", target_table("file_name"))
 
 
 def lines_of(lines: DataFrame, table: str) -> DataFrame:
-    """Lines of the files that feed bronze table ``table``."""
-    return lines.where(target_table("file_name") == F.lit(table))
+    """Lines of the files that feed bronze table ``table``, with its name as
+    ``target_table``.  The file name test is a plain string match on the last
+    path segment, cheaper than the full target derivation."""
+    stems = [name for name, t in FILE_TARGETS.items() if t == table]
+    segment = F.substring_index(F.col("file_name"), "/", -1)
+    cond = F.lit(False)
+    for stem in stems:
+        cond = cond | segment.startswith(stem)
+    narrowed = lines.where(cond)
+    return narrowed.where(target_table("file_name") == F.lit(table)).withColumn("target_table", F.lit(table))
 
 
 def current_lines(lines: DataFrame) -> DataFrame:
-    """Lines of the latest delivery of each file name."""
+    """Lines of the latest delivery of each file of a known table, with its
+    ``target_table``."""
     latest = latest_deliveries(lines).select(
-        F.col("file_name").alias("__lf"), F.col("received_at").alias("__lr")
+        F.col("file_name").alias("__lf"), F.col("received_at").alias("__lr"), "target_table"
     )
-    joined = keyed_join(lines, latest, "file_name", "__lf", "inner", extra=F.col("received_at") == F.col("__lr"))
-    return joined.select(*lines.columns)
+    base = [c for c in lines.columns if c != "target_table"]
+    joined = keyed_join(lines.select(*base), latest, "file_name", "__lf", "inner",
+                        extra=F.col("received_at") == F.col("__lr"))
+    # Filtering after the join keeps the target derivation on the per-file
+    # side; a filter there would be copied onto every line by the optimizer.
+    return joined.where(F.col("target_table").isNotNull()).select(*base, "target_table")
+
+
+def _split(line: Column) -> Column:
+    """Fields of a line: one trailing CR dropped, split on every comma."""
+    body = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
+    return F.split(body, ",", -1)
 
 
 def _field(i: int) -> Column:
-    return F.get(F.col("__fields"), i)
+    """Field ``i`` of the split line; an empty field is NULL."""
+    return F.nullif(F.get(F.col("__fields"), i), F.lit(""))
 
 
-def _int_ok(value: Column, data_type: T.DataType) -> Column:
-    fits = F.trim(value).try_cast(data_type)
-    return value.rlike(_INT_PATTERN) & fits.isNotNull()
+def _as_int(value: Column, data_type: T.DataType) -> Column:
+    """The integer a field holds, or NULL.  The pattern test comes first:
+    converting text that is not a number is far slower than matching it."""
+    return F.when(value.rlike(_INT_PATTERN), F.trim(value).try_cast(data_type))
 
 
-def _date_ok(value: Column) -> Column:
-    return value.rlike(_DATE_PATTERN) & F.try_to_date(value, "yyyy-MM-dd").isNotNull()
+def _as_date(value: Column) -> Column:
+    """The date a yyyy-MM-dd field holds, or NULL."""
+    return F.when(value.rlike(_DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
 
 
 def _checks(target: str) -> dict[str, Column]:
@@ -84,9 +113,9 @@ def _checks(target: str) -> dict[str, Column]:
         value = _field(i)
         present = value.isNotNull() & (value != F.lit(""))
         if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            bad_int.append(present & ~_int_ok(value, field.dataType))
+            bad_int.append(present & _as_int(value, field.dataType).isNull())
         elif isinstance(field.dataType, (T.DateType, T.TimestampNTZType)):
-            bad_date.append(present & ~_date_ok(value))
+            bad_date.append(present & _as_date(value).isNull())
         else:
             too_long.append(present & (F.length(value) > F.lit(MAX_TEXT_LENGTH)))
 
@@ -99,40 +128,68 @@ def _checks(target: str) -> dict[str, Column]:
     return {"bad_integer": any_of(bad_int), "bad_date": any_of(bad_date), "too_long": any_of(too_long)}
 
 
+def _line_pattern(target: str) -> str:
+    """A pattern that a line of ``target`` matches when every field is well
+    formed: right field count, integers short enough to fit their type, dates
+    shaped yyyy-MM-dd and text of at most 50 characters."""
+    parts = []
+    for field in BRONZE[target].fields:
+        if isinstance(field.dataType, T.IntegerType):
+            parts.append(r"( *[+-]?[0-9]{1,9} *)?")
+        elif isinstance(field.dataType, T.LongType):
+            parts.append(r"( *[+-]?[0-9]{1,18} *)?")
+        elif isinstance(field.dataType, (T.DateType, T.TimestampNTZType)):
+            parts.append(r"([0-9]{4}-[0-9]{2}-[0-9]{2})?")
+        else:
+            parts.append("[^,]{0,%d}" % MAX_TEXT_LENGTH)
+    return "^" + ",".join(parts) + "$"
+
+
+def _dates_valid(target: str) -> Column:
+    """True when every present date field of a well-formed line is a real date."""
+    ok = F.lit(True)
+    for i, field in enumerate(BRONZE[target].fields):
+        if isinstance(field.dataType, (T.DateType, T.TimestampNTZType)):
+            value = _field(i)
+            ok = ok & (value.isNull() | F.try_to_date(value, "yyyy-MM-dd").isNotNull())
+    return ok
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Split data lines of known files into fields and find each line's reason.
 
-    Returns file_name, received_at, line_no, line (raw), target_table,
-    __fields (array of field text, NULL for empty) and reason (NULL when the
-    line is accepted).  Header lines and files of unknown tables are dropped.
+    Returns file_name, received_at, line_no, line (raw), target_table and
+    reason (NULL when the line is accepted).  Header lines and files of unknown tables are dropped.
     """
     body = F.when(F.col("line").endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(
         F.col("line")
     )
+    target = F.col("target_table") if "target_table" in lines.columns else target_table("file_name")
     staged = lines.where(F.col("line_no") > 1).select(
         "file_name",
         "received_at",
         "line_no",
         "line",
-        target_table("file_name").alias("target_table"),
-        F.split(body, ",", -1).alias("__raw_fields"),
+        target.alias("target_table"),
+        body.alias("__body"),
     ).where(F.col("target_table").isNotNull())
-    staged = staged.withColumn(
-        "__fields",
-        F.transform("__raw_fields", lambda v: F.when(v != F.lit(""), v)),
-    )
+    staged = staged.withColumn("__fields", F.split("__body", ",", -1))
     reason = None
     for target, schema in BRONZE.items():
         rules = _checks(target)
         is_target = F.col("target_table") == F.lit(target)
+        # Fast path: one pattern over the whole line accepts almost every
+        # line; only lines it rejects go through the rules one by one.
+        well_formed = F.col("__body").rlike(_line_pattern(target)) & _dates_valid(target)
         chain = (
-            F.when(F.size("__raw_fields") != F.lit(len(schema.fields)), F.lit("field_count"))
+            F.when(well_formed, F.lit(None).cast("string"))
+            .when(F.size("__fields") != F.lit(len(schema.fields)), F.lit("field_count"))
             .when(rules["bad_integer"], F.lit("bad_integer"))
             .when(rules["bad_date"], F.lit("bad_date"))
             .when(rules["too_long"], F.lit("too_long"))
         )
         reason = F.when(is_target, chain) if reason is None else reason.when(is_target, chain)
-    return staged.withColumn("reason", reason).drop("__raw_fields")
+    return staged.withColumn("reason", reason).drop("__body", "__fields")
 
 
 def typed_rows(parsed: DataFrame, target: str, keep: list[str] | None = None) -> DataFrame:
@@ -141,8 +198,8 @@ def typed_rows(parsed: DataFrame, target: str, keep: list[str] | None = None) ->
     cols = []
     for i, field in enumerate(BRONZE[target].fields):
         value = _field(i)
-        # Values of accepted lines are valid already; the try_ forms keep the
-        # conversion safe when the optimizer evaluates it before the filter.
+        # Values of accepted lines are valid already; the try_ forms stay safe
+        # if the optimizer evaluates them before the filter.
         if isinstance(field.dataType, (T.IntegerType, T.LongType)):
             typed = F.trim(value).try_cast(field.dataType)
         elif isinstance(field.dataType, T.DateType):
@@ -153,7 +210,7 @@ def typed_rows(parsed: DataFrame, target: str, keep: list[str] | None = None) ->
             typed = value
         cols.append(typed.alias(field.name))
     rows = parsed.where((F.col("target_table") == F.lit(target)) & F.col("reason").isNull())
-    return rows.select(*(keep or []), *cols)
+    return rows.withColumn("__fields", _split(F.col("line"))).select(*(keep or []), *cols)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
