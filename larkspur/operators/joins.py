@@ -39,7 +39,7 @@ _KEY = "__join_key"
 
 
 def hot_keys(
-    df: DataFrame, key: str, partitions: int | None = None, min_rows: int = MIN_HOT_ROWS
+    df: DataFrame, key: str, partitions: int | None = None, min_rows: int | None = None
 ) -> list[tuple[object, int]]:
     """Keys of ``df`` (NULL included) holding more than a partition's share of
     rows, with the number of salt values each should be spread over.
@@ -48,7 +48,8 @@ def hot_keys(
     """
     parts = partitions or shuffle_partitions(df.sparkSession)
     total = df.count()
-    share = max(min_rows, math.ceil(total / parts))
+    floor = MIN_HOT_ROWS if min_rows is None else min_rows
+    share = max(floor, math.ceil(total / parts))
     rows = (
         df.groupBy(key)
         .agg(F.count(F.lit(1)).alias("n"))
