@@ -148,9 +148,12 @@ def daily_sales_watermarked(stream: DataFrame, lateness_days: int = 7) -> DataFr
     """Daily totals per order date from a stream of delivered lines.
 
     Event time is the order date.  A day is emitted once the watermark, the
-    latest order date seen minus ``lateness_days``, passes its end; lines
-    older than the watermark when they arrive are dropped, and a re-sent line
-    (same file and line number) is counted once while within the watermark.
+    latest order date seen minus ``lateness_days``, passes its end.  A re-sent
+    line (same file and line number) is counted once while within the
+    watermark.  Lines older than the watermark are dropped; because the
+    de-duplication and the daily aggregate are chained stateful steps, Spark
+    applies to late lines the watermark of the previous trigger, so a day is
+    never changed after it has been emitted.
     """
     lines = lines_of(stream, "crm_sales_details")
     parsed = parse_lines(lines)
