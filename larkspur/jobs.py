@@ -474,3 +474,18 @@ def customer_spend_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     from larkspur.plans import clusters
 
     return clusters.customer_spend_clusters(_star(spark, source_dir).fact_sales)
+
+
+def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cost change of each product version against the previous one."""
+    return checks.product_cost_changes(_silver(spark, source_dir, "crm_prd_info"))
+
+
+def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and sales amounts of customers, products and sales per layer."""
+    star = _star(spark, source_dir)
+    names = ["crm_cust_info", "crm_prd_info", "crm_sales_details"]
+    bronze = {n: _raw(spark, source_dir, n) for n in names}
+    silver_tables = {n: _silver(spark, source_dir, n) for n in names}
+    gold_tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}
+    return checks.layer_reconciliation(bronze, silver_tables, gold_tables)

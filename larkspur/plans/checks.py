@@ -201,3 +201,55 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def product_cost_changes(products: DataFrame) -> DataFrame:
+    """Cost change of each product version against the previous version of
+    the same chain (same category id and product key), ordered by start date
+    (NULLs first) then version id.  Chains are a handful of versions, so the
+    window partitions stay small."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("cat_id", "prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(), "prd_id")
+    prev = F.lag("prd_cost").over(w)
+    return products.select(
+        "prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost",
+        prev.cast("int").alias("prev_cost"),
+        (F.col("prd_cost") - prev).cast("int").alias("cost_change"),
+    )
+
+
+def layer_reconciliation(
+    bronze: Mapping[str, DataFrame], silver: Mapping[str, DataFrame], gold: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Rows (and, for sales, amounts) of customers, products and sales in each
+    layer.  Every figure is a scalar subquery, a plain aggregate over its
+    table, so the three rows need no join between the layers."""
+    spark = next(iter(bronze.values())).sparkSession
+
+    def rows(df: DataFrame):
+        return df.select(F.count(F.lit(1))).scalar()
+
+    def amount(df: DataFrame, col: str):
+        return df.select(F.sum(col).cast("long")).scalar()
+
+    none = F.lit(None).cast("long")
+    entities = [
+        ("customers", "crm_cust_info", "dim_customers", None),
+        ("products", "crm_prd_info", "dim_products", None),
+        ("sales", "crm_sales_details", "fact_sales", ("sls_sales", "sales_amount")),
+    ]
+    parts = []
+    for entity, table, gold_name, amounts in entities:
+        parts.append(
+            spark.range(1).select(
+                F.lit(entity).alias("entity"),
+                rows(bronze[table]).alias("bronze_rows"),
+                rows(silver[table]).alias("silver_rows"),
+                rows(gold[gold_name]).alias("gold_rows"),
+                (amount(bronze[table], amounts[0]) if amounts else none).alias("bronze_amount"),
+                (amount(silver[table], amounts[0]) if amounts else none).alias("silver_amount"),
+                (amount(gold[gold_name], amounts[1]) if amounts else none).alias("gold_amount"),
+            )
+        )
+    return _union(parts)
