@@ -44,27 +44,39 @@ def hot_keys(
     """Keys of ``df`` (NULL included) holding more than a partition's share of
     rows, with the number of salt values each should be spread over.
 
-    At most ``partitions`` keys can exceed the share, so the result is bounded.
+    One query: per-key counts (partially aggregated), the grand total as a
+    scalar subquery over them, and a distributed top-``partitions`` by count.
+    At most ``partitions`` keys can exceed the share, so the collected result
+    is bounded.
     """
     parts = partitions or shuffle_partitions(df.sparkSession)
-    total = df.count()
     floor = MIN_HOT_ROWS if min_rows is None else min_rows
-    share = max(floor, math.ceil(total / parts))
-    rows = (
-        df.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > F.lit(share))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.select(F.sum("__n")).scalar()
+    top = (
+        counts.orderBy(F.col("__n").desc())
+        .limit(parts)
+        .select(key, "__n", total.alias("__total"))
         .collect()
     )
-    return [(r[key], min(parts, math.ceil(r["n"] / share))) for r in rows]
+    hot = []
+    for row in top:
+        share = max(floor, math.ceil(row["__total"] / parts))
+        if row["__n"] > share:
+            hot.append((row[key], min(parts, math.ceil(row["__n"] / share))))
+    return hot
 
 
 def _fanout_column(key: Column, hot: list[tuple[object, int]]) -> Column:
-    expr = None
-    for value, fan in hot:
-        cond = key.isNull() if value is None else key == F.lit(value)
-        expr = F.when(cond, F.lit(fan)) if expr is None else expr.when(cond, F.lit(fan))
-    return F.lit(1) if expr is None else expr.otherwise(F.lit(1))
+    """Salt values per row: a constant map lookup for the hot keys (NULL
+    handled apart, as maps hold no NULL key), 1 for every other key."""
+    pairs = [(value, fan) for value, fan in hot if value is not None]
+    null_fan = next((fan for value, fan in hot if value is None), 1)
+    looked_up = F.lit(None).cast("int")
+    if pairs:
+        table = F.create_map(*[c for value, fan in pairs for c in (F.lit(value), F.lit(fan))])
+        looked_up = F.try_element_at(table, key)
+    return F.when(key.isNull(), F.lit(null_fan)).otherwise(F.coalesce(looked_up, F.lit(1)))
 
 
 def keyed_join(
