@@ -30,18 +30,20 @@ _INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-_STEM_PATTERN = r"([^/]*?)(_[0-9]+)?(\.csv)?$"
-
-
 def target_table(file_name: Column | str) -> Column:
     """Bronze table fed by a delivered file, or NULL for unknown files.
 
-    One regular expression takes the stem (last path segment without
-    ``.csv`` and ``_<digits>``) and one map lookup names the table; the
-    expression stays cheap even where the optimizer copies it onto every line.
+    The stem is the last path segment without ``.csv`` and one ``_<digits>``
+    suffix; a map lookup names the table.  Only plain string functions and a
+    short end-anchored pattern are used, so the expression stays cheap even
+    where the optimizer copies it onto every line.
     """
     name = F.col(file_name) if isinstance(file_name, str) else file_name
-    stem = F.regexp_extract(name, _STEM_PATTERN, 1)
+    segment = F.substring_index(name, "/", -1)
+    without_csv = F.when(
+        segment.endswith(".csv"), F.substring(segment, F.lit(1), F.length(segment) - F.lit(4))
+    ).otherwise(segment)
+    stem = F.regexp_replace(without_csv, r"_[0-9]+$", "")
     targets = F.create_map(*[F.lit(v) for pair in FILE_TARGETS.items() for v in pair])
     return F.try_element_at(targets, stem)
 
@@ -106,26 +108,63 @@ def _as_date(value: Column) -> Column:
     return F.when(value.rlike(_DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
 
 
-def _checks(target: str) -> dict[str, Column]:
-    """Per rule, a condition that is true when the line breaks it."""
-    bad_int, bad_date, too_long = [], [], []
-    for i, field in enumerate(BRONZE[target].fields):
-        value = _field(i)
-        present = value.isNotNull() & (value != F.lit(""))
-        if isinstance(field.dataType, (T.IntegerType, T.LongType)):
-            bad_int.append(present & _as_int(value, field.dataType).isNull())
-        elif isinstance(field.dataType, (T.DateType, T.TimestampNTZType)):
-            bad_date.append(present & _as_date(value).isNull())
-        else:
-            too_long.append(present & (F.length(value) > F.lit(MAX_TEXT_LENGTH)))
+def _kind(data_type: T.DataType) -> str:
+    """Field kind letter: I int, L bigint, D date or timestamp, S text."""
+    if isinstance(data_type, T.IntegerType):
+        return "I"
+    if isinstance(data_type, T.LongType):
+        return "L"
+    if isinstance(data_type, (T.DateType, T.TimestampNTZType)):
+        return "D"
+    return "S"
+
+
+def _kinds_by_target() -> Column:
+    """Map from bronze table to the kind letters of its columns, in order."""
+    pairs = []
+    for target, schema in BRONZE.items():
+        pairs += [F.lit(target), F.array(*[F.lit(_kind(f.dataType)) for f in schema.fields])]
+    return F.create_map(*pairs)
 
-    def any_of(conds: list[Column]) -> Column:
-        out = F.lit(False)
-        for c in conds:
-            out = out | c
-        return out
 
-    return {"bad_integer": any_of(bad_int), "bad_date": any_of(bad_date), "too_long": any_of(too_long)}
+def _detailed_reason(fields: Column, kinds: Column) -> Column:
+    """The first rule a line breaks, from its fields and its table's column
+    kinds.  Written once for all tables with array functions, so the
+    expression stays small; it only runs for lines the fast path rejects."""
+    n = F.size(kinds)
+    positions = F.sequence(F.lit(1), n)
+
+    def value(i: Column) -> Column:
+        return F.element_at(fields, i)
+
+    def kind(i: Column) -> Column:
+        return F.element_at(kinds, i)
+
+    def present(i: Column) -> Column:
+        return value(i) != F.lit("")
+
+    def bad_int(i: Column) -> Column:
+        v = value(i)
+        as_type = F.when(kind(i) == F.lit("I"), F.trim(v).try_cast("int").cast("long")).otherwise(
+            F.trim(v).try_cast("long")
+        )
+        converted = F.when(v.rlike(_INT_PATTERN), as_type)
+        return kind(i).isin("I", "L") & present(i) & converted.isNull()
+
+    def bad_date(i: Column) -> Column:
+        v = value(i)
+        return (kind(i) == F.lit("D")) & present(i) & _as_date(v).isNull()
+
+    def too_long(i: Column) -> Column:
+        return (kind(i) == F.lit("S")) & (F.length(value(i)) > F.lit(MAX_TEXT_LENGTH))
+
+    return (
+        F.when(F.size(fields) != n, F.lit("field_count"))
+        .when(F.exists(positions, bad_int), F.lit("bad_integer"))
+        .when(F.exists(positions, bad_date), F.lit("bad_date"))
+        .when(F.exists(positions, too_long), F.lit("too_long"))
+        .otherwise(F.lit(None).cast("string"))
+    )
 
 
 def _line_pattern(target: str) -> str:
@@ -174,21 +213,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         body.alias("__body"),
     ).where(F.col("target_table").isNotNull())
     staged = staged.withColumn("__fields", F.split("__body", ",", -1))
-    reason = None
-    for target, schema in BRONZE.items():
-        rules = _checks(target)
+    # Fast path: one pattern over the whole line (plus a calendar check of
+    # its dates) accepts almost every line; only lines it rejects go through
+    # the rules one by one.
+    well_formed = None
+    for target in BRONZE:
+        check = F.col("__body").rlike(_line_pattern(target)) & _dates_valid(target)
         is_target = F.col("target_table") == F.lit(target)
-        # Fast path: one pattern over the whole line accepts almost every
-        # line; only lines it rejects go through the rules one by one.
-        well_formed = F.col("__body").rlike(_line_pattern(target)) & _dates_valid(target)
-        chain = (
-            F.when(well_formed, F.lit(None).cast("string"))
-            .when(F.size("__fields") != F.lit(len(schema.fields)), F.lit("field_count"))
-            .when(rules["bad_integer"], F.lit("bad_integer"))
-            .when(rules["bad_date"], F.lit("bad_date"))
-            .when(rules["too_long"], F.lit("too_long"))
-        )
-        reason = F.when(is_target, chain) if reason is None else reason.when(is_target, chain)
+        well_formed = F.when(is_target, check) if well_formed is None else well_formed.when(is_target, check)
+    kinds = F.try_element_at(_kinds_by_target(), F.col("target_table"))
+    reason = F.when(well_formed, F.lit(None).cast("string")).otherwise(
+        _detailed_reason(F.col("__fields"), kinds)
+    )
     return staged.withColumn("reason", reason).drop("__body", "__fields")
 
 
