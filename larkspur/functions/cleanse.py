@@ -92,10 +92,17 @@ def parse_int_date(c: Column | str) -> Column:
     """Read a yyyymmdd integer as a date.
 
     NULL, 0, a value whose text is not exactly eight characters, and an
-    impossible calendar date all give NULL.
+    impossible calendar date all give NULL.  The digits are split with integer
+    arithmetic and the day is checked against the month's last day, which is
+    several times faster than formatting and parsing text and never raises.
     """
-    text = _col(c).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    x = _col(c)
+    year, month, day = int_div(x, F.lit(10000)), int_div(x, F.lit(100)) % 100, x % 100
+    # Eight characters and no sign: 10000000..99999999; year 1000 onward.
+    shaped = (x >= F.lit(10000101)) & (x <= F.lit(99991231)) & month.between(1, 12) & (day >= 1)
+    first_of_month = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
+    valid = shaped & (day <= F.dayofmonth(F.last_day(first_of_month)))
+    return F.make_date(F.when(valid, year), F.when(valid, month), F.when(valid, day))
 
 
 def to_calendar_date(c: Column | str) -> Column:
