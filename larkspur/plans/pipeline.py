@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ from larkspur.sources.extracts import current_lines, latest_deliveries, parse_li
 from larkspur.sources.tables import TableStore, publish_view
 
 PARSED = "_parsed_extracts"
+# Independent table writes submitted at once; Spark runs their jobs side by
+# side, which keeps executors busy when single tables are small.
+PARALLEL_WRITES = 6
+
+
+def run_all(actions: list[Callable[[], object]]) -> list[object]:
+    """Run independent actions (Spark jobs) concurrently; re-raise the first
+    failure after all have finished, so no write is left half-submitted."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        futures = [pool.submit(a) for a in actions]
+        wait(futures)
+    return [f.result() for f in futures]
 REJECTS_TABLE = "bronze_rejects"
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
 
@@ -39,9 +52,9 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore) -> Dat
     current = current_lines(lines)
     store.write(parse_lines(current), PARSED, "replace", partition_by=["target_table"])
     parsed = store.read(PARSED)
-    for table in BRONZE_TABLES:
-        store.write(typed_rows(parsed, table), table, "replace")
-    store.write(rejected_lines(parsed), REJECTS_TABLE, "replace")
+    writes = [lambda t=table: store.write(typed_rows(parsed, t), t, "replace") for table in BRONZE_TABLES]
+    writes.append(lambda: store.write(rejected_lines(parsed), REJECTS_TABLE, "replace"))
+    run_all(writes)
 
     files = (
         latest_deliveries(lines)
@@ -87,9 +100,9 @@ def load_silver(
 ) -> DataFrame:
     """Write the six silver tables from bronze (``replace`` or ``append``) and
     return table_name and the stored row count of each."""
-    for name, df in _silver_frames(bronze, as_of).items():
-        store.write(df, name, mode)
-    counts = [(name, store.count(name)) for name in BRONZE_TABLES]
+    frames = _silver_frames(bronze, as_of)
+    run_all([lambda n=name, df=df: store.write(df, n, mode) for name, df in frames.items()])
+    counts = list(zip(BRONZE_TABLES, run_all([lambda n=name: store.count(n) for name in BRONZE_TABLES])))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
@@ -100,17 +113,22 @@ def read_layer(store: TableStore, schemas: dict) -> dict[str, DataFrame]:
 def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Store both dimensions, then the fact built from the stored dimensions,
     so its keys refer to the same run; publish all three by name."""
-    dc = gold.dim_customers(
-        silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]
-    )
-    store.write(dc, "dim_customers", "replace")
-    dp = gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])
-    store.write(dp, "dim_products", "replace")
+    def customers() -> None:
+        dc = gold.dim_customers(
+            silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]
+        )
+        store.write(dc, "dim_customers", "replace")
+
+    def products() -> None:
+        dp = gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])
+        store.write(dp, "dim_products", "replace")
+
+    run_all([customers, products])
     dc_stored, dp_stored = store.read("dim_customers"), store.read("dim_products")
     store.write(gold.fact_sales(silver_tables["crm_sales_details"], dp_stored, dc_stored), "fact_sales", "replace")
     for name in GOLD_TABLES:
         publish_view(store.read(name), name)
-    counts = [(name, store.count(name)) for name in GOLD_TABLES]
+    counts = list(zip(GOLD_TABLES, run_all([lambda n=name: store.count(n) for name in GOLD_TABLES])))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
@@ -170,8 +188,7 @@ def refresh_warehouse(
 
     def run_reports() -> None:
         g = read_layer(wh.gold, GOLD)
-        for name, make in REPORTS.items():
-            wh.report.write(make(g), name, "replace")
+        run_all([lambda n=name, make=make: wh.report.write(make(g), n, "replace") for name, make in REPORTS.items()])
 
     stage("report", run_reports)
     rows = (
