@@ -93,16 +93,22 @@ def parse_int_date(c: Column | str) -> Column:
 
     NULL, 0, a value whose text is not exactly eight characters, and an
     impossible calendar date all give NULL.  The digits are split with integer
-    arithmetic and the day is checked against the month's last day, which is
-    several times faster than formatting and parsing text and never raises.
+    arithmetic: the first of the (clamped) month plus day - 1 days is always a
+    real date, and it is the wanted one exactly when it stays in that month.
+    This is several times faster than formatting and parsing text, never
+    raises, and stays a small expression.
     """
     x = _col(c)
     year, month, day = int_div(x, F.lit(10000)), int_div(x, F.lit(100)) % 100, x % 100
-    # Eight characters and no sign: 10000000..99999999; year 1000 onward.
-    shaped = (x >= F.lit(10000101)) & (x <= F.lit(99991231)) & month.between(1, 12) & (day >= 1)
-    first_of_month = F.make_date(F.when(shaped, year), F.when(shaped, month), F.lit(1))
-    valid = shaped & (day <= F.dayofmonth(F.last_day(first_of_month)))
-    return F.make_date(F.when(valid, year), F.when(valid, month), F.when(valid, day))
+    first = F.make_date(
+        F.least(F.greatest(year, F.lit(1)), F.lit(9999)).cast("int"),
+        F.least(F.greatest(month, F.lit(1)), F.lit(12)).cast("int"),
+        F.lit(1),
+    )
+    candidate = F.date_add(first, (day - 1).cast("int"))
+    # Eight characters and no sign: 10000000..99999999, so the year is 1000+.
+    valid = (x >= F.lit(10000101)) & (x <= F.lit(99991231)) & (day >= 1) & (F.month(candidate) == month)
+    return F.when(valid, candidate)
 
 
 def to_calendar_date(c: Column | str) -> Column:
