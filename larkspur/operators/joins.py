@@ -102,6 +102,8 @@ def keyed_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
+    if small_rows is None:
+        small_rows = getattr(small, "_larkspur_rows", None)
     if how in ("left_semi", "left_anti") and extra is None:
         small = small.select(F.col(small_key)).where(F.col(small_key).isNotNull()).distinct()
     small = small.withColumnRenamed(small_key, _KEY)

@@ -5,16 +5,17 @@ the rows are range-partitioned on the full ordering (Spark samples the keys to
 pick balanced bounds), sorted inside each partition and tagged with their
 partition and position.  The tagged rows are checkpointed to the shared
 checkpoint folder so that the sizes and the numbering see the very same
-partitioning.  Partition sizes form a table with one row per partition; its
-running sum gives each partition's offset, which is broadcast back (its size
-is bounded by the partition count).
+partitioning.  Partition sizes (one row per partition, so bounded by the
+partition count) are collected once; their running sums become a constant
+map from partition to offset, and their total is remembered as the exact
+row count of the dimension.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.session import checkpoint_root, shuffle_partitions
@@ -59,11 +60,26 @@ def assign_surrogate_key(
         .checkpoint(eager=True)
     )
 
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__sk_rows"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        _PART, F.coalesce(F.sum("__sk_rows").over(before), F.lit(0)).alias("__sk_offset")
+    # One row per partition: bounded by the partition count, safe to collect.
+    sizes = sorted(
+        (r[_PART], r["n"]) for r in tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("n")).collect()
     )
-    numbered = tagged.join(F.broadcast(offsets), _PART, "inner")
-    key = (F.col("__sk_offset") + F.col(_POS) + F.lit(1)).cast("long").alias(name)
-    return numbered.select(key, *columns)
+    offsets, running = [], 0
+    for part, n in sizes:
+        offsets += [F.lit(part), F.lit(running)]
+        running += n
+    offset = F.element_at(F.create_map(*offsets), F.col(_PART)) if offsets else F.lit(0)
+    key = (offset.cast("long") + F.col(_POS) + F.lit(1)).cast("long").alias(name)
+    numbered = tagged.select(key, *columns)
+    return remember_rows(numbered, running)
+
+
+def remember_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Record an exact row count of ``df`` for later size checks."""
+    df._larkspur_rows = rows
+    return df
+
+
+def known_rows(df: DataFrame) -> int | None:
+    """The exact row count recorded for ``df``, if any."""
+    return getattr(df, "_larkspur_rows", None)

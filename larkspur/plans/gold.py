@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larkspur.functions.cleanse import prefer_source
 from larkspur.operators.joins import keyed_join
-from larkspur.operators.keys import assign_surrogate_key
+from larkspur.operators.keys import assign_surrogate_key, known_rows
 
 
 class Gold(NamedTuple):
@@ -78,8 +78,8 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
     """
     prod = products_dim.select(F.col("product_number").alias("__pn"), F.col("product_key"))
     cust = customers_dim.select(F.col("customer_id").alias("__cid"), F.col("customer_key"))
-    joined = keyed_join(sales, prod, "sls_prd_key", "__pn", "left")
-    joined = keyed_join(joined, cust, "sls_cust_id", "__cid", "left")
+    joined = keyed_join(sales, prod, "sls_prd_key", "__pn", "left", small_rows=known_rows(products_dim))
+    joined = keyed_join(joined, cust, "sls_cust_id", "__cid", "left", small_rows=known_rows(customers_dim))
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("product_key"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.labels import band, label_by_sign, month_span, percent_text, segment_customer
 from larkspur.operators.aggregates import integer_avg, top_k_with_ties
 from larkspur.operators.joins import keyed_join, star_join
+from larkspur.operators.keys import known_rows
 from larkspur.operators.windows import (
     compare_to_group_avg,
     compare_to_previous,
@@ -102,7 +103,7 @@ def running_sales_within_year(fact: DataFrame) -> DataFrame:
 
 def _with_products(fact: DataFrame, products: DataFrame, columns: list[str]) -> DataFrame:
     dim = products.select("product_key", *columns)
-    return star_join(fact, dim, "product_key")
+    return star_join(fact, dim, "product_key", small_rows=known_rows(products))
 
 
 def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -191,7 +192,7 @@ def top_customers(fact: DataFrame, customers: DataFrame, k: int = 100) -> DataFr
     )
     top = top_k_with_ties(totals, "total_sales", k, "sales_rank")
     names = customers.select("customer_key", "customer_number")
-    return star_join(top, names, "customer_key").select(
+    return star_join(top, names, "customer_key", small_rows=known_rows(customers)).select(
         "customer_key", "customer_number", "total_sales", F.col("sales_rank").cast("int")
     )
 
@@ -203,7 +204,10 @@ def top_products_by_category(fact: DataFrame, products: DataFrame, k: int = 5) -
         .groupBy("product_key")
         .agg(F.sum("sales_amount").cast("long").alias("total_sales"))
     )
-    named = star_join(totals, products.select("product_key", "category", "product_name"), "product_key")
+    named = star_join(
+        totals, products.select("product_key", "category", "product_name"), "product_key",
+        small_rows=known_rows(products),
+    )
     top = top_k_with_ties(named, "total_sales", k, "sales_rank", partition=["category"])
     return top.select(
         "category", "product_key", "product_name", "total_sales", F.col("sales_rank").cast("int")
@@ -212,7 +216,9 @@ def top_products_by_category(fact: DataFrame, products: DataFrame, k: int = 5) -
 
 def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Sales, distinct customers and quantity per customer country and year."""
-    with_country = star_join(_dated(fact), customers.select("customer_key", "country"), "customer_key")
+    with_country = star_join(
+        _dated(fact), customers.select("customer_key", "country"), "customer_key", small_rows=known_rows(customers)
+    )
     return with_country.groupBy(
         "country", F.year("order_date").cast("int").alias("order_year")
     ).agg(*_measures()).select(
