@@ -78,6 +78,42 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore) -> Dat
     )
 
 
+def load_bronze_files(
+    spark: SparkSession,
+    csv_dir: str,
+    store: TableStore,
+    globs: dict[str, str] | None = None,
+    max_errors: int | None = None,
+) -> DataFrame:
+    """Full-refresh the six bronze tables from CSV files under ``csv_dir``.
+
+    Files are matched per table by name pattern (``cust_info*.csv`` and so
+    on).  Each table is read once, staged, and typed; with ``max_errors`` a
+    table whose rejected lines exceed it fails before its bronze table is
+    replaced.  Returns table_name, files, rows_loaded, rows_rejected.
+    """
+    from larkspur.sources.csv_files import default_globs, read_csv_text, typed_csv_rows
+
+    patterns = globs or default_globs()
+
+    def load(table: str) -> tuple[str, int, int, int]:
+        staged_name = f"_csv_{table}"
+        store.write(read_csv_text(spark, csv_dir, table, patterns[table]), staged_name, "replace")
+        staged = store.read(staged_name)
+        counts = staged.agg(
+            F.count_distinct("file_name").alias("files"),
+            F.count_if(F.col("reason").isNull()).alias("ok"),
+            F.count_if(F.col("reason").isNotNull()).alias("bad"),
+        ).first()
+        if max_errors is not None and counts["bad"] > max_errors:
+            raise ValueError(f"{table}: {counts['bad']} rejected lines exceed the limit of {max_errors}")
+        store.write(typed_csv_rows(staged, table), table, "replace")
+        return table, counts["files"], counts["ok"], counts["bad"]
+
+    rows = run_all([lambda t=table: load(t) for table in BRONZE_TABLES])
+    return spark.createDataFrame(rows, "table_name string, files bigint, rows_loaded bigint, rows_rejected bigint")
+
+
 def bronze_rejects(spark: SparkSession, lines: DataFrame, store: TableStore) -> DataFrame:
     """The quarantine written by a full bronze load."""
     load_bronze(spark, lines, store)
