@@ -72,7 +72,12 @@ class SalesIngest:
         ).select("file_name", "line_no", "__first.received_at", "__first.line")
         taken = committed(store, TAKEN)
         if taken is not None:
-            seen = taken.select(F.col("file_name").alias("__tf"), F.col("line_no").alias("__tl"))
+            # Only lines of files that appear in this batch can collide; the
+            # batch's file names (one row per file) narrow the lookup first.
+            files = first.select(F.col("file_name").alias("__bf")).distinct()
+            seen = keyed_join(taken, files, "file_name", "__bf", "left_semi").select(
+                F.col("file_name").alias("__tf"), F.col("line_no").alias("__tl")
+            )
             first = keyed_join(first, seen, "file_name", "__tf", "left_anti", extra=F.col("line_no") == F.col("__tl"))
         fresh = first.select("file_name", "received_at", "line_no", "line")
         # The batch feeds four writes; keep its parsed lines instead of
