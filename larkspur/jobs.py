@@ -384,8 +384,12 @@ def load_silver_append(spark: SparkSession, source_dir: str, as_of: dt.datetime
     """Two appending silver loads into empty tables; rows in each table after."""
     from larkspur.plans import pipeline
 
+    from larkspur.sources.tables import recreate_table
+
     wh = _warehouse(spark, "load-silver-append")
     bronze = _bronze_frames(spark, source_dir)
+    for name, schema in pipeline.SILVER_STORED.items():
+        recreate_table(wh.silver, name, schema)
     pipeline.load_silver(spark, bronze, wh.silver, as_of, mode="append")
     out = pipeline.load_silver(spark, bronze, wh.silver, as_of, mode="append")
     return out.withColumnRenamed("rows_written", "rows_in_table")

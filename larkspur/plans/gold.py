@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from larkspur.functions.cleanse import prefer_source
 from larkspur.operators.joins import keyed_join
 from larkspur.operators.keys import assign_surrogate_key, known_rows
+from larkspur.operators.rows import current_rows, project_rename
 
 
 class Gold(NamedTuple):
@@ -34,38 +35,44 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     loc = locations.select(F.col("cid").alias("__l_cid"), F.col("cntry"))
     joined = keyed_join(customers, demo, "cst_key", "__d_cid", "left")
     joined = keyed_join(joined, loc, "cst_key", "__l_cid", "left")
-    rows = joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cntry").alias("country"),
-        F.col("cst_material_status").alias("marital_status"),
-        prefer_source("cst_gndr", "gen").alias("gender"),
-        F.col("bdate").alias("birthdate"),
-        F.col("cst_create_date").alias("create_date"),
+    rows = project_rename(
+        joined,
+        {
+            "customer_id": "cst_id",
+            "customer_number": "cst_key",
+            "first_name": "cst_firstname",
+            "last_name": "cst_lastname",
+            "country": "cntry",
+            "marital_status": "cst_material_status",
+            "gender": prefer_source("cst_gndr", "gen"),
+            "birthdate": "bdate",
+            "create_date": "cst_create_date",
+        },
     )
     return assign_surrogate_key(rows, ["customer_id"], "customer_key")
 
 
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions (no end date) with category attributes."""
-    current = products.where(F.col("prd_end_dt").isNull())
+    current = current_rows(products, "prd_end_dt")
     cats = categories.select(
         F.col("id").alias("__cat_id"), F.col("cat"), F.col("subcat"), F.col("maintenance")
     )
     joined = keyed_join(current, cats, "cat_id", "__cat_id", "left")
-    rows = joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("cat").alias("category"),
-        F.col("subcat").alias("subcategory"),
-        F.col("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
+    rows = project_rename(
+        joined,
+        {
+            "product_id": "prd_id",
+            "product_number": "prd_key",
+            "product_name": "prd_nm",
+            "category_id": "cat_id",
+            "category": "cat",
+            "subcategory": "subcat",
+            "maintenance": "maintenance",
+            "cost": "prd_cost",
+            "product_line": "prd_line",
+            "start_date": "prd_start_dt",
+        },
     )
     return assign_surrogate_key(rows, ["start_date", "product_number"], "product_key")
 
@@ -80,16 +87,19 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
     cust = customers_dim.select(F.col("customer_id").alias("__cid"), F.col("customer_key"))
     joined = keyed_join(sales, prod, "sls_prd_key", "__pn", "left", small_rows=known_rows(products_dim))
     joined = keyed_join(joined, cust, "sls_cust_id", "__cid", "left", small_rows=known_rows(customers_dim))
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        F.col("product_key"),
-        F.col("customer_key"),
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
+    return project_rename(
+        joined,
+        {
+            "order_number": "sls_ord_num",
+            "product_key": "product_key",
+            "customer_key": "customer_key",
+            "order_date": "sls_order_dt",
+            "shipping_date": "sls_ship_dt",
+            "due_date": "sls_due_dt",
+            "sales_amount": "sls_sales",
+            "quantity": "sls_quantity",
+            "price": "sls_price",
+        },
     )
 
 

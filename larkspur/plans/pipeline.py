@@ -15,11 +15,12 @@ from concurrent.futures import ThreadPoolExecutor, wait
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larkspur.plans import gold, reports, silver
-from larkspur.schemas import BRONZE, BRONZE_TABLES, GOLD, REJECTS, SILVER
+from larkspur.schemas import AUDIT_COLUMN, BRONZE, BRONZE_TABLES, GOLD, REJECTS, SILVER
 from larkspur.sources.extracts import current_lines, latest_deliveries, parse_lines, rejected_lines, typed_rows
-from larkspur.sources.tables import TableStore, publish_view
+from larkspur.sources.tables import TableStore, append_load, full_refresh, publish_view
 
 PARSED = "_parsed_extracts"
 # Independent table writes submitted at once; Spark runs their jobs side by
@@ -36,6 +37,11 @@ def run_all(actions: list[Callable[[], object]]) -> list[object]:
     return [f.result() for f in futures]
 REJECTS_TABLE = "bronze_rejects"
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
+# Stored silver schemas: the cleansed columns plus the load time.
+SILVER_STORED = {
+    name: T.StructType(list(schema.fields) + [T.StructField(AUDIT_COLUMN, T.TimestampNTZType())])
+    for name, schema in SILVER.items()
+}
 
 
 def _names(spark: SparkSession, names, column: str = "table_name") -> DataFrame:
@@ -52,7 +58,7 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore) -> Dat
     current = current_lines(lines)
     store.write(parse_lines(current), PARSED, "replace", partition_by=["target_table"])
     parsed = store.read(PARSED)
-    writes = [lambda t=table: store.write(typed_rows(parsed, t), t, "replace") for table in BRONZE_TABLES]
+    writes = [lambda t=table: full_refresh(typed_rows(parsed, t), store, t, BRONZE[t]) for table in BRONZE_TABLES]
     writes.append(lambda: store.write(rejected_lines(parsed), REJECTS_TABLE, "replace"))
     run_all(writes)
 
@@ -137,7 +143,10 @@ def load_silver(
     """Write the six silver tables from bronze (``replace`` or ``append``) and
     return table_name and the stored row count of each."""
     frames = _silver_frames(bronze, as_of)
-    run_all([lambda n=name, df=df: store.write(df, n, mode) for name, df in frames.items()])
+    load = full_refresh if mode == "replace" else append_load
+    if mode not in ("replace", "append"):
+        raise ValueError(f"unknown mode {mode!r}")
+    run_all([lambda n=name, df=df: load(df, store, n, SILVER_STORED[n]) for name, df in frames.items()])
     counts = list(zip(BRONZE_TABLES, run_all([lambda n=name: store.count(n) for name in BRONZE_TABLES])))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
@@ -153,15 +162,16 @@ def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], store:
         dc = gold.dim_customers(
             silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]
         )
-        store.write(dc, "dim_customers", "replace")
+        full_refresh(dc, store, "dim_customers", GOLD["dim_customers"])
 
     def products() -> None:
         dp = gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])
-        store.write(dp, "dim_products", "replace")
+        full_refresh(dp, store, "dim_products", GOLD["dim_products"])
 
     run_all([customers, products])
     dc_stored, dp_stored = store.read("dim_customers"), store.read("dim_products")
-    store.write(gold.fact_sales(silver_tables["crm_sales_details"], dp_stored, dc_stored), "fact_sales", "replace")
+    fact = gold.fact_sales(silver_tables["crm_sales_details"], dp_stored, dc_stored)
+    full_refresh(fact, store, "fact_sales", GOLD["fact_sales"])
     for name in GOLD_TABLES:
         publish_view(store.read(name), name)
     counts = list(zip(GOLD_TABLES, run_all([lambda n=name: store.count(n) for name in GOLD_TABLES])))

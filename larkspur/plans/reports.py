@@ -14,6 +14,7 @@ from larkspur.functions.labels import band, label_by_sign, month_span, percent_t
 from larkspur.operators.aggregates import integer_avg, top_k_with_ties
 from larkspur.operators.joins import keyed_join, star_join
 from larkspur.operators.keys import known_rows
+from larkspur.operators.rows import filter_not_null, sort_rows
 from larkspur.operators.windows import (
     compare_to_group_avg,
     compare_to_previous,
@@ -24,7 +25,7 @@ from larkspur.operators.windows import (
 
 
 def _dated(fact: DataFrame) -> DataFrame:
-    return fact.where(F.col("order_date").isNotNull())
+    return filter_not_null(fact, "order_date")
 
 
 def _measures() -> list:
@@ -44,7 +45,7 @@ def sales_by_year_month(fact: DataFrame) -> DataFrame:
             F.month("order_date").cast("int").alias("order_month"),
         )
         .agg(*_measures())
-        .orderBy("order_year", "order_month")
+        .transform(lambda df: sort_rows(df, ["order_year", "order_month"]))
     )
 
 
@@ -54,7 +55,7 @@ def sales_by_period(fact: DataFrame, grain: str = "month") -> DataFrame:
         _dated(fact)
         .groupBy(F.trunc("order_date", grain).alias("order_date"))
         .agg(*_measures())
-        .orderBy("order_date")
+        .transform(lambda df: sort_rows(df, ["order_date"]))
     )
 
 
@@ -64,7 +65,7 @@ def sales_by_period_label(fact: DataFrame, pattern: str = "yyyy-MMM") -> DataFra
         _dated(fact)
         .groupBy(F.date_format("order_date", pattern).alias("order_date"))
         .agg(*_measures())
-        .orderBy("order_date")
+        .transform(lambda df: sort_rows(df, ["order_date"]))
     )
 
 
@@ -128,7 +129,7 @@ def product_performance(fact: DataFrame, products: DataFrame) -> DataFrame:
         F.col("py_sales").cast("long"),
         F.col("diff_py").cast("long"),
         label_by_sign("diff_py", "Increase", "Decrease", "No Change").alias("py_change"),
-    ).orderBy(F.col("product_name").asc_nulls_first(), "order_year")
+    ).transform(lambda df: sort_rows(df, ["product_name", "order_year"]))
 
 
 def category_contribution(fact: DataFrame, products: DataFrame) -> DataFrame:
@@ -144,7 +145,7 @@ def category_contribution(fact: DataFrame, products: DataFrame) -> DataFrame:
         "total_sales",
         F.col("overall_sales").cast("long"),
         percent_text("total_sales", "overall_sales").alias("percentage_of_total"),
-    ).orderBy(F.col("total_sales").desc_nulls_last())
+    ).transform(lambda df: sort_rows(df, [F.col("total_sales").desc_nulls_last()]))
 
 
 def product_cost_segments(products: DataFrame) -> DataFrame:
@@ -152,7 +153,7 @@ def product_cost_segments(products: DataFrame) -> DataFrame:
     return (
         products.groupBy(band("cost").alias("cost_range"))
         .agg(F.count("product_key").alias("total_products"))
-        .orderBy(F.col("total_products").desc())
+        .transform(lambda df: sort_rows(df, [F.col("total_products").desc()]))
     )
 
 
@@ -179,7 +180,7 @@ def customer_segments(fact: DataFrame) -> DataFrame:
         customer_spending(fact)
         .groupBy("customer_segment")
         .agg(F.count("customer_key").alias("total_customer"))
-        .orderBy(F.col("total_customer").desc())
+        .transform(lambda df: sort_rows(df, [F.col("total_customer").desc()]))
     )
 
 

@@ -119,3 +119,27 @@ class TableStore:
 
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
+
+
+def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` in its order and types; extra columns dropped."""
+    from pyspark.sql import functions as F
+
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def recreate_table(store: TableStore, name: str, schema: T.StructType) -> str:
+    """Replace table ``name`` with an empty table of ``schema``."""
+    return store.write(store.spark.createDataFrame([], schema), name, "replace")
+
+
+def full_refresh(df: DataFrame, store: TableStore, name: str, schema: T.StructType) -> str:
+    """Replace the contents of ``name`` with ``df`` conformed to ``schema``;
+    a rerun with the same input leaves the same table."""
+    return store.write(_conform(df, schema), name, "replace")
+
+
+def append_load(df: DataFrame, store: TableStore, name: str, schema: T.StructType) -> str:
+    """Add the rows of ``df``, conformed to ``schema``, without truncating;
+    a rerun adds them again."""
+    return store.write(_conform(df, schema), name, "append")

@@ -117,3 +117,30 @@ def test_salted_join_really_salts(spark, monkeypatch):
     small = spark.createDataFrame([(1, "one"), (5, "five")], "k2 int, name string")
     plan = keyed_join(big, small, "k", "k2", "left", max_broadcast_rows=0)._jdf.queryExecution().optimizedPlan().toString()
     assert "__join_salt" in plan
+
+
+def test_row_operators(spark):
+    from larkspur.operators.rows import current_rows, filter_not_null, project_rename, sort_rows
+
+    df = spark.createDataFrame([(1, None, "b"), (None, "2024-01-01", "a"), (2, None, None)], "k int, end string, s string")
+    assert project_rename(df, {"name": "s", "key": "k"}).columns == ["name", "key"]
+    assert sorted(r.k for r in filter_not_null(df, "k").collect()) == [1, 2]
+    assert sorted(r.k for r in current_rows(df, "end").collect()) == [1, 2]
+    assert [r.k for r in sort_rows(df, ["k"]).collect()] == [None, 1, 2]
+    assert [r.s for r in sort_rows(df, [F.col("s").desc_nulls_last()]).collect()] == ["b", "a", None]
+
+
+def test_table_store_conforming_loads(spark, scratch):
+    from larkspur.sources.tables import TableStore, append_load, full_refresh, recreate_table
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.StringType())])
+    store = TableStore(spark, scratch)
+    recreate_table(store, "t", schema)
+    assert store.read("t").count() == 0 and store.read("t").schema == schema
+    df = spark.createDataFrame([("x", 1, "extra")], "b string, a int, c string")
+    append_load(df, store, "t", schema)
+    append_load(df, store, "t", schema)
+    assert [tuple(r) for r in store.read("t").collect()] == [(1, "x"), (1, "x")]
+    full_refresh(df, store, "t", schema)
+    assert [tuple(r) for r in store.read("t").collect()] == [(1, "x")]
