@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from larkspur.session import checkpoint_root, shuffle_partitions
 
 _PART = "__sk_part"
+_TIE = "__sk_tie"
 _POS = "__sk_pos"
 
 
@@ -44,11 +45,15 @@ def assign_surrogate_key(
     checkpoint_root(spark)
     columns = list(df.columns)
     ordering = list(order) + [c for c in columns if c not in order]
-    sort_cols = [_asc_nulls_first(c) for c in ordering]
+    # Rows equal in every column are interchangeable; a random last key lets
+    # the range partitioner spread a large group of such copies over many
+    # partitions instead of one.  The checkpoint below fixes one assignment.
+    sort_cols = [_asc_nulls_first(c) for c in ordering] + [F.col(_TIE).asc()]
     parts = num_partitions or shuffle_partitions(spark)
 
     tagged = (
-        df.repartitionByRange(parts, *sort_cols)
+        df.withColumn(_TIE, F.rand(29))
+        .repartitionByRange(parts, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .select(
             *columns,

@@ -144,3 +144,11 @@ def test_table_store_conforming_loads(spark, scratch):
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "x"), (1, "x")]
     full_refresh(df, store, "t", schema)
     assert [tuple(r) for r in store.read("t").collect()] == [(1, "x")]
+
+
+def test_surrogate_key_spreads_identical_copies(spark):
+    df = spark.createDataFrame([(7, "same")] * 4000 + [(i, "x") for i in range(100)], "k int, v string")
+    keyed = assign_surrogate_key(df, ["k"], "sk", num_partitions=8)
+    assert sorted(r.sk for r in keyed.collect()) == list(range(1, 4101))
+    sizes = [n for n in keyed.rdd.glom().map(len).collect()]
+    assert max(sizes) < 4000
