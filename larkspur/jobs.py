@@ -493,3 +493,9 @@ def layer_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     silver_tables = {n: _silver(spark, source_dir, n) for n in names}
     gold_tables = {"dim_customers": star.dim_customers, "dim_products": star.dim_products, "fact_sales": star.fact_sales}
     return checks.layer_reconciliation(bronze, silver_tables, gold_tables)
+
+
+def delivery_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file: deliveries, first and last arrival, accepted and
+    rejected lines of the latest delivery."""
+    return checks.delivery_audit(_raw(spark, source_dir, "extract_files"))

@@ -253,3 +253,37 @@ def layer_reconciliation(
             )
         )
     return _union(parts)
+
+
+def delivery_audit(lines: DataFrame) -> DataFrame:
+    """One row per delivered file name: its bronze table, how many times and
+    when it was delivered, and how many data lines of its latest delivery the
+    bronze load accepts and rejects.  Both sides are reduced to one row per
+    file before they meet."""
+    from larkspur.sources.extracts import current_lines, latest_deliveries, parse_lines
+
+    deliveries = (
+        lines.groupBy("file_name", "received_at").agg(F.count(F.lit(1)).alias("__n"))
+        .groupBy("file_name")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+    )
+    targets = latest_deliveries(lines).select(F.col("file_name").alias("__tf"), "target_table")
+    parsed = parse_lines(current_lines(lines)).groupBy(F.col("file_name").alias("__pf")).agg(
+        F.count_if(F.col("reason").isNull()).alias("__ok"),
+        F.count_if(F.col("reason").isNotNull()).alias("__bad"),
+    )
+    joined = keyed_join(deliveries, targets, "file_name", "__tf", "left")
+    joined = keyed_join(joined, parsed, "file_name", "__pf", "left")
+    return joined.select(
+        "file_name",
+        "target_table",
+        "deliveries",
+        "first_received_at",
+        "last_received_at",
+        F.coalesce("__ok", F.lit(0)).cast("long").alias("lines_accepted"),
+        F.coalesce("__bad", F.lit(0)).cast("long").alias("lines_rejected"),
+    )
