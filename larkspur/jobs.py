@@ -44,8 +44,11 @@ def _dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, source_dir: str) -> gold.Gold:
-    dc = _dim_customers(spark, source_dir)
-    dp = _dim_products(spark, source_dir)
+    from larkspur.plans.pipeline import run_all
+
+    # The dimensions are independent; building them side by side overlaps
+    # their numbering jobs.
+    dc, dp = run_all([lambda: _dim_customers(spark, source_dir), lambda: _dim_products(spark, source_dir)])
     fact = gold.fact_sales(_silver(spark, source_dir, "crm_sales_details"), dp, dc)
     return gold.Gold(dc, dp, fact)
 
