@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.joins import keyed_join
 from larkspur.plans.silver import CUSTOMER_COLUMNS, clean_sales, decode_customers, latest_customer_revisions
-from larkspur.schemas import _schema
+from larkspur.schemas import columns_schema
 from larkspur.sources.extracts import current_lines, lines_of, parse_lines, rejected_lines, typed_rows
 from larkspur.sources.tables import TableStore
 
@@ -75,7 +75,7 @@ def init_sales(crm_sales_details: DataFrame, store: TableStore) -> None:
 
 def _ledger(store: TableStore) -> DataFrame:
     schema = "load_id string, file_name string, received_at timestamp_ntz"
-    return store.read(SALES_LEDGER, _schema(schema))
+    return store.read(SALES_LEDGER, columns_schema(schema))
 
 
 def pending_deliveries(lines: DataFrame, store: TableStore) -> DataFrame:

@@ -24,7 +24,7 @@ _TYPES = {
 }
 
 
-def _schema(columns: str) -> T.StructType:
+def columns_schema(columns: str) -> T.StructType:
     """Build a nullable schema from "name type, name type, ..."."""
     fields = []
     for part in columns.split(","):
@@ -34,21 +34,21 @@ def _schema(columns: str) -> T.StructType:
 
 
 BRONZE = {
-    "crm_cust_info": _schema(
+    "crm_cust_info": columns_schema(
         "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
         "cst_material_status string, cst_gndr string, cst_create_date date"
     ),
-    "crm_prd_info": _schema(
+    "crm_prd_info": columns_schema(
         "prd_id bigint, prd_key string, prd_nm string, prd_cost int, prd_line string, "
         "prd_start_dt timestamp_ntz, prd_end_dt timestamp_ntz"
     ),
-    "crm_sales_details": _schema(
+    "crm_sales_details": columns_schema(
         "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt int, "
         "sls_ship_dt int, sls_due_dt int, sls_sales int, sls_quantity int, sls_price int"
     ),
-    "erp_cust_az12": _schema("cid string, bdate date, gen string"),
-    "erp_loc_a101": _schema("cid string, cntry string"),
-    "erp_px_cat_g1v2": _schema("id string, cat string, subcat string, maintenance string"),
+    "erp_cust_az12": columns_schema("cid string, bdate date, gen string"),
+    "erp_loc_a101": columns_schema("cid string, cntry string"),
+    "erp_px_cat_g1v2": columns_schema("id string, cat string, subcat string, maintenance string"),
 }
 
 BRONZE_TABLES = tuple(BRONZE)
@@ -64,47 +64,47 @@ FILE_TARGETS = {
 }
 
 SILVER = {
-    "crm_cust_info": _schema(
+    "crm_cust_info": columns_schema(
         "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
         "cst_material_status string, cst_gndr string, cst_create_date date"
     ),
-    "crm_prd_info": _schema(
+    "crm_prd_info": columns_schema(
         "prd_id bigint, cat_id string, prd_key string, prd_nm string, prd_cost int, "
         "prd_line string, prd_start_dt date, prd_end_dt date"
     ),
-    "crm_sales_details": _schema(
+    "crm_sales_details": columns_schema(
         "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, "
         "sls_ship_dt date, sls_due_dt date, sls_sales int, sls_quantity int, sls_price int"
     ),
-    "erp_cust_az12": _schema("cid string, bdate date, gen string"),
-    "erp_loc_a101": _schema("cid string, cntry string"),
-    "erp_px_cat_g1v2": _schema("id string, cat string, subcat string, maintenance string"),
+    "erp_cust_az12": columns_schema("cid string, bdate date, gen string"),
+    "erp_loc_a101": columns_schema("cid string, cntry string"),
+    "erp_px_cat_g1v2": columns_schema("id string, cat string, subcat string, maintenance string"),
 }
 
 AUDIT_COLUMN = "dwh_create_date"
 
 GOLD = {
-    "dim_customers": _schema(
+    "dim_customers": columns_schema(
         "customer_key bigint, customer_id bigint, customer_number string, first_name string, "
         "last_name string, country string, marital_status string, gender string, "
         "birthdate date, create_date date"
     ),
-    "dim_products": _schema(
+    "dim_products": columns_schema(
         "product_key bigint, product_id bigint, product_number string, product_name string, "
         "category_id string, category string, subcategory string, maintenance string, "
         "cost int, product_line string, start_date date"
     ),
-    "fact_sales": _schema(
+    "fact_sales": columns_schema(
         "order_number string, product_key bigint, customer_key bigint, order_date date, "
         "shipping_date date, due_date date, sales_amount int, quantity int, price int"
     ),
 }
 
-EXTRACT_LINES = _schema(
+EXTRACT_LINES = columns_schema(
     "file_name string, received_at timestamp_ntz, line_no bigint, line string"
 )
 
-REJECTS = _schema(
+REJECTS = columns_schema(
     "file_name string, received_at timestamp_ntz, line_no bigint, line string, "
     "target_table string, reason string"
 )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larkspur.schemas import BRONZE, FILE_TARGETS
-from larkspur.sources.extracts import _detailed_reason, _kind
+from larkspur.sources.extracts import detailed_reason, column_kind
 
 CORRUPT = "_corrupt_record"
 
@@ -43,8 +43,8 @@ def read_csv_text(spark: SparkSession, path: str, target: str, file_glob: str |
         reader = reader.option("pathGlobFilter", file_glob)
     raw = reader.csv(path)
     fields = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in columns])
-    kinds = F.array(*[F.lit(_kind(f.dataType)) for f in BRONZE[target].fields])
-    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("field_count")).otherwise(_detailed_reason(fields, kinds))
+    kinds = F.array(*[F.lit(column_kind(f.dataType)) for f in BRONZE[target].fields])
+    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("field_count")).otherwise(detailed_reason(fields, kinds))
     line = F.coalesce(F.col(CORRUPT), F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in columns]))
     return raw.select(
         F.col("_metadata.file_path").alias("file_name"),

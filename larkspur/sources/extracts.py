@@ -108,7 +108,7 @@ def _as_date(value: Column) -> Column:
     return F.when(value.rlike(_DATE_PATTERN), F.try_to_date(value, "yyyy-MM-dd"))
 
 
-def _kind(data_type: T.DataType) -> str:
+def column_kind(data_type: T.DataType) -> str:
     """Field kind letter: I int, L bigint, D date or timestamp, S text."""
     if isinstance(data_type, T.IntegerType):
         return "I"
@@ -123,11 +123,11 @@ def _kinds_by_target() -> Column:
     """Map from bronze table to the kind letters of its columns, in order."""
     pairs = []
     for target, schema in BRONZE.items():
-        pairs += [F.lit(target), F.array(*[F.lit(_kind(f.dataType)) for f in schema.fields])]
+        pairs += [F.lit(target), F.array(*[F.lit(column_kind(f.dataType)) for f in schema.fields])]
     return F.create_map(*pairs)
 
 
-def _detailed_reason(fields: Column, kinds: Column) -> Column:
+def detailed_reason(fields: Column, kinds: Column) -> Column:
     """The first rule a line breaks, from its fields and its table's column
     kinds.  Written once for all tables with array functions, so the
     expression stays small; it only runs for lines the fast path rejects."""
@@ -223,7 +223,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         well_formed = F.when(is_target, check) if well_formed is None else well_formed.when(is_target, check)
     kinds = F.try_element_at(_kinds_by_target(), F.col("target_table"))
     reason = F.when(well_formed, F.lit(None).cast("string")).otherwise(
-        _detailed_reason(F.col("__fields"), kinds)
+        detailed_reason(F.col("__fields"), kinds)
     )
     return staged.withColumn("reason", reason).drop("__body", "__fields")
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from larkspur.operators.joins import keyed_join
 from larkspur.plans.silver import clean_sales
-from larkspur.schemas import EXTRACT_LINES, _schema
+from larkspur.schemas import EXTRACT_LINES, columns_schema
 from larkspur.sources.extracts import lines_of, parse_lines, rejected_lines, typed_rows
 from larkspur.sources.tables import TableStore
 
@@ -21,7 +21,7 @@ PARTIALS = "stream_month_customer_partials"
 TOTALS = "stream_monthly_totals"
 COMMITS = "stream_commits"
 
-_COMMIT_SCHEMA = _schema("batch_id bigint, attempt string")
+_COMMIT_SCHEMA = columns_schema("batch_id bigint, attempt string")
 
 
 def read_extract_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
