@@ -79,7 +79,7 @@ def _ledger(store: TableStore) -> DataFrame:
 
 
 def pending_deliveries(lines: DataFrame, store: TableStore) -> DataFrame:
-    """Sales deliveries not yet committed, oldest first."""
+    """Sales deliveries (file_name, received_at) not yet committed."""
     deliveries = lines_of(lines, "crm_sales_details").groupBy(*DELIVERY).agg(F.count(F.lit(1)).alias("n"))
     done = _ledger(store).select(F.col("file_name").alias("__f"), F.col("received_at").alias("__r"))
     pending = keyed_join(

@@ -138,3 +138,43 @@ def test_label_by_sign(spark):
     df = one_column(spark, [5, -5, 0, None], "long")
     got = [r[0] for r in df.select(L.label_by_sign("v", "Up", "Down", "Flat")).collect()]
     assert got == ["Up", "Down", "Flat", "Flat"]
+
+
+def _python_date(v):
+    if v is None or v == 0 or len(str(v)) != 8:
+        return None
+    try:
+        return dt.datetime.strptime(str(v), "%Y%m%d").date()
+    except ValueError:
+        return None
+
+
+def test_parse_int_date_matches_python_on_many_values(spark):
+    import random
+
+    rnd = random.Random(11)
+    values = [int(f"{y}{m:02d}{d:02d}") for y in (1999, 2000, 2023, 2024, 2100) for m in range(0, 14) for d in range(0, 33)]
+    values += [rnd.randint(-99999999, 99999999) for _ in range(3000)]
+    values += [0, 1, 9999999, 10000000, 10000101, 99991231, 99999999, 2**31 - 1, -(2**31), None]
+    df = one_column(spark, values, "int")
+    got = [r[0] for r in df.select(C.parse_int_date("v")).collect()]
+    assert got == [_python_date(v) for v in values]
+
+
+def test_percent_text_matches_decimal_rounding(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    rnd = random.Random(5)
+    pairs = [(rnd.randint(-10**9, 10**9), rnd.choice([1, 3, 7, 8, 16, 400, 10**6, rnd.randint(1, 10**10)])) for _ in range(2000)]
+    pairs += [(1, 800), (-1, 800), (5, 10**6 * 2), (-5, 10**6 * 2), (125, 100000)]
+
+    def expect(p, w):
+        q = (Decimal(p) * 100 / Decimal(w)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        text = format(q, "f")
+        text = text.rstrip("0").rstrip(".") if "." in text else text
+        return ("0" if text in ("-0", "") else text) + "%"
+
+    df = spark.createDataFrame(pairs, "p long, w long")
+    got = [r[0] for r in df.select(L.percent_text("p", "w")).collect()]
+    assert got == [expect(p, w) for p, w in pairs]
