@@ -11,28 +11,40 @@ from pyspark.sql.streaming import StreamingQuery
 from larkspur.plans.incremental import CUSTOMER_STATE, init_customers, merge_customers
 from larkspur.sources.extracts import lines_of, parse_lines, rejected_lines, typed_rows
 from larkspur.sources.tables import TableStore
-from larkspur.streaming.sales import read_extract_stream
+from larkspur.streaming.sales import COMMIT_SCHEMA, is_committed, committed, read_extract_stream
 
 REJECTS = "stream_customer_rejects"
+COMMITS = "stream_customer_commits"
 
 
 class CustomerUpserts:
     """``foreachBatch`` sink merging accepted cust_info lines into the stored
     customers.  Merging keeps the minimum of a total order per id, so a
-    replayed batch or a re-sent file changes nothing."""
+    replayed batch or a re-sent file changes nothing; quarantined lines carry
+    the batch attempt and count only once the attempt is committed."""
 
     def __init__(self, store: TableStore):
         self.store = store
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        if is_committed(store, batch_id, COMMITS):
+            return
+        attempt = uuid.uuid4().hex
         parsed = parse_lines(lines_of(batch, "crm_cust_info")).persist()
-        self.store.write(
-            rejected_lines(parsed).select("*", F.lit(uuid.uuid4().hex).alias("attempt")), REJECTS, "append"
-        )
-        merge_customers(typed_rows(parsed, "crm_cust_info"), self.store)
+        store.write(rejected_lines(parsed).select("*", F.lit(attempt).alias("attempt")), REJECTS, "append")
+        merge_customers(typed_rows(parsed, "crm_cust_info"), store)
+        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
+        store.write(commit, COMMITS, "append")
         parsed.unpersist()
 
 
+def quarantined_customer_lines(store: TableStore) -> DataFrame | None:
+    """Rejected cust_info lines of committed batches."""
+    rows = committed(store, REJECTS, COMMITS)
+    return None if rows is None else rows.drop("attempt")
+
+
 def start_customer_upserts(
     spark: SparkSession,
     crm_cust_info: DataFrame,

@@ -21,7 +21,7 @@ PARTIALS = "stream_month_customer_partials"
 TOTALS = "stream_monthly_totals"
 COMMITS = "stream_commits"
 
-_COMMIT_SCHEMA = columns_schema("batch_id bigint, attempt string")
+COMMIT_SCHEMA = columns_schema("batch_id bigint, attempt string")
 
 
 def read_extract_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -32,19 +32,19 @@ def read_extract_stream(spark: SparkSession, landing_dir: str, max_files_per_tri
     return reader.parquet(landing_dir)
 
 
-def committed(store: TableStore, name: str) -> DataFrame | None:
+def committed(store: TableStore, name: str, commits_table: str = COMMITS) -> DataFrame | None:
     """Rows of ``name`` written by committed batch attempts (None before the
     first write)."""
     if not store.exists(name):
         return None
-    commits = store.read(COMMITS, _COMMIT_SCHEMA).select(F.col("attempt").alias("__a"))
+    commits = store.read(commits_table, COMMIT_SCHEMA).select(F.col("attempt").alias("__a"))
     return keyed_join(store.read(name), commits, "attempt", "__a", "left_semi")
 
 
-def _is_committed(store: TableStore, batch_id: int) -> bool:
-    if not store.exists(COMMITS):
+def is_committed(store: TableStore, batch_id: int, commits_table: str = COMMITS) -> bool:
+    if not store.exists(commits_table):
         return False
-    return store.read(COMMITS).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
+    return store.read(commits_table).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
 
 class SalesIngest:
@@ -63,7 +63,7 @@ class SalesIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
-        if _is_committed(store, batch_id):
+        if is_committed(store, batch_id):
             return
         attempt = uuid.uuid4().hex
         lines = lines_of(batch, "crm_sales_details")
@@ -101,7 +101,7 @@ class SalesIngest:
             )
         )
         store.write(partials.select("*", tag), PARTIALS, "append")
-        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA)
+        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         store.write(commit, COMMITS, "append")
         store.write(monthly_totals(store), TOTALS, "replace")
         parsed.unpersist()
@@ -192,11 +192,11 @@ def start_daily_sales(
     daily = daily_sales_watermarked(read_extract_stream(spark, landing_dir, max_files_per_trigger), lateness_days)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if _is_committed(store, batch_id):
+        if is_committed(store, batch_id):
             return
         attempt = uuid.uuid4().hex
         store.write(batch.select("*", F.lit(attempt).alias("attempt")), "stream_daily_sales", "append")
-        store.write(batch.sparkSession.createDataFrame([(batch_id, attempt)], _COMMIT_SCHEMA), COMMITS, "append")
+        store.write(batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA), COMMITS, "append")
 
     return (
         daily.writeStream.outputMode("append")

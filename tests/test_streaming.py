@@ -118,3 +118,31 @@ def test_daily_watermark_drops_late_lines(spark, scratch):
     # days ending by then are closed, and the line of 07-02 that arrives
     # after that is dropped instead of reopening its day.
     assert got == {d: d for d in range(1, 15)}
+
+
+def test_customer_upserts_replay_and_quarantine(spark, scratch):
+    from larkspur.plans.incremental import CUSTOMER_STATE
+    from larkspur.plans.silver import decode_customers
+    from larkspur.streaming import customers
+
+    header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_material_status,cst_gndr,cst_create_date"
+    landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
+    rows = [
+        ("in/crm/d1/cust_info_00.csv", dt.datetime(2024, 7, 1), 1, header),
+        ("in/crm/d1/cust_info_00.csv", dt.datetime(2024, 7, 1), 2, "1,CS1, Ann ,Lee,m,f,2024-07-01"),
+        ("in/crm/d1/cust_info_00.csv", dt.datetime(2024, 7, 1), 3, "2,CS2,Bo,Kim,S,M,2024/07/01"),
+    ]
+    batch = spark.createDataFrame(rows, EXTRACT_LINES)
+    seed = spark.createDataFrame([(1, "CS1", "Old", "Lee", "S", "F", dt.date(2020, 1, 1))],
+                                 "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, "
+                                 "cst_material_status string, cst_gndr string, cst_create_date date")
+    from larkspur.plans.incremental import init_customers
+
+    init_customers(seed, store)
+    sink = customers.CustomerUpserts(store)
+    sink(batch, 0)
+    sink(batch, 0)
+    got = [tuple(r) for r in decode_customers(store.read(CUSTOMER_STATE)).collect()]
+    assert got == [(1, "CS1", "Ann", "Lee", "Married", "Female", dt.date(2024, 7, 1))]
+    quarantined = customers.quarantined_customer_lines(store).collect()
+    assert [(r.line_no, r.reason) for r in quarantined] == [(3, "bad_date")]
