@@ -2,36 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.llm.storage import materialize
 
 
+class Forest:
+    """Disjoint sets of numbers; the smallest of a set is its root."""
+
+    def __init__(self) -> None:
+        self.parents: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        parents = self.parents
+        top = node
+        while (above := parents.get(top, top)) != top:
+            top = above
+        while node != top:
+            parents[node], node = top, parents[node]
+        return top
+
+    def join(self, a: int, b: int) -> bool:
+        """Unite the sets of ``a`` and ``b``; False if they were one already."""
+        a, b = self.root(a), self.root(b)
+        self.parents[max(a, b)] = self.parents[min(a, b)] = min(a, b)
+        return a != b
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the edges of one task by one edge from each node to its root."""
+    forest = Forest()
+    for batch in batches:
+        for a, b in set(zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)):
+            forest.join(a, b)
+    nodes = [n for n in forest.parents if forest.root(n) != n]
+    yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array([forest.root(n) for n in nodes], pa.int64())], ["a", "b"])
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of ``edges`` (``a``, ``b`` bigint) with its component.
 
     Returns ``node`` and ``component``, the smallest node that links reach.
-    Alternates two steps until nothing changes: hang every larger neighbour of
-    a node on the node's smallest neighbour, then do the same for the smaller
-    neighbours.  Both are a minimum per node, computed partially before the
-    shuffle, and a join back, so no neighbourhood is gathered in one place; the
-    number of passes grows with the logarithm of the graph's size.  Rows with a
-    null end and loops are ignored.
+    Each task first reduces its own edges to trees of depth one.  Then two
+    steps alternate until nothing changes: hang every larger neighbour of a node
+    on the node's smallest neighbour, and do the same for the smaller ones.
+    Both are a minimum per node, computed partially before the shuffle, and a
+    join back, so no neighbourhood is gathered in one place; the number of
+    passes grows with the logarithm of the graph's size.  Rows with a null end
+    and loops are ignored.
     """
-    edges = edges.where("a <> b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
-    edges = materialize(edges, "edges")
+    edges = materialize(edges.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long"), "edges")
     before = None
     while True:
         both = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).selectExpr("a", "least(a, low) AS low")
-        edges = both.join(least, "a").where("b > a").selectExpr("b AS a", "low AS b").where("a <> b").distinct()
-        least = edges.groupBy("a").agg(F.min("b").alias("low"))
-        hung = edges.join(least, "a")
-        edges = materialize(
-            hung.selectExpr("b AS a", "low AS b").where("a <> b").unionByName(least.selectExpr("a", "low AS b")).distinct(),
-            "edges",
-        )
+        hung = both.join(least, "a").where("b > a").selectExpr("b AS a", "low AS b").where("a <> b")
+        least = hung.groupBy("a").agg(F.min("b").alias("low"))
+        rest = hung.join(least, "a").where("b <> low").selectExpr("b AS a", "low AS b")
+        edges = materialize(rest.unionByName(least.selectExpr("a", "low AS b")).distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

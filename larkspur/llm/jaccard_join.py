@@ -5,14 +5,12 @@ threshold.  Similar sets of bounded size differ in a bounded number of
 elements.  So sets are put into bands by size, the space of shingle hashes is
 cut into parts, and each set emits one signature for every choice of a few
 parts within a group of parts: similar sets agree on at least one such choice,
-whatever the texts are.  Sets that share a signature are then compared exactly.
-
-Copies never multiply: equal sets become one node first, and the sets of a
-signature are compared with a few representatives at a time.  Links already
-found join sets into components, and only pairs across components are looked
-at in the next pass, which takes four times as many representatives.  The
-passes end when every pair that shares a signature is either compared or
-already connected, so no link is lost.
+whatever the texts are.
+
+Copies never multiply: equal sets become one node first.  Nodes that share
+signatures, directly or over others, form a cluster.  A cluster is cut into
+blocks of bounded size, each pair of blocks is compared exactly as one matrix
+product, and of the links found only as many are kept as connect the nodes.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.graph import connected_components
+from larkspur.llm.graph import Forest, connected_components
 from larkspur.llm.shingles import mix, shingle_set, split_words
 from larkspur.llm.storage import materialize
 
@@ -152,19 +150,10 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
                 )
 
     members = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "members")
-    by_signature = Window.partitionBy("signature")
-    shared = (
-        docs.mapInArrow(sign, "signature long, node long")
-        .withColumn("low", F.min("node").over(by_signature))
-        .withColumn("high", F.max("node").over(by_signature))
-        .where("low <> high")
-        .select("signature", "node")
-        .distinct()
-    )
-    ranked = shared.withColumn("place", F.row_number().over(by_signature.orderBy("node")))
-    buckets = materialize(ranked, "buckets")
-    texts = _candidate_texts(docs, members, buckets)
-    labels = _compare(buckets, texts, shingle_words, limit)
+    signed = docs.mapInArrow(sign, "signature long, node long")
+    first = F.min("node").over(Window.partitionBy("signature"))
+    clusters = connected_components(signed.select(F.col("node").alias("a"), first.alias("b")))
+    labels = connected_components(_links(_in_blocks(docs, members, clusters, limit), shingle_words, limit))
     named = members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = named.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "group", "left").select(
@@ -172,72 +161,85 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     )
 
 
+#: Nodes in one block of a cluster, and columns of one matrix product.
+BLOCK_NODES = 256
+MATRIX_COLUMNS = 4096
 #: Ids of candidate documents are sent to all executors up to this count, which
 #: takes some tens of megabytes; beyond it the texts are shuffled instead.
 BROADCAST_IDS = 1_000_000
 
 
-def _candidate_texts(docs: DataFrame, members: DataFrame, buckets: DataFrame) -> DataFrame:
-    """One text for every node that shares a signature."""
-    chosen = members.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = materialize(chosen, "candidates")
-    if chosen.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
-    found = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"])).select("node", "text")
-    return materialize(found, "texts")
-
-
-def _compare(buckets: DataFrame, texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """Components (``node``, ``component``) of all nodes with a link."""
+def _in_blocks(docs: DataFrame, members: DataFrame, clusters: DataFrame, threshold: Fraction) -> DataFrame:
+    """One text of each node in a cluster, once for every pair of blocks to compare.
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=64)
-        def shingles(text: bytes) -> np.ndarray:
-            return shingle_set(split_words(text), size)
+    Nodes are put into blocks by size, so blocks whose sizes are too far apart
+    for any link need no comparison.
+    """
+    nodes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    place = F.row_number().over(Window.partitionBy("component").orderBy("size", "node"))
+    nodes = nodes.join(clusters, "node").withColumn("block", F.floor((place - 1) / BLOCK_NODES).cast("int"))
+    nodes = materialize(nodes, "nodes")
+    blocks = nodes.groupBy("component", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    later = blocks.selectExpr("component", "block AS other", "low AS other_low")
+    pairs = blocks.join(later, "component").where(f"other >= block AND high >= {float(threshold)} * other_low - 1e-6")
+    pairs = pairs.groupBy("component", "block").agg(F.collect_list("other").alias("others"))
+    # Each node goes to the pairs that its block begins and to those it ends.
+    ends = pairs.select("component", F.col("block").alias("left"), F.explode("others").alias("right"))
+    both = ends.select("*", F.col("left").alias("block")).unionByName(ends.where("left <> right").select("*", F.col("right").alias("block")))
+    if nodes.count() <= BROADCAST_IDS:
+        nodes = F.broadcast(nodes)
+    texts = docs.join(nodes, docs["doc_id"].eqNullSafe(nodes["doc_id"])).select("node", "component", "block", "text")
+    return materialize(texts, "texts").join(both, ["component", "block"]).select("component", "left", "right", "block", "node", "text")
+
+
+def spanning_links(nodes: list[int], sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
+    """Links that connect all nodes that any chain of similar pairs connects."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1  # others are in no intersection
+    column_of = np.cumsum(shared) - 1
+    inside = shared[column]
+    owner, column = owner[inside], column_of[column[inside]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)  # exact: counts stay far below 2 ** 24
+    for start in range(0, int(shared.sum()), MATRIX_COLUMNS):
+        low, high = np.searchsorted(column, [start, start + MATRIX_COLUMNS])
+        part = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+        part[owner[low:high], column[low:high] - start] = 1
+        common += part @ part.T
+    common = common.astype(np.int64)
+    union = sizes[:, None] + sizes[None, :] - common
+    similar = common * threshold.denominator >= union * threshold.numerator
+    forest, links = Forest(), []
+    for a, b in zip(*np.nonzero(np.triu(similar, 1)), strict=True):
+        if forest.join(int(a), int(b)):
+            links.append((nodes[a], nodes[b]))
+    return links
+
+
+def _links(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """Links (``a``, ``b``) within each pair of blocks."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, nodes, sets = None, [], []
+        names = ["a", "b"]
+
+        def found() -> pa.RecordBatch:
+            links = spanning_links(nodes, sets, threshold) if len(nodes) > 1 else []
+            return pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names)
 
         for batch in batches:
-            pairs = zip(batch.column("left_text").cast(pa.binary()), batch.column("right_text").cast(pa.binary()), strict=True)
-            keep = []
-            for left, right in pairs:
-                x, y = shingles(left.as_py()), shingles(right.as_py())
-                common = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(common >= threshold * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = texts.selectExpr("node AS a", "text AS left_text")
-    right = texts.selectExpr("node AS b", "text AS right_text")
-    labels = buckets.sparkSession.createDataFrame([], "node long, component long")
-    stop = 1
-    while True:
-        # Representatives are the next few nodes of each bucket; once compared
-        # with all after them, they are done.
-        known = buckets.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        in_bucket = Window.partitionBy("signature")
-        known = (
-            known.withColumn("low", F.min("component").over(in_bucket))
-            .withColumn("high", F.max("component").over(in_bucket))
-            .where("low <> high")
-            .select("signature", "node", "place", "component")
-        )
-        buckets = materialize(known, "buckets")
-        if buckets.isEmpty():
-            return labels
-        heads = buckets.where(F.col("place") <= stop).selectExpr(
-            "signature", "node AS b", "component AS other", "place AS head_place"
-        )
-        pairs = (
-            buckets.withColumnRenamed("node", "a")
-            .join(heads, "signature")
-            .where("place > head_place AND component <> other")
-            .select("a", "b")
-            .distinct()
-        )
-        links = (
-            pairs.join(left, "a")
-            .join(right, "b")
-            .select("a", "b", "left_text", "right_text")
-            .mapInArrow(similar, "a long, b long")
-        )
-        labels = connected_components(links.unionByName(labels.selectExpr("node AS a", "component AS b")))
-        buckets = buckets.where(F.col("place") > stop).select("signature", "node", "place")
-        stop = stop * 4 + 1
+            keys = zip(*(batch.column(c).to_pylist() for c in ("component", "left", "right", "node")), strict=True)
+            for (*key, node), shingles in zip(keys, _sets(batch, size), strict=True):
+                if key != group:
+                    yield found()
+                    group, nodes, sets = key, [], []
+                if node == _node(shingles) and node not in nodes[-1:]:  # else another row with this id
+                    nodes.append(node)
+                    sets.append(shingles)
+        yield found()
+
+    pair = ["component", "left", "right"]
+    return texts.repartition(*pair).sortWithinPartitions(*pair, "node").mapInArrow(compare, "a long, b long")

@@ -57,18 +57,18 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     Both tables have ``vec_id`` (bigint) and ``vector`` (array of bigint); other
     columns are ignored.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``.  A query is not compared with vectors of its own id.  Ties go to
-    the smaller id.  Null ids, null vectors and vectors with a null take no part;
+    the smaller id.  Null ids and vectors that are null, empty or hold a null take no part;
     only vectors as long as the query are compared with it.  Repeated queries
     count once, repeated vectors each time.  Inner products must fit 64 bits.
     """
-    full = "vec_id IS NOT NULL AND vector IS NOT NULL AND NOT exists(vector, x -> x IS NULL)"
+    full = "vec_id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)"
     shards = vectors.where(full).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>"))
     asked = queries.where(full).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<bigint>")).distinct()
     spark, parts = vectors.sparkSession, []
     schema = "query_id long, vec_id long, score long"
     for width in sorted(r[0] for r in asked.select(F.size("vector")).distinct().collect()):
         same = asked.where(F.size("vector") == width)
-        for ids, matrix in _tiles(same, width):
+        for ids, matrix in _tiles(same):
             tile = spark.sparkContext.broadcast((ids, matrix))
 
             def search(batches: Iterator[pa.RecordBatch], tile=tile) -> Iterator[pa.RecordBatch]:
@@ -103,7 +103,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _tiles(queries: DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _tiles(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Ids and matrix of each tile; the driver holds one tile at a time."""
     ids: list[int] = []
     rows: list[list[int]] = []
@@ -111,7 +111,7 @@ def _tiles(queries: DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.ndar
         ids.append(row["vec_id"])
         rows.append(row["vector"])
         if len(ids) == TILE_ROWS:
-            yield np.array(ids), np.array(rows, np.int64).reshape(-1, width)
+            yield np.array(ids), np.array(rows, np.int64)
             ids, rows = [], []
     if ids:
-        yield np.array(ids), np.array(rows, np.int64).reshape(-1, width)
+        yield np.array(ids), np.array(rows, np.int64)

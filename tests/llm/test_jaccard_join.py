@@ -50,7 +50,7 @@ def made_up_texts(seed, copies, changed):
 def test_groups_equal_brute_force(spark, size, threshold, changed):
     texts = made_up_texts(size, 12, changed)
     odd = [None, "", " \t\n", "One two", "one  TWO", "one two", "é É", "É É", texts[-1], texts[-1]]
-    rows = list(enumerate(texts + odd)) + [(None, texts[-1]), (None, "alone"), (3, texts[3])]
+    rows = list(enumerate(texts + odd)) + [(None, texts[-1]), (None, "alone"), (3, texts[3]), (3, texts[-2]), (0, texts[-1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS node", "2 AS component_id")
     got = similarity_groups(docs, size, threshold).collect()
     assert sorted(map(tuple, got), key=repr) == expected_groups(rows, size, round(threshold * 100))
