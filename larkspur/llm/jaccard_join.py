@@ -7,8 +7,14 @@ cut into parts, and each set emits one signature for every choice of a few
 parts within a group of parts: similar sets agree on at least one such choice,
 whatever the texts are.
 
-Copies never multiply: equal sets become one node first.  Nodes that share
-signatures, directly or over others, form a cluster.  A cluster is cut into
+Some groups of parts are spare.  A text may ignore that many signatures, so it
+ignores those that many texts have, which mostly come from a common passage;
+only texts full of common passages, and members of large groups of copies,
+need them.
+
+Copies never multiply: equal sets become one node first.  The few nodes of a
+signature that is not common are compared pair by pair.  Nodes that need the
+same common signatures, directly or over others, form a cluster, which is cut into
 blocks of bounded size, each pair of blocks is compared exactly as one matrix
 product, and of the links found only as many are kept as connect the nodes.
 """
@@ -34,6 +40,10 @@ from larkspur.llm.storage import materialize
 BAND_RATIO = Fraction(7, 5)
 #: Up to this many differing elements, one group of parts covers them all.
 SINGLE_GROUP_DIFFERENCES = 4
+#: A signature of more nodes than this is common.
+COMMON_NODES = 24
+#: The last bits of a signature name its band.
+_BAND = np.uint64(63)
 
 
 @lru_cache(maxsize=4096)
@@ -47,25 +57,28 @@ def band_of(size: int) -> tuple[int, int, int]:
         number, low = number + 1, high + 1
 
 
+def tolerance(high: int, threshold: Fraction) -> tuple[int, int]:
+    """Most differences of two similar sets, the smaller of at most ``high`` elements, and spare groups."""
+    differences = int((1 - threshold) / (1 + threshold) * (high + int(high / threshold)))
+    return differences, 0 if differences <= SINGLE_GROUP_DIFFERENCES else 3 + differences // 6
+
+
 @lru_cache(maxsize=1024)
 def partition_plan(high: int, threshold: Fraction) -> tuple[int, int, np.ndarray, np.ndarray]:
     """How sets are cut whose smaller partner has at most ``high`` elements.
 
-    Returns the groups that may hold too many differences, the differences each
-    group tolerates, the part bounds and the chosen parts of each signature.
+    Returns the number of spare groups, the number of groups, the part bounds
+    and the chosen parts of each signature.  Differences can spoil all groups
+    but one and the spare ones.
     """
-    largest = int(high / threshold)
-    differences = int((1 - threshold) / (1 + threshold) * (high + largest))
-    if differences <= SINGLE_GROUP_DIFFERENCES:
-        groups, tolerated = 1, differences
-    else:
-        # Spare groups make up for those in which a set has no elements.
-        groups, tolerated = differences // 2 + 2 + differences // 32, 1
+    differences, spare = tolerance(high, threshold)
+    tolerated = 1 if spare else differences
+    groups = differences // 2 + 1 + spare if spare else 1
     width = tolerated + 2
     bounds = np.array([(i << 64) // (groups * width) for i in range(1, groups * width)], np.uint64)
     pairs = np.array(list(combinations(range(width), 2)))
     chosen = (np.arange(groups)[:, None, None] * width + pairs).reshape(-1, 2)
-    return differences // (tolerated + 1), groups, bounds, chosen
+    return spare, groups, bounds, chosen
 
 
 def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -79,7 +92,7 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
     smallest = -int(-size * threshold // 1)
     number, low, high = band_of(size)
     while high >= smallest:
-        spoilt, groups, bounds, chosen = partition_plan(high, threshold)
+        spare, groups, bounds, chosen = partition_plan(high, threshold)
         ends = np.concatenate([[0], np.searchsorted(shingles, bounds), [size]])
         sums = scrambled[ends[1:]] - scrambled[ends[:-1]]
         counts = np.diff(ends)
@@ -88,12 +101,11 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
         values = mix(sums[a] + mix(sums[b] + tag))
         filled = counts[a] + counts[b] > 0
         if not filled.all():
-            # Signatures of empty parts say nothing.  They are needed only if
-            # every well-filled group could hold too many differences.
-            per_group = filled.reshape(groups, -1).all(axis=1)
-            if int(per_group.sum()) > spoilt:
+            # Signatures of empty parts say nothing; half of the spare groups
+            # may have some, and these are ignored.
+            if int((~filled.reshape(groups, -1).all(axis=1)).sum()) <= spare // 2:
                 values = values[filled]
-        found.append(values)
+        found.append(values & ~_BAND | np.uint64(number) & _BAND)
         if low == 1:
             break
         number, low, high = band_of(low - 1)
@@ -151,9 +163,14 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
 
     members = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "members")
     signed = docs.mapInArrow(sign, "signature long, node long")
+    shared = materialize(_shared(signed, limit), "shared")
     first = F.min("node").over(Window.partitionBy("signature"))
-    clusters = connected_components(signed.select(F.col("node").alias("a"), first.alias("b")))
-    labels = connected_components(_links(_in_blocks(docs, members, clusters, limit), shingle_words, limit))
+    clusters = connected_components(shared.where("common").select(F.col("node").alias("a"), first.alias("b")))
+    nodes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    links = _links(_in_blocks(docs, nodes, clusters, limit), shingle_words, limit).unionByName(
+        _links(_in_pairs(docs, nodes, shared.where("NOT common"), limit), shingle_words, limit)
+    )
+    labels = connected_components(links)
     named = members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = named.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "group", "left").select(
@@ -161,6 +178,32 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     )
 
 
+def _shared(signed: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of ``signature``, ``node`` and ``common`` that two nodes share and need."""
+    bucket = Window.partitionBy("signature")
+    shared = (
+        signed.withColumn("nodes", F.count("*").over(bucket))
+        .withColumn("alone", F.min("node").over(bucket) == F.max("node").over(bucket))
+        .where("NOT alone")
+        .withColumn("common", F.col("nodes") > COMMON_NODES)
+    )
+    # Half of the spare groups make up for empty parts, the rest for these.
+    ignorable, low = [0], 1
+    for _ in range(1, int(_BAND) + 1):
+        high = int(low * BAND_RATIO)
+        _, spare = tolerance(high, threshold)
+        ignorable.append(spare - spare // 2)
+        low = high + 1
+    band = F.col("signature").bitwiseAND(int(_BAND)).cast("int")
+    needed = F.sum(F.col("common").cast("int")).over(Window.partitionBy("node", band))
+    allowed = F.array(*[F.lit(n) for n in ignorable])[band]
+    return (
+        shared.select("signature", "node", "common", needed.alias("commons"), allowed.alias("allowed"))
+        .where("NOT common OR commons > allowed")
+        .select("signature", "node", "common")
+    )
+
+
 #: Nodes in one block of a cluster, and columns of one matrix product.
 BLOCK_NODES = 256
 MATRIX_COLUMNS = 4096
@@ -169,13 +212,37 @@ MATRIX_COLUMNS = 4096
 BROADCAST_IDS = 1_000_000
 
 
-def _in_blocks(docs: DataFrame, members: DataFrame, clusters: DataFrame, threshold: Fraction) -> DataFrame:
+def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``nodes`` with the text of their document."""
+    nodes = materialize(nodes, "nodes").withColumnRenamed("doc_id", "id")
+    if nodes.count() <= BROADCAST_IDS:
+        nodes = F.broadcast(nodes)
+    return materialize(docs.join(nodes, F.col("doc_id").eqNullSafe(F.col("id"))).drop("doc_id", "id"), "texts")
+
+
+def _in_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """The texts of both nodes of every pair with a signature that is not common."""
+    few = shared.groupBy("signature").agg(F.collect_set("node").alias("nodes"))  # at most COMMON_NODES
+    pairs = few.select("nodes", F.explode("nodes").alias("left")).select("left", F.explode("nodes").alias("right"))
+    pairs = pairs.where("left < right").distinct()
+    sizes = nodes.select("node", "size")
+    pairs = (
+        pairs.join(sizes.selectExpr("node AS left", "size AS left_size"), "left")
+        .join(sizes.selectExpr("node AS right", "size AS right_size"), "right")
+        .where(f"least(left_size, right_size) >= {float(threshold)} * greatest(left_size, right_size) - 1e-6")
+    )
+    pairs = materialize(pairs.select("left", "right"), "pairs")
+    both = pairs.select("*", F.col("left").alias("node")).unionByName(pairs.select("*", F.col("right").alias("node")))
+    texts = _texts(docs, nodes.select("node", "doc_id").join(both.select("node").distinct(), "node"))
+    return texts.join(both, "node").select(F.lit(0).cast("long").alias("component"), "left", "right", "node", "text")
+
+
+def _in_blocks(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, threshold: Fraction) -> DataFrame:
     """One text of each node in a cluster, once for every pair of blocks to compare.
 
     Nodes are put into blocks by size, so blocks whose sizes are too far apart
     for any link need no comparison.
     """
-    nodes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
     place = F.row_number().over(Window.partitionBy("component").orderBy("size", "node"))
     nodes = nodes.join(clusters, "node").withColumn("block", F.floor((place - 1) / BLOCK_NODES).cast("int"))
     nodes = materialize(nodes, "nodes")
@@ -186,10 +253,8 @@ def _in_blocks(docs: DataFrame, members: DataFrame, clusters: DataFrame, thresho
     # Each node goes to the pairs that its block begins and to those it ends.
     ends = pairs.select("component", F.col("block").alias("left"), F.explode("others").alias("right"))
     both = ends.select("*", F.col("left").alias("block")).unionByName(ends.where("left <> right").select("*", F.col("right").alias("block")))
-    if nodes.count() <= BROADCAST_IDS:
-        nodes = F.broadcast(nodes)
-    texts = docs.join(nodes, docs["doc_id"].eqNullSafe(nodes["doc_id"])).select("node", "component", "block", "text")
-    return materialize(texts, "texts").join(both, ["component", "block"]).select("component", "left", "right", "block", "node", "text")
+    texts = _texts(docs, nodes.select("node", "doc_id", "component", "block"))
+    return texts.join(both, ["component", "block"]).select("component", "left", "right", "node", "text")
 
 
 def spanning_links(nodes: list[int], sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
