@@ -42,6 +42,8 @@ BAND_RATIO = Fraction(7, 5)
 SINGLE_GROUP_DIFFERENCES = 4
 #: A signature of more nodes than this is common.
 COMMON_NODES = 24
+#: An outline has two to this power numbers.
+OUTLINE_BITS = 7
 #: The last bits of a signature name its band.
 _BAND = np.uint64(63)
 
@@ -60,7 +62,7 @@ def band_of(size: int) -> tuple[int, int, int]:
 def tolerance(high: int, threshold: Fraction) -> tuple[int, int]:
     """Most differences of two similar sets, the smaller of at most ``high`` elements, and spare groups."""
     differences = int((1 - threshold) / (1 + threshold) * (high + int(high / threshold)))
-    return differences, 0 if differences <= SINGLE_GROUP_DIFFERENCES else 3 + differences // 6
+    return differences, 0 if differences <= SINGLE_GROUP_DIFFERENCES else 3 + differences // 5
 
 
 @lru_cache(maxsize=1024)
@@ -112,6 +114,15 @@ def signatures(shingles: np.ndarray, threshold: Fraction) -> np.ndarray:
     return np.concatenate(found).astype(np.int64)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """Number of shingles in each of equal slices of their space.
+
+    Outlines of two sets differ by no more than the sets do.
+    """
+    counts = np.bincount((shingles >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64), minlength=1 << OUTLINE_BITS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
 def _node(shingles: np.ndarray) -> int | None:
     """Identity of a set: equal sets share it; an empty set has none."""
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
@@ -139,11 +150,13 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), _node(s)) for s in _sets(batch, shingle_words)]
-            yield pa.record_batch(
-                [batch.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([k for _, k in sets], pa.int64())],
-                ["doc_id", "n_shingles", "node"],
-            )
+            sizes, nodes, outlines = [], [], []
+            for shingles in _sets(batch, shingle_words):
+                sizes.append(len(shingles))
+                nodes.append(_node(shingles))
+                outlines.append(outline(shingles))
+            columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(outlines, pa.binary())]
+            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "node", "outline"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies inside a task sign once
@@ -161,12 +174,12 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
                     [pa.array(np.concatenate(rows)), pa.array(np.repeat(np.array(nodes, np.int64), counts))], ["signature", "node"]
                 )
 
-    members = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long"), "members")
+    members = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, outline binary"), "members")
     signed = docs.mapInArrow(sign, "signature long, node long")
     shared = materialize(_shared(signed, limit), "shared")
     first = F.min("node").over(Window.partitionBy("signature"))
     clusters = connected_components(shared.where("common").select(F.col("node").alias("a"), first.alias("b")))
-    nodes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))
+    nodes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("outline").alias("outline"))
     links = _links(_in_blocks(docs, nodes, clusters, limit), shingle_words, limit).unionByName(
         _links(_in_pairs(docs, nodes, shared.where("NOT common"), limit), shingle_words, limit)
     )
@@ -205,8 +218,10 @@ def _shared(signed: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 #: Nodes in one block of a cluster, and columns of one matrix product.
-BLOCK_NODES = 256
+BLOCK_NODES = 1024
 MATRIX_COLUMNS = 4096
+#: What names a pair of blocks.
+PAIR = ("component", "left", "right")
 #: Ids of candidate documents are sent to all executors up to this count, which
 #: takes some tens of megabytes; beyond it the texts are shuffled instead.
 BROADCAST_IDS = 1_000_000
@@ -221,20 +236,29 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _in_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """The texts of both nodes of every pair with a signature that is not common."""
+    """Texts of all pairs with a signature that is not common, unless their outlines differ too much."""
     few = shared.groupBy("signature").agg(F.collect_set("node").alias("nodes"))  # at most COMMON_NODES
     pairs = few.select("nodes", F.explode("nodes").alias("left")).select("left", F.explode("nodes").alias("right"))
     pairs = pairs.where("left < right").distinct()
-    sizes = nodes.select("node", "size")
-    pairs = (
-        pairs.join(sizes.selectExpr("node AS left", "size AS left_size"), "left")
-        .join(sizes.selectExpr("node AS right", "size AS right_size"), "right")
-        .where(f"least(left_size, right_size) >= {float(threshold)} * greatest(left_size, right_size) - 1e-6")
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("a", "b"))
+            apart = np.maximum(a, b).sum(axis=1, dtype=np.int64) - np.minimum(a, b).sum(axis=1, dtype=np.int64)
+            size = batch.column("size").to_numpy()
+            keep = apart * (threshold.denominator + threshold.numerator) <= size * (threshold.denominator - threshold.numerator)
+            yield batch.select(["left", "right"]).filter(pa.array(keep))
+
+    outlined = (
+        pairs.join(nodes.selectExpr("node AS left", "size AS left_size", "outline AS a"), "left")
+        .join(nodes.selectExpr("node AS right", "size AS right_size", "outline AS b"), "right")
+        .selectExpr("left", "right", "left_size + right_size AS size", "a", "b")
     )
-    pairs = materialize(pairs.select("left", "right"), "pairs")
-    both = pairs.select("*", F.col("left").alias("node")).unionByName(pairs.select("*", F.col("right").alias("node")))
+    pairs = materialize(outlined.mapInArrow(close, "left long, right long"), "pairs")
+    # A node is compared with all its later partners at once.
+    both = pairs.select("left", F.col("right").alias("node")).unionByName(pairs.select("left", F.col("left").alias("node")).distinct())
     texts = _texts(docs, nodes.select("node", "doc_id").join(both.select("node").distinct(), "node"))
-    return texts.join(both, "node").select(F.lit(0).cast("long").alias("component"), "left", "right", "node", "text")
+    return texts.join(both, "node").select(F.lit(0).cast("long").alias("component"), "left", F.col("left").alias("right"), "node", "text")
 
 
 def _in_blocks(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, threshold: Fraction) -> DataFrame:
@@ -253,8 +277,45 @@ def _in_blocks(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, threshold
     # Each node goes to the pairs that its block begins and to those it ends.
     ends = pairs.select("component", F.col("block").alias("left"), F.explode("others").alias("right"))
     both = ends.select("*", F.col("left").alias("block")).unionByName(ends.where("left <> right").select("*", F.col("right").alias("block")))
-    texts = _texts(docs, nodes.select("node", "doc_id", "component", "block"))
-    return texts.join(both, ["component", "block"]).select("component", "left", "right", "node", "text")
+    outlined = nodes.join(both, ["component", "block"]).select(*PAIR, "node", "size", "outline")
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, group in _grouped(batches):
+            outlines = np.frombuffer(b"".join(group["outline"]), np.uint8).reshape(len(group["node"]), -1).astype(np.int16)
+            sizes = np.array(group["size"])
+            kept = []
+            for i, own in enumerate(outlines):
+                apart = np.abs(outlines - own).sum(axis=1, dtype=np.int64)
+                near = apart * (threshold.denominator + threshold.numerator) <= (sizes + sizes[i]) * (
+                    threshold.denominator - threshold.numerator
+                )
+                if near.sum() > 1:
+                    kept.append(group["node"][i])
+            columns = [pa.array([value] * len(kept), pa.int64()) for value in key]
+            yield pa.record_batch([*columns, pa.array(kept, pa.int64())], [*PAIR, "node"])
+
+    # Only nodes with a close outline in their pair of blocks are compared.
+    schema = "component long, left long, right long, node long"
+    near = outlined.repartition(*PAIR).sortWithinPartitions(*PAIR, "node").mapInArrow(close, schema)
+    near = materialize(near, "near")
+    texts = _texts(docs, nodes.select("node", "doc_id").join(near.select("node").distinct(), "node"))
+    return texts.join(near, "node").select(*PAIR, "node", "text")
+
+
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], dict[str, list]]]:
+    """Rows of each pair of blocks, which follow each other; one pair is held at a time."""
+    last, held = None, []
+    for batch in batches:
+        keys = list(zip(*(batch.column(c).to_pylist() for c in PAIR), strict=True))
+        starts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
+        for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
+            if keys[start] != last and held:
+                yield last, pa.Table.from_batches(held).to_pydict()
+                held = []
+            last = keys[start]
+            held.append(batch.slice(start, end - start))
+    if held:
+        yield last, pa.Table.from_batches(held).to_pydict()
 
 
 def spanning_links(nodes: list[int], sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
@@ -288,23 +349,13 @@ def _links(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
     """Links (``a``, ``b``) within each pair of blocks."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, nodes, sets = None, [], []
-        names = ["a", "b"]
-
-        def found() -> pa.RecordBatch:
-            links = spanning_links(nodes, sets, threshold) if len(nodes) > 1 else []
-            return pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names)
-
-        for batch in batches:
-            keys = zip(*(batch.column(c).to_pylist() for c in ("component", "left", "right", "node")), strict=True)
-            for (*key, node), shingles in zip(keys, _sets(batch, size), strict=True):
-                if key != group:
-                    yield found()
-                    group, nodes, sets = key, [], []
-                if node == _node(shingles) and node not in nodes[-1:]:  # else another row with this id
-                    nodes.append(node)
-                    sets.append(shingles)
-        yield found()
-
-    pair = ["component", "left", "right"]
-    return texts.repartition(*pair).sortWithinPartitions(*pair, "node").mapInArrow(compare, "a long, b long")
+        for _, group in _grouped(batches):
+            found = {}
+            for node, text in zip(group["node"], group["text"], strict=True):
+                shingles = shingle_set(split_words(text.encode()), size)
+                if node == _node(shingles):  # else the text of another row with this id
+                    found[node] = shingles
+            links = spanning_links(list(found), list(found.values()), threshold) if len(found) > 1 else []
+            yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    return texts.repartition(*PAIR).sortWithinPartitions(*PAIR).mapInArrow(compare, "a long, b long")
