@@ -160,7 +160,7 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies inside a task sign once
-        for batch in batches:
+        for batch in (b.slice(at, 512) for b in batches for at in range(0, b.num_rows, 512)):
             rows, nodes, counts = [], [], []
             for shingles in _sets(batch, shingle_words):
                 node = _node(shingles)
