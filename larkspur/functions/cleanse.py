@@ -125,11 +125,12 @@ def null_future_date(c: Column | str, as_of: dt.datetime | dt.date) -> Column:
 
 def repair_amount(amount: Column | str, qty: Column | str, price: Column | str) -> Column:
     """Sales amount: quantity * |price| when the amount is NULL, not positive or
-    inconsistent with them (a comparison with NULL is not true); else the amount."""
-    s, q, p = _col(amount), _col(qty), _col(price)
+    inconsistent with them (a comparison with NULL is not true); else the amount.
+    An amount beyond the integer range is NULL."""
+    s, q, p = _col(amount), _col(qty).cast("long"), _col(price).cast("long")
     expected = q * F.abs(p)
     bad = s.isNull() | (s <= 0) | (s != expected)
-    return F.when(bad, expected).otherwise(s).cast("int")
+    return F.when(bad, expected).otherwise(s).try_cast("int")
 
 
 def repair_price(amount: Column | str, qty: Column | str, price: Column | str) -> Column:

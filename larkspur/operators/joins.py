@@ -119,7 +119,7 @@ def keyed_join(
         return big.join(small, cond, how).drop(_KEY)
 
     big_salted = big.withColumn(_FANOUT, _fanout_column(F.col(big_key), hot)).withColumn(
-        _SALT, F.floor(F.rand(17) * F.col(_FANOUT)).cast("int")
+        _SALT, F.pmod(F.xxhash64(*big.columns), F.col(_FANOUT)).cast("int")
     )
     small_salted = (
         small.withColumn(_SALT_R, F.explode(F.sequence(F.lit(0), _fanout_column(F.col(_KEY), hot) - F.lit(1))))

@@ -7,7 +7,7 @@ partition and position.  The tagged rows are checkpointed to the shared
 checkpoint folder so that the sizes and the numbering see the very same
 partitioning.  Partition sizes (one row per partition, so bounded by the
 partition count) are collected once; their running sums become a constant
-map from partition to offset, and their total is remembered as the exact
+array of offsets by partition, and their total is remembered as the exact
 row count of the dimension.
 """
 
@@ -71,9 +71,9 @@ def assign_surrogate_key(
     )
     offsets, running = [], 0
     for part, n in sizes:
-        offsets += [F.lit(part), F.lit(running)]
+        offsets += [running] * (part + 1 - len(offsets))
         running += n
-    offset = F.element_at(F.create_map(*offsets), F.col(_PART)) if offsets else F.lit(0)
+    offset = F.array(*[F.lit(n) for n in offsets])[F.col(_PART)] if offsets else F.lit(0)
     key = (offset.cast("long") + F.col(_POS) + F.lit(1)).cast("long").alias(name)
     numbered = tagged.select(key, *columns)
     return remember_rows(numbered, running)

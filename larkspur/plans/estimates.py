@@ -75,7 +75,7 @@ def monthly_sales_forecast(fact: DataFrame, horizon: int = 12) -> DataFrame:
     stt = (n - 1) * n * (2 * n - 1) / 6
     den = n * stt - st * st
     slope = F.when(den != 0, (n * F.col("sty") - st * F.col("sy")) / den).otherwise(F.lit(0.0))
-    fit = sums.select("last", "n", slope.alias("b"), ((F.col("sy") - slope * st) / n).alias("a"))
+    fit = sums.where("last IS NOT NULL").select("last", "n", slope.alias("b"), ((F.col("sy") - slope * st) / n).alias("a"))
     ahead = fit.select("last", "n", "a", "b", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
     return ahead.select(
         F.add_months("last", F.col("step")).alias("order_month"),

@@ -56,8 +56,9 @@ def load_bronze(spark: SparkSession, lines: DataFrame, store: TableStore) -> Dat
     Returns table_name, files, rows_loaded, rows_rejected for all six tables.
     """
     current = current_lines(lines)
-    store.write(parse_lines(current), PARSED, "replace", partition_by=["target_table"])
-    parsed = store.read(PARSED)
+    staged = parse_lines(current)
+    store.write(staged, PARSED, "replace", partition_by=["target_table"])
+    parsed = store.read(PARSED, staged.schema)  # without lines there are no files to take it from
     writes = [lambda t=table: full_refresh(typed_rows(parsed, t), store, t, BRONZE[t]) for table in BRONZE_TABLES]
     writes.append(lambda: store.write(rejected_lines(parsed), REJECTS_TABLE, "replace"))
     run_all(writes)

@@ -1,16 +1,19 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
 Each ``<job>.sql`` file holds the final SELECT of one job.  The shared layers
-are CTE lists in ``extract_layer.sql``, ``silver_layer.sql`` and ``gold_layer.sql``; the raw tables
-are expected as views named after them.  Tests compare the Spark jobs with
-these statements over the same tables.
+are CTE lists in ``extract_layer.sql`` and ``gold_layer.sql``; the raw tables
+are expected as views named after them, and cleansed rows as views whose names
+start with ``s_``.  Tests compare the Spark jobs with these statements over the
+same tables.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
-_LAYERS = ("extract_layer", "silver_layer", "gold_layer")
+# Each shared layer and how the names of its tables start.
+_LAYERS = {"extract_layer": "e_", "gold_layer": "g_"}
 
 
 def _read(name: str) -> str:
@@ -18,9 +21,14 @@ def _read(name: str) -> str:
 
 
 def with_layers(body: str) -> str:
-    """A complete statement: the shared layer CTEs, then ``body``."""
-    prefix = "WITH\n" + ",\n".join(_read(layer).strip().rstrip(",") for layer in _LAYERS) + "\n"
-    return prefix + body.strip()
+    """A complete statement: the shared layer CTEs that ``body`` uses, then ``body``."""
+    used = [_read(layer).strip().rstrip(",") for layer, start in _LAYERS.items() if re.search(rf"\b{start}", body)]
+    return ("WITH\n" + ",\n".join(used) + "\n" if used else "") + body.strip()
+
+
+def over_raw_tables(statements: dict[str, str]) -> dict[str, str]:
+    """Those of ``statements`` that need no cleansed rows."""
+    return {name: sql for name, sql in statements.items() if not re.search(r"\bs_\w+", sql)}
 
 
 def reference_sql() -> dict[str, str]:

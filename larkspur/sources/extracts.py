@@ -26,8 +26,8 @@ from pyspark.sql import types as T
 from larkspur.operators.joins import keyed_join
 from larkspur.schemas import BRONZE, FILE_TARGETS, MAX_TEXT_LENGTH
 
-_INT_PATTERN = r"^ *[+-]?[0-9]+ *$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_INT_PATTERN = r"^ *[+-]?[0-9]+ *\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def target_table(file_name: Column | str) -> Column:
@@ -181,7 +181,7 @@ def _line_pattern(target: str) -> str:
             parts.append(r"([0-9]{4}-[0-9]{2}-[0-9]{2})?")
         else:
             parts.append("[^,]{0,%d}" % MAX_TEXT_LENGTH)
-    return "^" + ",".join(parts) + "$"
+    return "^" + ",".join(parts) + r"\z"
 
 
 def _dates_valid(target: str) -> Column:

@@ -20,6 +20,7 @@ REJECTS = "stream_rejects"
 PARTIALS = "stream_month_customer_partials"
 TOTALS = "stream_monthly_totals"
 COMMITS = "stream_commits"
+DAILY_COMMITS = "stream_daily_commits"
 
 COMMIT_SCHEMA = columns_schema("batch_id bigint, attempt string")
 
@@ -64,6 +65,8 @@ class SalesIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         if is_committed(store, batch_id):
+            # The stop may have come before the totals were stored.
+            store.write(monthly_totals(store), TOTALS, "replace")
             return
         attempt = uuid.uuid4().hex
         lines = lines_of(batch, "crm_sales_details")
@@ -87,8 +90,13 @@ class SalesIngest:
                                keep=["file_name", "line_no"])
         tag = F.lit(attempt).alias("attempt")
         store.write(accepted.select("*", tag), INGESTED, "append")
-        store.write(rejected_lines(parsed).select("*", tag), REJECTS, "append")
-        store.write(parsed.select("file_name", "line_no", tag), TAKEN, "append")
+        rejected, known = rejected_lines(parsed), committed(store, REJECTS)
+        if known is not None:  # a line sent again unchanged is recorded already
+            same = ["file_name", "line_no", "line"]
+            rejected = rejected.join(known.select(same), same, "left_anti")
+        store.write(rejected.select("*", tag), REJECTS, "append")
+        # A rejected line may be corrected when its file is sent again.
+        store.write(parsed.where("reason IS NULL").select("file_name", "line_no", tag), TAKEN, "append")
         partials = (
             store.read(INGESTED)
             .where(F.col("attempt") == F.lit(attempt))
@@ -170,13 +178,13 @@ def daily_sales_watermarked(stream: DataFrame, lateness_days: int = 7) -> DataFr
     deduped = timed.withWatermark("event_time", f"{lateness_days} days").dropDuplicatesWithinWatermark(
         ["file_name", "line_no"]
     )
-    daily = deduped.groupBy(F.window("event_time", "1 day")).agg(
+    daily = deduped.groupBy(F.window("event_time", "1 day"), "sls_order_dt").agg(
         F.sum("sls_sales").cast("long").alias("total_sales"),
         F.sum("sls_quantity").cast("long").alias("total_quantity"),
         F.count(F.lit(1)).alias("order_lines"),
     )
     return daily.select(
-        F.col("window.start").cast("date").alias("order_date"), "total_sales", "total_quantity", "order_lines"
+        F.col("sls_order_dt").alias("order_date"), "total_sales", "total_quantity", "order_lines"
     )
 
 
@@ -192,11 +200,11 @@ def start_daily_sales(
     daily = daily_sales_watermarked(read_extract_stream(spark, landing_dir, max_files_per_trigger), lateness_days)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(store, batch_id):
+        if is_committed(store, batch_id, DAILY_COMMITS):
             return
         attempt = uuid.uuid4().hex
         store.write(batch.select("*", F.lit(attempt).alias("attempt")), "stream_daily_sales", "append")
-        store.write(batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA), COMMITS, "append")
+        store.write(batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA), DAILY_COMMITS, "append")
 
     return (
         daily.writeStream.outputMode("append")

@@ -1,4 +1,4 @@
-"""Run the reference SQL of a job with DuckDB over the raw tables of a folder."""
+"""Run the reference SQL of a job with DuckDB over the raw and cleansed tables of a folder."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from collections import Counter
 
 import duckdb
 
+from larkspur.plans.sql import with_layers
+from tests.silver_rules import clean_sales, silver_tables
+
 RAW_TABLES = (
     "crm_cust_info",
     "crm_prd_info",
@@ -23,6 +26,10 @@ def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    for name, rows in silver_tables(folder).items():
+        con.register(name, rows)
+    if "s_delivered_sales" in sql:
+        con.register("s_delivered_sales", clean_sales(con.sql(with_layers("SELECT * FROM e_sales_rows")).to_arrow_table()))
     return con.sql(sql).fetchall()
 
 

@@ -178,3 +178,8 @@ def test_percent_text_matches_decimal_rounding(spark):
     df = spark.createDataFrame(pairs, "p long, w long")
     got = [r[0] for r in df.select(L.percent_text("p", "w")).collect()]
     assert got == [expect(p, w) for p, w in pairs]
+
+
+def test_amount_beyond_the_integer_range_is_null(spark):
+    df = spark.createDataFrame([(None, 100_000, 100_000), (5, 100_000, 100_000), (6, 2, 3)], "s int, q int, p int")
+    assert [r[0] for r in df.select(C.repair_amount("s", "q", "p")).collect()] == [None, None, 6]

@@ -12,6 +12,12 @@ from tests.reference import duck_rows, normalized
 from larkspur.plans.sql import reference_sql
 
 
+ALL_SALES = """
+SELECT * FROM s_sales UNION ALL BY NAME
+SELECT * EXCLUDE (file_name, received_at, line_no, is_latest, is_first) FROM s_delivered_sales WHERE is_latest
+"""
+
+
 def _rows(df):
     return normalized(df.collect())
 
@@ -86,7 +92,7 @@ def test_incremental_sales_in_chunks_equals_one_run(spark, data_root, scratch):
     incremental.load_sales_deliveries(lines, chunked, max_deliveries=7)
     incremental.load_sales_deliveries(lines, chunked, max_deliveries=7)
     got = _rows(incremental.incremental_sales_load(spark, raw, lines, chunked, max_deliveries=25))
-    want = normalized(duck_rows(folder, reference_sql()["incremental_sales_load"]))
+    want = normalized(duck_rows(folder, ALL_SALES))
     assert got == want
     again = _rows(incremental.incremental_sales_load(spark, raw, lines, chunked))
     assert again == want
@@ -107,3 +113,22 @@ def test_customer_merge_is_idempotent_and_order_free(spark, data_root, scratch):
         accepted = incremental.accepted_customer_rows(lines.where(F.col("file_name") == name))
         result = incremental.merge_customers(accepted, one_by_one)
     assert _rows(result) == want
+
+
+def test_bronze_load_without_lines_counts_zeros(spark, scratch):
+    none = spark.createDataFrame([], "file_name string, received_at timestamp_ntz, line_no long, line string")
+    counts = pipeline.load_bronze(spark, none, TableStore(spark, scratch + "/bronze")).collect()
+    assert len(counts) == 6 and all(tuple(r)[1:] == (0, 0, 0) for r in counts)
+
+
+def test_line_with_two_carriage_returns_is_rejected(spark):
+    from larkspur.sources.extracts import parse_lines
+
+    # A made-up sales line: one carriage return is an ending, the second is content.
+    good = "SO1,P,7,20240701,20240702,20240703,10,1,10"
+    lines = spark.createDataFrame(
+        [("landing/sales_details_00.csv", 2, good + "\r"), ("landing/sales_details_00.csv", 3, good + "\r\r")],
+        "file_name string, line_no long, line string",
+    ).selectExpr("file_name", "timestamp_ntz'2024-07-03 00:00:00' AS received_at", "line_no", "line")
+    got = {r.line_no: r.reason for r in parse_lines(lines).collect()}
+    assert got[2] is None and got[3] is not None
