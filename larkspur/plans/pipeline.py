@@ -10,6 +10,7 @@ write leaves the previous contents of its table readable.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 
@@ -157,24 +158,31 @@ def read_layer(store: TableStore, schemas: dict) -> dict[str, DataFrame]:
 
 
 def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
-    """Store both dimensions, then the fact built from the stored dimensions,
-    so its keys refer to the same run; publish all three by name."""
-    def customers() -> None:
+    """Store both dimensions and the fact built from them, and publish them by name.
+
+    The three are one release of ``store``: readers see the former star until the
+    new one is complete, so sales never meet the keys of another run.  SQL users
+    of all sessions find the tables as views of the current database.
+    """
+    release = uuid.uuid4().hex
+
+    def customers() -> str:
         dc = gold.dim_customers(
             silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]
         )
-        full_refresh(dc, store, "dim_customers", GOLD["dim_customers"])
+        return full_refresh(dc, store, "dim_customers", GOLD["dim_customers"], release)
 
-    def products() -> None:
+    def products() -> str:
         dp = gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])
-        full_refresh(dp, store, "dim_products", GOLD["dim_products"])
+        return full_refresh(dp, store, "dim_products", GOLD["dim_products"], release)
 
-    run_all([customers, products])
-    dc_stored, dp_stored = store.read("dim_customers"), store.read("dim_products")
+    dc_path, dp_path = run_all([customers, products])
+    dc_stored, dp_stored = spark.read.parquet(dc_path), spark.read.parquet(dp_path)
     fact = gold.fact_sales(silver_tables["crm_sales_details"], dp_stored, dc_stored)
-    full_refresh(fact, store, "fact_sales", GOLD["fact_sales"])
-    for name in GOLD_TABLES:
-        publish_view(store.read(name), name)
+    fact_path = full_refresh(fact, store, "fact_sales", GOLD["fact_sales"], release)
+    store.publish_release(release, GOLD_TABLES)
+    for name, path in zip(GOLD_TABLES, (dc_path, dp_path, fact_path), strict=True):
+        publish_view(spark, path, name)
     counts = list(zip(GOLD_TABLES, run_all([lambda n=name: store.count(n) for name in GOLD_TABLES])))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 

@@ -8,10 +8,14 @@ segment.  Spark's file committer writes ``_SUCCESS`` only when a write job
 commits, and readers take the newest committed base plus the committed deltas
 after it.  So a failed refresh leaves the previous contents readable, a rerun
 replaces them, and nothing is ever deleted.
+
+Tables that belong together are written under one release: readers see its
+segments only once the release itself is stored, so all of them switch at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +27,10 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Register ``df`` under ``name`` for SQL users of this session."""
-    df.createOrReplaceTempView(name)
-    return df
+def publish_view(spark: SparkSession, path: str, name: str) -> None:
+    """Define ``name`` in the catalog as a lasting view of the Parquet table at
+    ``path``, which SQL users of any session can read."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -52,6 +56,13 @@ class TableStore:
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _release_path(self, release: str) -> str:
+        return f"{self.root}/_releases/{release}"
+
+    def _committed(self, path: str) -> bool:
+        fs, marker = _fs(self.spark, f"{path}/_SUCCESS")
+        return fs.exists(marker)
+
     def _segments(self, name: str) -> list[Segment]:
         fs, base = _fs(self.spark, self.table_path(name))
         if not fs.exists(base):
@@ -68,7 +79,10 @@ class TableStore:
                 number_i = int(number)
             except ValueError:
                 continue
-            if fs.exists(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            kind, _, release = kind.partition(".")
+            if release and not self._committed(self._release_path(release)):
+                continue
+            if self._committed(status.getPath().toString()):
                 found.append(Segment(number_i, kind, status.getPath().toString()))
         return sorted(found, key=lambda s: s.number)
 
@@ -92,19 +106,31 @@ class TableStore:
         return bool(self.live_segments(name))
 
     def write(
-        self, df: DataFrame, name: str, mode: str = "replace", partition_by: list[str] | None = None
+        self,
+        df: DataFrame,
+        name: str,
+        mode: str = "replace",
+        partition_by: list[str] | None = None,
+        release: str | None = None,
     ) -> str:
-        """Write ``df`` as a new segment; ``mode`` is ``replace`` or ``append``."""
+        """Write ``df`` as a new segment and return its path; ``mode`` is
+        ``replace`` or ``append``.  With a ``release``, readers see the segment
+        only after ``publish_release``."""
         if mode not in ("replace", "append"):
             raise ValueError(f"unknown mode {mode!r}")
         kind = "base" if mode == "replace" else "delta"
-        path = f"{self.table_path(name)}/seg-{self._next_number(name):09d}-{kind}"
+        path = f"{self.table_path(name)}/seg-{self._next_number(name):09d}-{kind}{f'.{release}' if release else ''}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    def publish_release(self, release: str, names: Sequence[str]) -> None:
+        """Show readers all segments written under ``release``, at once."""
+        manifest = self.spark.createDataFrame([(release, list(names))], "release string, tables array<string>")
+        manifest.coalesce(1).write.parquet(self._release_path(release))
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """The committed contents of table ``name``."""
         segs = self.live_segments(name)
@@ -133,10 +159,12 @@ def recreate_table(store: TableStore, name: str, schema: T.StructType) -> str:
     return store.write(store.spark.createDataFrame([], schema), name, "replace")
 
 
-def full_refresh(df: DataFrame, store: TableStore, name: str, schema: T.StructType) -> str:
-    """Replace the contents of ``name`` with ``df`` conformed to ``schema``;
-    a rerun with the same input leaves the same table."""
-    return store.write(_conform(df, schema), name, "replace")
+def full_refresh(
+    df: DataFrame, store: TableStore, name: str, schema: T.StructType, release: str | None = None
+) -> str:
+    """Replace the contents of ``name`` with ``df`` conformed to ``schema``, at
+    once or with ``release``; a rerun with the same input leaves the same table."""
+    return store.write(_conform(df, schema), name, "replace", release=release)
 
 
 def append_load(df: DataFrame, store: TableStore, name: str, schema: T.StructType) -> str:

@@ -132,3 +132,33 @@ def test_line_with_two_carriage_returns_is_rejected(spark):
     ).selectExpr("file_name", "timestamp_ntz'2024-07-03 00:00:00' AS received_at", "line_no", "line")
     got = {r.line_no: r.reason for r in parse_lines(lines).collect()}
     assert got[2] is None and got[3] is not None
+
+
+def _gold_rows(spark):
+    """Order lines with the customer number that the published star gives them."""
+    sql = "SELECT order_number, customer_number, sales_amount FROM fact_sales JOIN dim_customers USING (customer_key)"
+    return _rows(spark.newSession().sql(sql))
+
+
+def test_gold_switches_at_once_and_is_read_by_name(spark, data_root, scratch, monkeypatch):
+    silver = pipeline._silver_frames({t: read_source(spark, f"{data_root}/sf0.001", t) for t in BRONZE_TABLES}, dt.datetime(2025, 1, 1))
+    store = TableStore(spark, scratch)
+    pipeline.build_gold(spark, silver, store)
+    before, customers = _gold_rows(spark), _rows(store.read("dim_customers"))
+    assert before
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    # Without half of the customers all keys change; the stop comes before the fact.
+    fewer = silver | {"crm_cust_info": silver["crm_cust_info"].where("cst_id % 2 = 0")}
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline.gold, "fact_sales", stop)
+        with pytest.raises(RuntimeError):
+            pipeline.build_gold(spark, fewer, store)
+    assert _rows(store.read("dim_customers")) == customers
+    assert _gold_rows(spark) == before
+    pipeline.build_gold(spark, fewer, store)
+    assert _rows(store.read("dim_customers")) != customers
+    after = _gold_rows(spark)
+    assert after and set(map(str, after)) < set(map(str, before))
