@@ -451,6 +451,22 @@ def late_sales_lines(spark: SparkSession, source_dir: str, max_days: int = 30) -
     return incremental.late_sales_lines(_raw(spark, source_dir, "extract_files"), max_days)
 
 
+def sales_by_channel_day(spark: SparkSession, source_dir: str, max_days: int = 30) -> DataFrame:
+    """Daily sales per delivery channel, with late and re-sent lines."""
+    from larkspur.plans import channels
+    from larkspur.sources.extracts import lines_of
+
+    crm = lines_of(_raw(spark, source_dir, "extract_files"), channels.SALES).drop("target_table")
+    return channels.sales_by_channel_day(crm.unionByName(_raw(spark, source_dir, "channel_files")), max_days)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, with confidence and lift."""
+    from larkspur.plans import baskets
+
+    return baskets.products_bought_together(_silver(spark, source_dir, "crm_sales_details"))
+
+
 # Estimates and learned segments -----------------------------------------
 
 
