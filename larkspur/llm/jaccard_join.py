@@ -183,7 +183,8 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     links = _links(_in_blocks(docs, nodes, clusters, limit), shingle_words, limit).unionByName(
         _links(_in_pairs(docs, nodes, shared.where("NOT common"), limit), shingle_words, limit)
     )
-    labels = connected_components(links)
+    # Written first, or each task would run two Python workers, one for links and one for trees.
+    labels = connected_components(materialize(links, "links"))
     named = members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = named.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "group", "left").select(
