@@ -95,7 +95,7 @@ def load_bronze_files(
 ) -> DataFrame:
     """Full-refresh the six bronze tables from CSV files under ``csv_dir``.
 
-    Files are matched per table by name pattern (``cust_info*.csv`` and so
+    Files are matched per table by name pattern (``cust_info_00.csv`` and so
     on).  Each table is read once, staged, and typed; with ``max_errors`` a
     table whose rejected lines exceed it fails before its bronze table is
     replaced.  Returns table_name, files, rows_loaded, rows_rejected.

@@ -72,5 +72,5 @@ def typed_csv_rows(staged: DataFrame, target: str) -> DataFrame:
 
 
 def default_globs() -> dict[str, str]:
-    """File name pattern per bronze table, from the delivered file stems."""
-    return {table: f"{stem}*.csv" for stem, table in FILE_TARGETS.items()}
+    """File name pattern per bronze table: its stem, alone or with a number."""
+    return {table: f"{{{stem},{stem}_[0-9]*}}.csv" for stem, table in FILE_TARGETS.items()}

@@ -20,6 +20,7 @@ def test_csv_rules(spark, scratch):
           "h\n" + "SO1,P1, 7 ,20240101,20240108,20240113,10,1,10\nSO2,P1,x,20240101,20240108,20240113,10,1,10\n"
           "SO3,P1,7,,,,,,\n")
     write(f"{src}/erp/CUST_AZ12_00.csv", "cid,bdate,gen\nNASCS1,2024/01/01,F\nNASCS2,2024-02-30,M\nNASCS3,2024-02-29,\n")
+    write(f"{src}/crm/cust_info_old.csv", "h\n1,CS1,A,B,M,F,2024-01-01\n")  # no delivery, by its name
     wh = pipeline.Warehouse(spark, f"{scratch}/wh")
     summary = {r.table_name: (r.files, r.rows_loaded, r.rows_rejected) for r in pipeline.load_bronze_files(spark, src, wh.bronze).collect()}
     assert summary["erp_px_cat_g1v2"] == (1, 1, 3)
