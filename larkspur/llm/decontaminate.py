@@ -266,9 +266,11 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = 10, la
     Contaminated spans are cut out of ``text``; what is left is searched again,
     so that no passage remains or arises where two pieces meet.  A document of
     which spans cover more than ``largest_share`` is removed.  All other rows
-    and columns stay as they are, null and empty texts included.
+    and columns stay as they are, null and empty texts included.  Items without
+    an id count like all others.
     """
     spark = docs.sparkSession
+    items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
 
     def cleaner(shared: _SharedAutomaton):
         def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

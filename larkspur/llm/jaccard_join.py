@@ -29,7 +29,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.llm.graph import Forest, connected_components
@@ -145,8 +145,43 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
     same.  Null ids count for nothing in ``component_id``; repeated rows are
     copies of each other.  An empty table gives an empty result.
     """
+    named = _grouped_members(docs, shingle_words, threshold)
+    smallest = named.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return named.join(smallest, "group", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+    )
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """``docs`` with a single row of each group of similar texts.
+
+    That is the row with the smallest id, null ids last; of rows that share the
+    id, one text stays, and of repeated rows one row.  Texts without words are
+    in no group and all stay.
+    """
+    named = _grouped_members(docs, shingle_words, threshold).where("node IS NOT NULL")
+    rows = named.groupBy("group", "doc_id", "digest").agg(F.count("*").alias("rows"))
+    rows = materialize(rows.withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", "digest")), "ranked")
+    first = rows.groupBy("group").agg(F.min("rank").alias("first"))
+    judged = rows.join(first, "group").withColumn("kept", F.col("rank") == F.col("first")).where("NOT kept OR rows > 1")
+    judged = materialize(judged.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"), "kept"), "judged")
+    few = judged.count() <= BROADCAST_IDS
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (_digest() == F.col("__digest"))
+    others = docs.join(F.broadcast(judged) if few else judged, same, "left_anti")
+    repeated = judged.where("kept")
+    repeated = docs.join(F.broadcast(repeated) if few else repeated, same).dropDuplicates(["__id", "__digest"])
+    return others.unionByName(repeated.select(*docs.columns))
+
+
+def _digest() -> Column:
+    """Tells texts apart that share an id."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def _grouped_members(docs: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    """``doc_id``, ``digest``, ``n_shingles``, ``node`` and ``group`` of each row of ``docs``."""
     limit = Fraction(threshold).limit_denominator(10_000)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _digest().alias("digest"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,7 +191,8 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
                 nodes.append(_node(shingles))
                 outlines.append(outline(shingles))
             columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(outlines, pa.binary())]
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "n_shingles", "node", "outline"])
+            ids = [batch.column("doc_id"), batch.column("digest")]
+            yield pa.record_batch([*ids, *columns], ["doc_id", "digest", "n_shingles", "node", "outline"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies inside a task sign once
@@ -174,22 +210,20 @@ def similarity_groups(docs: DataFrame, shingle_words: int = 5, threshold: float
                     [pa.array(np.concatenate(rows)), pa.array(np.repeat(np.array(nodes, np.int64), counts))], ["signature", "node"]
                 )
 
-    members = materialize(docs.mapInArrow(describe, "doc_id long, n_shingles long, node long, outline binary"), "members")
+    members = materialize(docs.mapInArrow(describe, "doc_id long, digest long, n_shingles long, node long, outline binary"), "members")
     signed = docs.mapInArrow(sign, "signature long, node long")
     shared = materialize(_shared(signed, limit), "shared")
     first = F.min("node").over(Window.partitionBy("signature"))
     clusters = connected_components(shared.where("common").select(F.col("node").alias("a"), first.alias("b")))
-    nodes = members.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("outline").alias("outline"))
+    row = F.min(F.struct("doc_id", "digest")).alias("row")
+    nodes = members.groupBy("node").agg(row, F.first("n_shingles").alias("size"), F.first("outline").alias("outline"))
+    nodes = nodes.select("node", "row.*", "size", "outline")
     links = _links(_in_blocks(docs, nodes, clusters, limit), shingle_words, limit).unionByName(
         _links(_in_pairs(docs, nodes, shared.where("NOT common"), limit), shingle_words, limit)
     )
     # Written first, or each task would run two Python workers, one for links and one for trees.
     labels = connected_components(materialize(links, "links"))
-    named = members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    smallest = named.where("node IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return named.join(smallest, "group", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    return members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
 
 
 def _shared(signed: DataFrame, threshold: Fraction) -> DataFrame:
@@ -230,10 +264,11 @@ BROADCAST_IDS = 1_000_000
 
 def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``nodes`` with the text of their document."""
-    nodes = materialize(nodes, "nodes").withColumnRenamed("doc_id", "id")
+    nodes = materialize(nodes, "nodes").withColumnsRenamed({"doc_id": "id", "digest": "own"})
     if nodes.count() <= BROADCAST_IDS:
         nodes = F.broadcast(nodes)
-    return materialize(docs.join(nodes, F.col("doc_id").eqNullSafe(F.col("id"))).drop("doc_id", "id"), "texts")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("own"))
+    return materialize(docs.join(nodes, same).drop("doc_id", "id", "digest", "own"), "texts")
 
 
 def _in_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
@@ -258,7 +293,7 @@ def _in_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, threshold: F
     pairs = materialize(outlined.mapInArrow(close, "left long, right long"), "pairs")
     # A node is compared with all its later partners at once.
     both = pairs.select("left", F.col("right").alias("node")).unionByName(pairs.select("left", F.col("left").alias("node")).distinct())
-    texts = _texts(docs, nodes.select("node", "doc_id").join(both.select("node").distinct(), "node"))
+    texts = _texts(docs, nodes.select("node", "doc_id", "digest").join(both.select("node").distinct(), "node"))
     return texts.join(both, "node").select(F.lit(0).cast("long").alias("component"), "left", F.col("left").alias("right"), "node", "text")
 
 
@@ -299,7 +334,7 @@ def _in_blocks(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, threshold
     schema = "component long, left long, right long, node long"
     near = outlined.repartition(*PAIR).sortWithinPartitions(*PAIR, "node").mapInArrow(close, schema)
     near = materialize(near, "near")
-    texts = _texts(docs, nodes.select("node", "doc_id").join(near.select("node").distinct(), "node"))
+    texts = _texts(docs, nodes.select("node", "doc_id", "digest").join(near.select("node").distinct(), "node"))
     return texts.join(near, "node").select(*PAIR, "node", "text")
 
 

@@ -1,0 +1,48 @@
+"""Stages of the corpus pipeline on rows whose ids are null or repeated."""
+
+import random
+
+import corpus_pipeline
+
+SHAPE = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+def _rows(spark, texts):
+    return spark.createDataFrame([(i, t, "en", "web", len(t or "")) for i, t in texts], SHAPE)
+
+
+def _kept(df):
+    return sorted(((r.doc_id, r.text) for r in df.collect()), key=str)
+
+
+def test_one_row_stays_of_near_duplicates(spark):
+    rng = random.Random(5)
+    made = lambda: " ".join(f"w{rng.randrange(5000)}" for _ in range(60))
+    a, b, c, d = made(), made(), made(), made()
+    texts = [(1, a), (1, a), (2, a + " end"), (None, a), (None, b), (None, b + " end"), (3, c), (3, d), (4, d), (None, None), (None, None)]
+    got = _kept(corpus_pipeline.keep_one_of_near_duplicates(spark, _rows(spark, texts), ""))
+    kept_b = [t for i, t in got if i is None and t]
+    assert len(kept_b) == 1 and kept_b[0].startswith(b)
+    assert got == sorted([(1, a), (None, kept_b[0]), (3, c), (3, d), (None, None), (None, None)], key=str)
+
+
+def test_bad_text_goes_by_itself(spark, scratch):
+    """The bad texts are random letters made up for the test."""
+    rng = random.Random(6)
+    words = "the river runs along old stone walls and small green fields near our quiet village".split()
+    good = [(i, " ".join(rng.choices(words, k=80))) for i in range(40)]
+    noise = ["".join(rng.choices("qxzjkvw", k=400)) for _ in range(2)]
+    spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    good[35] = (35, good[0][1])
+    docs = _rows(spark, [*good, (35, noise[0]), (None, noise[1]), (None, good[0][1])])
+    got = _kept(corpus_pipeline.keep_good_quality(spark, docs, scratch))
+    assert not {t for _, t in got} & set(noise)
+    assert (35, good[35][1]) in got and (None, good[0][1]) in got
+
+
+def test_items_without_id_are_removed(spark, scratch):
+    item = " ".join(f"item{i}" for i in range(12))
+    own = " ".join(f"own{i}" for i in range(40))
+    spark.createDataFrame([(None, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = corpus_pipeline.remove_benchmark_passages(spark, _rows(spark, [(1, f"{own} {item}")]), scratch).collect()
+    assert [r.text.strip() for r in got] == [own]
