@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -234,6 +235,22 @@ def _merge(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> list[tuple[int
     return merged
 
 
+def _without(text: bytes, words: list[bytes], spans: list[tuple[int, int]]) -> bytes:
+    """``text`` without the given spans of its ``words``."""
+    # Normalising keeps every byte in its place, so word positions in the
+    # normalised text are positions in the text itself.
+    plain, places, at = text.translate(_WORD_BYTES), [], 0
+    for word in words:
+        at = plain.index(word, at)
+        places.append((at, at + len(word)))
+        at += len(word)
+    kept, at = [], 0
+    for start, end in spans:
+        kept.append(text[at : places[start][0]])
+        at = places[end - 1][1]
+    return b"".join([*kept, text[at:]])
+
+
 def _cut(text: bytes, automaton: SuffixAutomaton, largest_share: float) -> bytes | None:
     """``text`` without contaminated spans; None if they cover too much of it."""
     words = item_words(text)
@@ -245,18 +262,7 @@ def _cut(text: bytes, automaton: SuffixAutomaton, largest_share: float) -> bytes
         removed += sum(end - start for start, end in spans)
         if removed > largest_share * total:
             return None
-        # Normalising keeps every byte in its place, so word positions in the
-        # normalised text are positions in the text itself.
-        plain, places, at = text.translate(_WORD_BYTES), [], 0
-        for word in words:
-            at = plain.index(word, at)
-            places.append((at, at + len(word)))
-            at += len(word)
-        kept, at = [], 0
-        for start, end in spans:
-            kept.append(text[at : places[start][0]])
-            at = places[end - 1][1]
-        text = b"".join([*kept, text[at:]])
+        text = _without(text, words, spans)
         words = item_words(text)
 
 
@@ -271,27 +277,84 @@ def remove_contamination(docs: DataFrame, items: DataFrame, window: int = 10, la
     """
     spark = docs.sparkSession
     items = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
+    first = list(islice(_blocks(items), 2))
+    if len(first) > 1:
+        return _remove_by_blocks(docs, items, window, largest_share)
+    if not first:
+        return docs
+    shared = _SharedAutomaton(spark, first[0], window)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = shared.get()
+        for batch in batches:
+            column = batch.schema.get_field_index("text")
+            texts = [
+                b"" if t is None else _cut(t, automaton, largest_share)
+                for t in batch.column(column).cast(pa.binary()).to_pylist()
+            ]
+            yield _with_texts(batch, column, texts)
+
+    return docs.mapInArrow(clean, T.StructType(docs.schema.fields))
+
+
+def _with_texts(batch: pa.RecordBatch, column: int, texts: list[bytes | None]) -> pa.RecordBatch:
+    """Rows of ``batch`` with new texts, without those that have none; null texts stay null."""
+    cleaned = pa.array(texts, pa.binary()).cast(batch.schema.field(column).type)
+    columns = list(batch.columns)
+    columns[column] = pc.if_else(batch.column(column).is_null(), batch.column(column), cleaned)
+    return pa.record_batch(columns, batch.schema).filter(cleaned.is_valid())
+
+
+def _remove_by_blocks(docs: DataFrame, items: DataFrame, window: int, largest_share: float) -> DataFrame:
+    """Remove passages of more items than one task holds.
+
+    Every round gathers the spans of all blocks before it cuts, so the result is
+    the same as with all items at once.  Texts that were cut go through another
+    round, until no block finds a span in any.
+    """
+    spark = docs.sparkSession
+    names = docs.columns
+    no_spans = F.expr("CAST(array() AS ARRAY<STRUCT<first: INT, past: INT>>)")
+    searched = docs.select("*", F.expr("CAST(NULL AS BIGINT) AS __total"), F.expr("0L AS __removed"), no_spans.alias("__spans"))
+    schema = T.StructType(searched.schema.fields)
 
-    def cleaner(shared: _SharedAutomaton):
-        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scanner(shared: _SharedAutomaton):
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = shared.get()
             for batch in batches:
-                column = batch.schema.get_field_index("text")
-                texts = [
-                    b"" if t is None else _cut(t, automaton, largest_share)
-                    for t in batch.column(column).cast(pa.binary()).to_pylist()
-                ]
-                cleaned = pa.array(texts, pa.binary()).cast(batch.schema.field(column).type)
-                keep = cleaned.is_valid()
-                nothing = batch.column(column).is_null()
-                columns = list(batch.columns)
-                columns[column] = pc.if_else(nothing, batch.column(column), cleaned)
-                yield pa.record_batch(columns, batch.schema).filter(keep)
-
-        return clean
-
-    for n, block in enumerate(_blocks(items)):
-        if n:
-            docs = materialize(docs, "decontaminated")
-        docs = docs.mapInArrow(cleaner(_SharedAutomaton(spark, block, window)), T.StructType(docs.schema.fields))
-    return docs
+                spans = []
+                for text, old in zip(batch.column("text").cast(pa.binary()), batch.column("__spans").to_pylist(), strict=True):
+                    new, _ = automaton.match(item_words(text.as_py()))
+                    spans.append([{"first": a, "past": b} for a, b in _merge([(s["first"], s["past"]) for s in old], new)])
+                at = batch.schema.get_field_index("__spans")
+                yield batch.set_column(at, batch.schema.field(at), pa.array(spans, batch.schema.field(at).type))
+
+        return scan
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, totals, sums = [], [], []
+            rows = zip(*(batch.column(c).to_pylist() for c in ("__total", "__removed", "__spans")), strict=True)
+            for text, (total, removed, spans) in zip(batch.column("text").cast(pa.binary()).to_pylist(), rows, strict=True):
+                words = item_words(text)
+                total = len(words) if total is None else total
+                removed += sum(s["past"] - s["first"] for s in spans)
+                kept = removed <= largest_share * total
+                texts.append(_without(text, words, [(s["first"], s["past"]) for s in spans]) if kept else None)
+                totals.append(total)
+                sums.append(removed)
+            for name, values in (("__total", totals), ("__removed", sums)):
+                at = batch.schema.get_field_index(name)
+                batch = batch.set_column(at, batch.schema.field(at), pa.array(values, pa.int64()))
+            yield _with_texts(batch, batch.schema.get_field_index("text"), texts)
+
+    done: DataFrame | None = None
+    while True:
+        for block in _blocks(items):
+            searched = materialize(searched.mapInArrow(scanner(_SharedAutomaton(spark, block, window)), schema), "contamination")
+        clean = searched.where("size(__spans) = 0").select(*names)
+        done = clean if done is None else done.unionByName(clean)
+        found = searched.where("size(__spans) > 0").mapInArrow(cut, schema)
+        searched = materialize(found.withColumn("__spans", no_spans), "cut")
+        if searched.isEmpty():
+            return done

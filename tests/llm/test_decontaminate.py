@@ -59,6 +59,20 @@ def test_removal_leaves_no_window(spark):
         assert brute_force(r.text, items, 6)[1] == 0
 
 
+def test_removal_does_not_depend_on_the_size_of_blocks(spark, monkeypatch):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    a, b, c = run("a", 12), run("b", 12), run("c", 12)
+    items = spark.createDataFrame([(1, a), (2, b), (3, c)], "item_id long, text string")
+    texts = [f"{a} {run('x', 16)} {b}", f"{run('x', 60)} {run('a', 6)} {b} {' '.join(a.split()[6:])} {run('y', 60)}", run("z", 30), None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = []
+    for block in (10**9, 10):
+        monkeypatch.setattr(decontaminate, "BLOCK_BYTES", block)
+        got.append(sorted((r.doc_id, r.text) for r in remove_contamination(docs, items).collect()))
+    assert got[0] == got[1] and [i for i, _ in got[1]] == [1, 2, 3]
+    assert plain_words(got[1][0][1]) == plain_words(f"{run('x', 60)} {run('y', 60)}")
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
