@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import chat, decontaminate, jaccard_join, line_dedup, mixing, passages, quality, topk, toxicity
+from larkspur.llm import chat, decontaminate, fill_middle, jaccard_join, line_dedup, mixing, passages, quality, topk, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,10 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = vectors.select("vec_id", whole.alias("vector"))
     return topk.top_inner_products(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def fill_in_middle_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with
+    digests of the rearranged text and of the text read back from it."""
+    pieces = fill_middle.fill_in_middle(_table(spark, source_dir, "documents"), seed=7, percent=100, suffix_first=50)
+    return fill_middle.digest_round_trip(pieces).withColumnRenamed("n_units", "n")
