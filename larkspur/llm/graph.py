@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from larkspur.llm.storage import materialize
 
+#: Nodes are sent to every executor while there are at most so many edges, and shuffled beyond it.
+BROADCAST_EDGES = 1_000_000
+
 
 class Forest:
     """Disjoint sets of numbers; the smallest of a set is its root."""
@@ -47,22 +50,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label each node of ``edges`` (``a``, ``b`` bigint) with its component.
 
     Returns ``node`` and ``component``, the smallest node that links reach.
-    Each task first reduces its own edges to trees of depth one.  Then two
-    steps alternate until nothing changes: hang every larger neighbour of a node
+    Each task first reduces its own edges to trees of depth one, and then once
+    more with all edges of a node in one task, so that edges stay about as many as
+    nodes.  Then two steps alternate until nothing changes: hang every larger neighbour of a node
     on the node's smallest neighbour, and do the same for the smaller ones.
     Both are a minimum per node, computed partially before the shuffle, and a
     join back, so no neighbourhood is gathered in one place; the number of
     passes grows with the logarithm of the graph's size.  Rows with a null end
     and loops are ignored.
     """
-    edges = materialize(edges.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long"), "edges")
+    edges = edges.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long")
+    # Written in between, or each task would run two Python workers.
+    edges = materialize(materialize(edges, "edges").repartition("a").mapInArrow(_contract, "a long, b long"), "edges")
     before = None
+    # Two numbers a node: small enough to send, which also spares a star's centre its own task.
+    sent = F.broadcast if edges.count() <= BROADCAST_EDGES else lambda least: least
     while True:
         both = edges.unionByName(edges.selectExpr("b AS a", "a AS b"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).selectExpr("a", "least(a, low) AS low")
-        hung = both.join(least, "a").where("b > a").selectExpr("b AS a", "low AS b").where("a <> b")
+        hung = both.join(sent(least), "a").where("b > a").selectExpr("b AS a", "low AS b").where("a <> b")
         least = hung.groupBy("a").agg(F.min("b").alias("low"))
-        rest = hung.join(least, "a").where("b <> low").selectExpr("b AS a", "low AS b")
+        rest = hung.join(sent(least), "a").where("b <> low").selectExpr("b AS a", "low AS b")
         edges = materialize(rest.unionByName(least.selectExpr("a", "low AS b")).distinct(), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:

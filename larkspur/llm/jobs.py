@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.llm import chat, decontaminate, fill_middle, jaccard_join, line_dedup, mixing, passages, quality, topk, toxicity
+from larkspur.llm import chat, decontaminate, fill_middle, jaccard_join, line_dedup, mixing, odd_sketch, passages, quality, topk, toxicity
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -109,3 +109,8 @@ def fill_in_middle_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     digests of the rearranged text and of the text read back from it."""
     pieces = fill_middle.fill_in_middle(_table(spark, source_dir, "documents"), seed=7, percent=100, suffix_first=50)
     return fill_middle.digest_round_trip(pieces).withColumnRenamed("n_units", "n")
+
+
+def minhash_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents linked by 85 % equal three-word shingles, found by MinHash, and which one of each group stays."""
+    return odd_sketch.near_duplicates(_table(spark, source_dir, "documents"), shingle_words=3, threshold=0.85)
