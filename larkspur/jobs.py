@@ -408,6 +408,24 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.build_gold(spark, pipeline.read_layer(wh.silver, SILVER), wh.gold)
 
 
+def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gold as lasting views over silver: their size before and after silver is
+    reloaded from delivered lines, read by another session than the one that defined them."""
+    from larkspur.plans import live_gold, pipeline
+    from larkspur.schemas import BRONZE
+
+    wh = _warehouse(spark, "publish-gold-views")
+    live_gold.load_published_silver(spark, _bronze_frames(spark, source_dir), wh.silver)
+    live_gold.define_gold_views(spark)
+    reader = spark.newSession()
+    before = live_gold.measure_views(reader).withColumnsRenamed({"n_rows": "rows_before", "sales": "sales_before"})
+    pipeline.load_bronze(spark, _raw(spark, source_dir, "extract_files"), wh.bronze)
+    live_gold.load_published_silver(spark, pipeline.read_layer(wh.bronze, BRONZE), wh.silver)
+    after = live_gold.measure_views(reader).withColumnsRenamed({"n_rows": "rows_after", "sales": "sales_after"})
+    both = before.join(after, "view_name").select("view_name", "rows_before", "rows_after", "sales_before", "sales_after")
+    return spark.createDataFrame(both.collect(), both.schema)  # three rows, which the caller's session can use
+
+
 def refresh_warehouse(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Bronze, silver, gold and the eight reports from the delivered lines."""
     from larkspur.plans import pipeline
@@ -431,6 +449,14 @@ def upsert_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer with the period in which it held."""
+    from larkspur.plans import history, incremental
+
+    delivered = incremental.accepted_customer_rows(_raw(spark, source_dir, "extract_files"))
+    return history.customer_history(_raw(spark, source_dir, "crm_cust_info"), delivered)
+
+
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales from the full extract plus every delivered sales file once."""
     from larkspur.plans import incremental
@@ -499,6 +525,15 @@ def customer_spend_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     return clusters.customer_spend_clusters(_star(spark, source_dir).fact_sales)
 
 
+def predict_repeat_customers(
+    spark: SparkSession, source_dir: str, cutoff: dt.date = dt.date(2024, 1, 1), window_days: int = 180
+) -> DataFrame:
+    """Probability that each customer orders again within the window after the cutoff."""
+    from larkspur.plans import predictions
+
+    return predictions.predict_repeat_customers(_silver(spark, source_dir, "crm_sales_details"), cutoff, window_days)
+
+
 def product_cost_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost change of each product version against the previous one."""
     return checks.product_cost_changes(_silver(spark, source_dir, "crm_prd_info"))

@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from larkspur.plans import gold, reports, silver
 from larkspur.schemas import AUDIT_COLUMN, BRONZE, BRONZE_TABLES, GOLD, REJECTS, SILVER
 from larkspur.sources.extracts import current_lines, latest_deliveries, parse_lines, rejected_lines, typed_rows
-from larkspur.sources.tables import TableStore, append_load, full_refresh, publish_view
+from larkspur.sources.published import publish_tables
+from larkspur.sources.tables import TableStore, append_load, full_refresh
 
 PARSED = "_parsed_extracts"
 # Independent table writes submitted at once; Spark runs their jobs side by
@@ -162,7 +163,7 @@ def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], store:
 
     The three are one release of ``store``: readers see the former star until the
     new one is complete, so sales never meet the keys of another run.  SQL users
-    of all sessions find the tables as views of the current database.
+    of all sessions find the tables as views of the current database, which switch together too.
     """
     release = uuid.uuid4().hex
 
@@ -181,8 +182,7 @@ def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], store:
     fact = gold.fact_sales(silver_tables["crm_sales_details"], dp_stored, dc_stored)
     fact_path = full_refresh(fact, store, "fact_sales", GOLD["fact_sales"], release)
     store.publish_release(release, GOLD_TABLES)
-    for name, path in zip(GOLD_TABLES, (dc_path, dp_path, fact_path), strict=True):
-        publish_view(spark, path, name)
+    publish_tables(spark, "gold_release", {n: [p] for n, p in zip(GOLD_TABLES, (dc_path, dp_path, fact_path), strict=True)})
     counts = list(zip(GOLD_TABLES, run_all([lambda n=name: store.count(n) for name in GOLD_TABLES])))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 

@@ -27,12 +27,6 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def publish_view(spark: SparkSession, path: str, name: str) -> None:
-    """Define ``name`` in the catalog as a lasting view of the Parquet table at
-    ``path``, which SQL users of any session can read."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{path}`")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
