@@ -408,6 +408,32 @@ def build_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     return pipeline.build_gold(spark, pipeline.read_layer(wh.silver, SILVER), wh.gold)
 
 
+def incremental_gold_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored sales fact after delivered files came in, with the keys that members had before."""
+    from larkspur.plans import gold_refresh, pipeline
+    from larkspur.schemas import SILVER
+
+    wh = _warehouse(spark, "gold-refresh")
+    bronze = _bronze_frames(spark, source_dir)
+    pipeline.load_silver(spark, bronze, wh.silver)
+    pipeline.build_gold(spark, pipeline.read_layer(wh.silver, SILVER), wh.gold)
+    return gold_refresh.incremental_gold_refresh(spark, bronze, _raw(spark, source_dir, "extract_files"), wh)
+
+
+def erase_customers(spark: SparkSession, source_dir: str, customer_ids: tuple[int, ...] = (11037,)) -> DataFrame:
+    """Rows of every stored table before and after the customers' data is erased."""
+    from larkspur.plans import erasure, pipeline
+    from larkspur.schemas import BRONZE, SILVER
+    from larkspur.sources.tables import full_refresh
+
+    wh = _warehouse(spark, "erase-customers")
+    for name, table in _bronze_frames(spark, source_dir).items():
+        full_refresh(table, wh.bronze, name, BRONZE[name])
+    pipeline.load_silver(spark, pipeline.read_layer(wh.bronze, BRONZE), wh.silver)
+    pipeline.build_gold(spark, pipeline.read_layer(wh.silver, SILVER), wh.gold)
+    return erasure.erase_customers(spark, wh, customer_ids)
+
+
 def publish_gold_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gold as lasting views over silver: their size before and after silver is
     reloaded from delivered lines, read by another session than the one that defined them."""

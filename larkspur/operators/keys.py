@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.session import checkpoint_root, shuffle_partitions
+from larkspur.session import checkpoint_root, delete_folder, shuffle_partitions
 
 _PART = "__sk_part"
 _TIE = "__sk_tie"
@@ -75,8 +75,18 @@ def assign_surrogate_key(
         running += n
     offset = F.array(*[F.lit(n) for n in offsets])[F.col(_PART)] if offsets else F.lit(0)
     key = (offset.cast("long") + F.col(_POS) + F.lit(1)).cast("long").alias(name)
-    numbered = tagged.select(key, *columns)
-    return remember_rows(numbered, running)
+    numbered = remember_rows(tagged.select(key, *columns), running)
+    numbered._larkspur_checkpoints = [tagged._jdf.queryExecution().logical().rdd().getCheckpointFile().get()]
+    return numbered
+
+
+def drop_checkpoints(df: DataFrame) -> None:
+    """Delete the intermediate copy that numbering ``df`` left in the checkpoint folder.
+
+    ``df`` can't be read afterwards, so store it first.
+    """
+    for path in getattr(df, "_larkspur_checkpoints", []):
+        delete_folder(df.sparkSession, path)
 
 
 def remember_rows(df: DataFrame, rows: int) -> DataFrame:

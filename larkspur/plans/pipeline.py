@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larkspur.operators.keys import drop_checkpoints
 from larkspur.plans import gold, reports, silver
 from larkspur.schemas import AUDIT_COLUMN, BRONZE, BRONZE_TABLES, GOLD, REJECTS, SILVER
 from larkspur.sources.extracts import current_lines, latest_deliveries, parse_lines, rejected_lines, typed_rows
@@ -161,32 +162,52 @@ def read_layer(store: TableStore, schemas: dict) -> dict[str, DataFrame]:
 def build_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], store: TableStore) -> DataFrame:
     """Store both dimensions and the fact built from them, and publish them by name.
 
-    The three are one release of ``store``: readers see the former star until the
-    new one is complete, so sales never meet the keys of another run.  SQL users
-    of all sessions find the tables as views of the current database, which switch together too.
+    Members are numbered anew (``gold_refresh`` keeps their keys).  Returns
+    table_name and the stored row count of each table.
     """
-    release = uuid.uuid4().hex
-
-    def customers() -> str:
-        dc = gold.dim_customers(
-            silver_tables["crm_cust_info"], silver_tables["erp_cust_az12"], silver_tables["erp_loc_a101"]
-        )
-        return full_refresh(dc, store, "dim_customers", GOLD["dim_customers"], release)
-
-    def products() -> str:
-        dp = gold.dim_products(silver_tables["crm_prd_info"], silver_tables["erp_px_cat_g1v2"])
-        return full_refresh(dp, store, "dim_products", GOLD["dim_products"], release)
-
-    dc_path, dp_path = run_all([customers, products])
-    dc_stored, dp_stored = spark.read.parquet(dc_path), spark.read.parquet(dp_path)
-    fact = gold.fact_sales(silver_tables["crm_sales_details"], dp_stored, dc_stored)
-    fact_path = full_refresh(fact, store, "fact_sales", GOLD["fact_sales"], release)
-    store.publish_release(release, GOLD_TABLES)
-    publish_tables(spark, "gold_release", {n: [p] for n, p in zip(GOLD_TABLES, (dc_path, dp_path, fact_path), strict=True)})
+    store_star(spark, silver_tables, store)
     counts = list(zip(GOLD_TABLES, run_all([lambda n=name: store.count(n) for name in GOLD_TABLES])))
     return spark.createDataFrame(counts, "table_name string, rows_written bigint")
 
 
+def store_star(
+    spark: SparkSession,
+    silver_tables: dict[str, DataFrame],
+    store: TableStore,
+    rekey: Callable[[str, DataFrame], DataFrame] = lambda name, dimension: dimension,
+    beside: Callable[[dict[str, DataFrame]], dict[str, DataFrame]] = lambda dimensions: {},
+) -> None:
+    """Store the star as one release of ``store``, its dimensions numbered by ``rekey``.
+
+    Readers see the former star until the new one is complete, so sales never meet
+    the keys of another run.  SQL users of all sessions find the tables as views of the
+    current database, which switch together too.  ``beside`` makes further tables of the
+    release from the stored dimensions.
+    """
+    release = uuid.uuid4().hex
+    s = silver_tables
+    makers = {
+        "dim_customers": lambda: gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
+        "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
+    }
+
+    def store_dimension(name: str) -> str:
+        made = rekey(name, makers[name]())
+        path = full_refresh(made, store, name, GOLD[name], release)
+        drop_checkpoints(made)
+        return path
+
+    paths = dict(zip(makers, run_all([lambda n=name: store_dimension(n) for name in makers]), strict=True))
+    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
+    fact = gold.fact_sales(s["crm_sales_details"], stored["dim_products"], stored["dim_customers"])
+    paths["fact_sales"] = full_refresh(fact, store, "fact_sales", GOLD["fact_sales"], release)
+    further = beside(stored)
+    for name, table in further.items():
+        store.write(table, name, "replace", release=release)
+    store.publish_release(release, [*GOLD_TABLES, *further])
+    publish_tables(spark, "gold_release", {name: [paths[name]] for name in GOLD_TABLES})
+
+
 REPORTS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
     "sales_by_year_month": lambda g: reports.sales_by_year_month(g["fact_sales"]),
     "sales_by_month": lambda g: reports.sales_by_period(g["fact_sales"], "month"),

@@ -6,8 +6,8 @@ Source tables are Parquet datasets named ``<source_dir>/<table>.parquet``.
 A full refresh writes a new base segment; an append writes a new delta
 segment.  Spark's file committer writes ``_SUCCESS`` only when a write job
 commits, and readers take the newest committed base plus the committed deltas
-after it.  So a failed refresh leaves the previous contents readable, a rerun
-replaces them, and nothing is ever deleted.
+after it.  So a failed refresh leaves the previous contents readable, and a rerun
+replaces them.  Replaced copies stay until ``drop_replaced`` is called.
 
 Tables that belong together are written under one release: readers see its
 segments only once the release itself is stored, so all of them switch at once.
@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from larkspur.session import delete_folder
+
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read source table ``name`` from ``source_dir``."""
@@ -46,6 +48,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[str] = set()
 
     def table_path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -117,9 +120,30 @@ class TableStore:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(path)
         writer.parquet(path)
         return path
 
+    def drop_replaced(self, name: str) -> list[str]:
+        """Delete the copies of table ``name`` that a later one has replaced.
+
+        Only what this object has written is deleted.  Returns the folders of older
+        copies that remain, which are for the owner of the storage to delete.
+        """
+        fs, base = _fs(self.spark, self.table_path(name))
+        live = {segment.path.rsplit("/", 1)[-1] for segment in self.live_segments(name)}
+        remaining = []
+        for status in fs.listStatus(base):
+            folder = status.getPath().getName()
+            if not folder.startswith("seg-") or folder in live:
+                continue
+            path = f"{self.table_path(name)}/{folder}"
+            if path in self._written:
+                delete_folder(self.spark, path)
+            else:
+                remaining.append(path)
+        return remaining
+
     def publish_release(self, release: str, names: Sequence[str]) -> None:
         """Show readers all segments written under ``release``, at once."""
         manifest = self.spark.createDataFrame([(release, list(names))], "release string, tables array<string>")

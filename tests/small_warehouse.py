@@ -87,6 +87,11 @@ def write_source(spark: SparkSession, folder: str, raw: dict[str, str] = RAW) ->
     return folder
 
 
+def raw_tables(spark: SparkSession) -> dict:
+    """The raw tables as DataFrames."""
+    return {name: spark.createDataFrame(parse_rows(name, text), BRONZE[name]) for name, text in RAW.items()}
+
+
 def expected(text: str) -> list[tuple]:
     """Expected rows as tuples of strings (None for empty fields)."""
     out = []
