@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import materialize
+from larkspur.llm.storage import discard, materialize
 
 #: Nodes are sent to every executor while there are at most so many edges, and shuffled beyond it.
 BROADCAST_EDGES = 1_000_000
@@ -61,7 +61,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = edges.select("a", "b").where("a <> b").mapInArrow(_contract, "a long, b long")
     # Written in between, or each task would run two Python workers.
-    edges = materialize(materialize(edges, "edges").repartition("a").mapInArrow(_contract, "a long, b long"), "edges")
+    first = materialize(edges, "edges")
+    edges = materialize(first.repartition("a").mapInArrow(_contract, "a long, b long"), "edges")
+    discard(first)
     before = None
     # Two numbers a node: small enough to send, which also spares a star's centre its own task.
     sent = F.broadcast if edges.count() <= BROADCAST_EDGES else lambda least: least
@@ -71,7 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hung = both.join(sent(least), "a").where("b > a").selectExpr("b AS a", "low AS b").where("a <> b")
         least = hung.groupBy("a").agg(F.min("b").alias("low"))
         rest = hung.join(sent(least), "a").where("b <> low").selectExpr("b AS a", "low AS b")
+        former = edges
         edges = materialize(rest.unionByName(least.selectExpr("a", "low AS b")).distinct(), "edges")
+        discard(former)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             break

@@ -12,11 +12,11 @@ ignores those that many texts have, which mostly come from a common passage;
 only texts full of common passages, and members of large groups of copies,
 need them.
 
-Copies never multiply: equal sets become one node first.  The few nodes of a
-signature that is not common are compared pair by pair.  Nodes that need the
-same common signatures, directly or over others, form a cluster, which is cut into
-blocks of bounded size, each pair of blocks is compared exactly as one matrix
-product, and of the links found only as many are kept as connect the nodes.
+Copies never multiply: equal sets become one node first.  Sets with a common
+signature are then compared by their outlines, short summaries that similar sets
+must nearly share: pair by pair where few nodes have the signature, and in
+blocks of bounded size where many do.  Texts move once, for those that a close
+outline connects, and are compared exactly.
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larkspur.llm.graph import Forest, connected_components
+from larkspur.llm.clusters import BROADCAST_ROWS, confirmed_links, connect, edge_batch, identity, marks, units
+from larkspur.llm.graph import connected_components
 from larkspur.llm.shingles import mix, shingle_set, split_words
-from larkspur.llm.storage import materialize
+from larkspur.llm.storage import discard, free_name, materialize
 
 #: Each size band's upper end is about this many times its lower end.
 BAND_RATIO = Fraction(7, 5)
@@ -125,7 +125,7 @@ def outline(shingles: np.ndarray) -> bytes:
 
 def _node(shingles: np.ndarray) -> int | None:
     """Identity of a set: equal sets share it; an empty set has none."""
-    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
+    return identity(shingles) if len(shingles) else None
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
@@ -164,12 +164,14 @@ def keep_one_of_each_group(docs: DataFrame, shingle_words: int = 5, threshold: f
     rows = materialize(rows.withColumn("rank", F.struct(F.col("doc_id").isNull(), "doc_id", "digest")), "ranked")
     first = rows.groupBy("group").agg(F.min("rank").alias("first"))
     judged = rows.join(first, "group").withColumn("kept", F.col("rank") == F.col("first")).where("NOT kept OR rows > 1")
-    judged = materialize(judged.select(F.col("doc_id").alias("__id"), F.col("digest").alias("__digest"), "kept"), "judged")
-    few = judged.count() <= BROADCAST_IDS
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("__id")) & (_digest() == F.col("__digest"))
+    own, digest, kept = (free_name(docs, name) for name in ("judged_id", "judged_digest", "judged_kept"))
+    judged = judged.select(F.col("doc_id").alias(own), F.col("digest").alias(digest), F.col("kept").alias(kept))
+    judged = materialize(judged, "judged")
+    few = judged.count() <= BROADCAST_ROWS
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col(own)) & (_digest() == F.col(digest))
     others = docs.join(F.broadcast(judged) if few else judged, same, "left_anti")
-    repeated = judged.where("kept")
-    repeated = docs.join(F.broadcast(repeated) if few else repeated, same).dropDuplicates(["__id", "__digest"])
+    repeated = judged.where(F.col(kept))
+    repeated = docs.join(F.broadcast(repeated) if few else repeated, same).dropDuplicates([own, digest])
     return others.unionByName(repeated.select(*docs.columns))
 
 
@@ -192,7 +194,7 @@ def _grouped_members(docs: DataFrame, shingle_words: int, threshold: float) -> D
                 outlines.append(outline(shingles))
             columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(outlines, pa.binary())]
             ids = [batch.column("doc_id"), batch.column("digest")]
-            yield pa.record_batch([*ids, *columns], ["doc_id", "digest", "n_shingles", "node", "outline"])
+            yield pa.record_batch([*ids, *columns], ["doc_id", "digest", "n_shingles", "node", "mark"])
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies inside a task sign once
@@ -210,19 +212,19 @@ def _grouped_members(docs: DataFrame, shingle_words: int, threshold: float) -> D
                     [pa.array(np.concatenate(rows)), pa.array(np.repeat(np.array(nodes, np.int64), counts))], ["signature", "node"]
                 )
 
-    members = materialize(docs.mapInArrow(describe, "doc_id long, digest long, n_shingles long, node long, outline binary"), "members")
+    members = materialize(docs.mapInArrow(describe, "doc_id long, digest long, n_shingles long, node long, mark binary"), "members")
     signed = docs.mapInArrow(sign, "signature long, node long")
     shared = materialize(_shared(signed, limit), "shared")
     first = F.min("node").over(Window.partitionBy("signature"))
     clusters = connected_components(shared.where("common").select(F.col("node").alias("a"), first.alias("b")))
-    row = F.min(F.struct("doc_id", "digest")).alias("row")
-    nodes = members.groupBy("node").agg(row, F.first("n_shingles").alias("size"), F.first("outline").alias("outline"))
-    nodes = nodes.select("node", "row.*", "size", "outline")
-    links = _links(_in_blocks(docs, nodes, clusters, limit), shingle_words, limit).unionByName(
-        _links(_in_pairs(docs, nodes, shared.where("NOT common"), limit), shingle_words, limit)
-    )
-    # Written first, or each task would run two Python workers, one for links and one for trees.
-    labels = connected_components(materialize(links, "links"))
+    nodes = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("mark").alias("mark"))
+    # Written first, or tasks would run two Python workers, one for outlines and one for trees.
+    rare = materialize(_close_pairs(nodes, shared.where("NOT common"), limit), "pairs")
+    close = materialize(_close_in_clusters(nodes, clusters, limit), "close")
+    discard(shared)
+    links = confirmed_links(docs, members, connected_components(rare.unionByName(close)), shingle_words, limit, _near(limit))
+    discard(rare, close)
+    labels = connected_components(links)
     return members.join(labels, "node", "left").withColumn("group", F.coalesce("component", "node"))
 
 
@@ -252,146 +254,73 @@ def _shared(signed: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-#: Nodes in one block of a cluster, and columns of one matrix product.
-BLOCK_NODES = 1024
-MATRIX_COLUMNS = 4096
-#: What names a pair of blocks.
-PAIR = ("component", "left", "right")
-#: Ids of candidate documents are sent to all executors up to this count, which
-#: takes some tens of megabytes; beyond it the texts are shuffled instead.
-BROADCAST_IDS = 1_000_000
-
+#: Nodes in one block when outlines are compared.
+BLOCK_NODES = 4096
 
-def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``nodes`` with the text of their document."""
-    nodes = materialize(nodes, "nodes").withColumnsRenamed({"doc_id": "id", "digest": "own"})
-    if nodes.count() <= BROADCAST_IDS:
-        nodes = F.broadcast(nodes)
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("own"))
-    return materialize(docs.join(nodes, same).drop("doc_id", "id", "digest", "own"), "texts")
 
-
-def _in_pairs(docs: DataFrame, nodes: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
-    """Texts of all pairs with a signature that is not common, unless their outlines differ too much."""
+def _close_pairs(nodes: DataFrame, shared: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs with a signature that few nodes have and with close outlines."""
     few = shared.groupBy("signature").agg(F.collect_set("node").alias("nodes"))  # at most COMMON_NODES
-    pairs = few.select("nodes", F.explode("nodes").alias("left")).select("left", F.explode("nodes").alias("right"))
-    pairs = pairs.where("left < right").distinct()
+    pairs = few.select("nodes", F.explode("nodes").alias("a")).select("a", F.explode("nodes").alias("b"))
+    pairs = pairs.where("a < b").distinct()
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("a", "b"))
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("a_mark", "b_mark"))
             apart = np.maximum(a, b).sum(axis=1, dtype=np.int64) - np.minimum(a, b).sum(axis=1, dtype=np.int64)
-            size = batch.column("size").to_numpy()
-            keep = apart * (threshold.denominator + threshold.numerator) <= size * (threshold.denominator - threshold.numerator)
-            yield batch.select(["left", "right"]).filter(pa.array(keep))
+            yield batch.select(["a", "b"]).filter(pa.array(_may_link(apart, batch.column("sizes").to_numpy(), threshold)))
 
     outlined = (
-        pairs.join(nodes.selectExpr("node AS left", "size AS left_size", "outline AS a"), "left")
-        .join(nodes.selectExpr("node AS right", "size AS right_size", "outline AS b"), "right")
-        .selectExpr("left", "right", "left_size + right_size AS size", "a", "b")
+        pairs.join(nodes.selectExpr("node AS a", "size AS a_size", "mark AS a_mark"), "a")
+        .join(nodes.selectExpr("node AS b", "size AS b_size", "mark AS b_mark"), "b")
+        .selectExpr("a", "b", "a_size + b_size AS sizes", "a_mark", "b_mark")
     )
-    pairs = materialize(outlined.mapInArrow(close, "left long, right long"), "pairs")
-    # A node is compared with all its later partners at once.
-    both = pairs.select("left", F.col("right").alias("node")).unionByName(pairs.select("left", F.col("left").alias("node")).distinct())
-    texts = _texts(docs, nodes.select("node", "doc_id", "digest").join(both.select("node").distinct(), "node"))
-    return texts.join(both, "node").select(F.lit(0).cast("long").alias("component"), "left", F.col("left").alias("right"), "node", "text")
+    return outlined.mapInArrow(close, "a long, b long")
+
+
+def _may_link(apart: np.ndarray, sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Whether sets that differ in at least ``apart`` elements can be similar, given the sum of their sizes."""
+    return apart * (threshold.denominator + threshold.numerator) <= sizes * (threshold.denominator - threshold.numerator)
+
+
+def _near(threshold: Fraction):
+    """For sets with outlines: which later sets each may be similar to."""
+
+    def near(outlines: np.ndarray, sizes: np.ndarray):
+        counts = outlines.astype(np.int16)
 
+        def later(i: int) -> np.ndarray:
+            return _may_link(np.abs(counts[i + 1 :] - counts[i]).sum(axis=1, dtype=np.int64), sizes[i + 1 :] + sizes[i], threshold)
 
-def _in_blocks(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, threshold: Fraction) -> DataFrame:
-    """One text of each node in a cluster, once for every pair of blocks to compare.
+        return later
+
+    return near
+
+
+def _close_in_clusters(nodes: DataFrame, clusters: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges that connect all nodes of a cluster that have close outlines.
 
     Nodes are put into blocks by size, so blocks whose sizes are too far apart
     for any link need no comparison.
     """
     place = F.row_number().over(Window.partitionBy("component").orderBy("size", "node"))
     nodes = nodes.join(clusters, "node").withColumn("block", F.floor((place - 1) / BLOCK_NODES).cast("int"))
-    nodes = materialize(nodes, "nodes")
+    nodes = materialize(nodes.select("component", "block", "node", "size", "mark"), "nodes")
     blocks = nodes.groupBy("component", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    later = blocks.selectExpr("component", "block AS other", "low AS other_low")
-    pairs = blocks.join(later, "component").where(f"other >= block AND high >= {float(threshold)} * other_low - 1e-6")
-    pairs = pairs.groupBy("component", "block").agg(F.collect_list("other").alias("others"))
+    later = blocks.selectExpr("component", "block AS right", "low AS right_low")
+    pairs = blocks.withColumnRenamed("block", "left").join(later, "component").where(f"right >= left AND high >= {float(threshold)} * right_low - 1e-6")
     # Each node goes to the pairs that its block begins and to those it ends.
-    ends = pairs.select("component", F.col("block").alias("left"), F.explode("others").alias("right"))
-    both = ends.select("*", F.col("left").alias("block")).unionByName(ends.where("left <> right").select("*", F.col("right").alias("block")))
-    outlined = nodes.join(both, ["component", "block"]).select(*PAIR, "node", "size", "outline")
+    both = pairs.selectExpr("component", "left", "right", "left AS block").unionByName(
+        pairs.where("left <> right").selectExpr("component", "left", "right", "right AS block")
+    )
+    near = _near(threshold)
 
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, group in _grouped(batches):
-            outlines = np.frombuffer(b"".join(group["outline"]), np.uint8).reshape(len(group["node"]), -1).astype(np.int16)
-            sizes = np.array(group["size"])
-            kept = []
-            for i, own in enumerate(outlines):
-                apart = np.abs(outlines - own).sum(axis=1, dtype=np.int64)
-                near = apart * (threshold.denominator + threshold.numerator) <= (sizes + sizes[i]) * (
-                    threshold.denominator - threshold.numerator
-                )
-                if near.sum() > 1:
-                    kept.append(group["node"][i])
-            columns = [pa.array([value] * len(kept), pa.int64()) for value in key]
-            yield pa.record_batch([*columns, pa.array(kept, pa.int64())], [*PAIR, "node"])
-
-    # Only nodes with a close outline in their pair of blocks are compared.
-    schema = "component long, left long, right long, node long"
-    near = outlined.repartition(*PAIR).sortWithinPartitions(*PAIR, "node").mapInArrow(close, schema)
-    near = materialize(near, "near")
-    texts = _texts(docs, nodes.select("node", "doc_id", "digest").join(near.select("node").distinct(), "node"))
-    return texts.join(near, "node").select(*PAIR, "node", "text")
-
-
-def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, ...], dict[str, list]]]:
-    """Rows of each pair of blocks, which follow each other; one pair is held at a time."""
-    last, held = None, []
-    for batch in batches:
-        keys = list(zip(*(batch.column(c).to_pylist() for c in PAIR), strict=True))
-        starts = [i for i in range(len(keys)) if i == 0 or keys[i] != keys[i - 1]]
-        for start, end in zip(starts, [*starts[1:], len(keys)], strict=True):
-            if keys[start] != last and held:
-                yield last, pa.Table.from_batches(held).to_pydict()
-                held = []
-            last = keys[start]
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield last, pa.Table.from_batches(held).to_pydict()
-
-
-def spanning_links(nodes: list[int], sets: list[np.ndarray], threshold: Fraction) -> list[tuple[int, int]]:
-    """Links that connect all nodes that any chain of similar pairs connects."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts > 1  # others are in no intersection
-    column_of = np.cumsum(shared) - 1
-    inside = shared[column]
-    owner, column = owner[inside], column_of[column[inside]]
-    order = np.argsort(column, kind="stable")
-    owner, column = owner[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)  # exact: counts stay far below 2 ** 24
-    for start in range(0, int(shared.sum()), MATRIX_COLUMNS):
-        low, high = np.searchsorted(column, [start, start + MATRIX_COLUMNS])
-        part = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
-        part[owner[low:high], column[low:high] - start] = 1
-        common += part @ part.T
-    common = common.astype(np.int64)
-    union = sizes[:, None] + sizes[None, :] - common
-    similar = common * threshold.denominator >= union * threshold.numerator
-    forest, links = Forest(), []
-    for a, b in zip(*np.nonzero(np.triu(similar, 1)), strict=True):
-        if forest.join(int(a), int(b)):
-            links.append((nodes[a], nodes[b]))
-    return links
-
-
-def _links(texts: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """Links (``a``, ``b``) within each pair of blocks."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in _grouped(batches):
-            found = {}
-            for node, text in zip(group["node"], group["text"], strict=True):
-                shingles = shingle_set(split_words(text.encode()), size)
-                if node == _node(shingles):  # else the text of another row with this id
-                    found[node] = shingles
-            links = spanning_links(list(found), list(found.values()), threshold) if len(found) > 1 else []
-            yield pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-    return texts.repartition(*PAIR).sortWithinPartitions(*PAIR).mapInArrow(compare, "a long, b long")
+    def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for unit in units(batches, ["component", "left", "right"]):
+            names = unit["node"].to_pylist()
+            if pairs := connect(len(names), near(marks(unit), unit["size"].to_numpy()), lambda i, others: others):
+                yield edge_batch([(names[a], names[b]) for a, b in pairs])
+
+    unit = ["component", "left", "right"]
+    rows = nodes.join(both, ["component", "block"]).select(*unit, "node", "size", "mark").repartition(*unit).sortWithinPartitions(*unit, "size")
+    return rows.mapInArrow(join_blocks, "a long, b long")

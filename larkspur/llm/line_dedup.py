@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import materialize
+from larkspur.llm.storage import free_name, materialize
 
 LINES = 3
 #: Up to this many documents' covered places are sent to every executor.
@@ -20,7 +20,7 @@ BROADCAST_ROWS = 200_000
 
 def _filled(lines: Column) -> Column:
     """Place and hash of each line that is not blank."""
-    placed = F.transform(lines, lambda x, i: F.struct(i.alias("i"), F.xxhash64(x).alias("h"), (F.trim(x) != "").alias("filled")))
+    placed = F.transform(lines, lambda x, i: F.struct(i.alias("i"), F.xxhash64(x).alias("h"), x.rlike(r"[^\x20\x09-\x0D]").alias("filled")))
     return F.filter(placed, lambda r: r["filled"])
 
 
@@ -28,8 +28,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``n_lines``, ``n_removed`` and repeated lines cut from ``text``.
 
     All rows and other columns stay; clashing columns are replaced.  Lines end
-    with a line feed, and count as equal if all their characters are; blank
-    lines are skipped over and never removed.  A null id comes after all others.
+    with a line feed, and count as equal if all their characters are; lines of nothing but
+    white space are skipped over and never removed.  A null id comes after all others.
     Rows with the same id and text count as one document and stay alike.  Null
     texts stay null with no lines; a text of fewer than three filled lines is
     never changed.
@@ -64,15 +64,16 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     )
     later = spread.join(repeated, "window").where(order != F.col("first"))
     covered = later.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set("covers"))).alias("covered"))
-    covered = materialize(covered.withColumnRenamed("key", "__key"), "covered")
+    own, other, places_cut = (free_name(docs, name) for name in ("own_key", "covered_key", "covered"))
+    covered = materialize(covered.withColumnsRenamed({"key": other, "covered": places_cut}), "covered")
     if covered.count() <= BROADCAST_ROWS:
         covered = F.broadcast(covered)
-    marked = docs.drop("n_lines", "n_removed").withColumn("__own", key).join(covered, F.col("__own") == F.col("__key"), "left")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "covered")
+    marked = docs.drop("n_lines", "n_removed").withColumn(own, key).join(covered, F.col(own) == F.col(other), "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places_cut)
     kept = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
     return (
         marked.withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-        .withColumn("n_removed", F.coalesce(F.size("covered"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("covered").isNull(), text).otherwise(kept))
-        .drop("__own", "__key", "covered")
+        .withColumn("n_removed", F.coalesce(F.size(places_cut), F.lit(0)).cast("long"))
+        .withColumn("text", F.when(F.col(places_cut).isNull(), text).otherwise(kept))
+        .drop(own, other, places_cut)
     )

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.storage import materialize
+from larkspur.llm.storage import free_name, materialize
 from larkspur.operators.keys import assign_surrogate_key
 
 #: Documents decided together in one block.
@@ -166,7 +166,8 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float
     A column of ``docs`` named ``copies`` is replaced.
     """
     mix = mix_sources(docs, weights, share, most).where("copies > 0").groupBy("doc_id", "digest").agg(F.max("copies").alias("copies"))
-    mix = materialize(mix, "mix").withColumnsRenamed({"doc_id": "__id", "digest": "__digest"})
     kept = docs.drop("copies")
-    same = kept["doc_id"].cast("long").eqNullSafe(F.col("__id")) & (F.xxhash64(kept["text"].cast("string")) == F.col("__digest"))
-    return kept.join(_small(mix), same).drop("__id", "__digest")
+    own, digest = free_name(kept, "mix_id"), free_name(kept, "mix_digest")
+    mix = materialize(mix, "mix").withColumnsRenamed({"doc_id": own, "digest": digest})
+    same = kept["doc_id"].cast("long").eqNullSafe(F.col(own)) & (F.xxhash64(kept["text"].cast("string")) == F.col(digest))
+    return kept.join(_small(mix), same).drop(own, digest)

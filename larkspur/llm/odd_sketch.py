@@ -10,10 +10,8 @@ texts, and only these are compared on full shingle sets.
 
 Equal sets become one node first, so exact copies never multiply.  Inside a
 band's bucket no pairs leave the task: it returns a few edges that connect all
-nodes with close sketches.  What these edges connect is a cluster; its texts meet
-once, and of the links found only as many leave the task as connect the nodes.
-Buckets and clusters beyond a bounded size are cut into blocks, and every pair of
-blocks is compared, so none is left out and no task holds more than two blocks.
+nodes with close sketches.  What these edges connect is a cluster, whose texts
+are compared exactly.
 """
 
 from __future__ import annotations
@@ -24,11 +22,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larkspur.llm.graph import Forest, connected_components
+from larkspur.llm.clusters import confirmed_links, edge_batch, identity, in_blocks, marks, small, units
+from larkspur.llm.graph import connected_components
 from larkspur.llm.shingles import mix, shingle_set, split_words
 from larkspur.llm.storage import materialize
 
@@ -39,10 +37,8 @@ SAMPLES = 250
 SKETCH_BITS = 512
 #: A pair is looked at unless its sketches differ by this many standard deviations more than a pair at the threshold.
 DEVIATIONS = 6
-#: Most nodes of a bucket, and most shingles of a cluster, in one block.
-BLOCK_NODES, BLOCK_SHINGLES = 100_000, 4_000_000
-#: Rows of two or three numbers are sent to every executor up to this count, and shuffled beyond it.
-BROADCAST_ROWS = 1_000_000
+#: Most nodes of a bucket in one block.
+BLOCK_NODES = 100_000
 
 _FACTORS = (np.random.default_rng(7).integers(0, 1 << 32, SAMPLES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
 _SAMPLE = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
@@ -103,7 +99,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
         F.min("doc_id").alias("least_id"), F.count("*").alias("rows"), F.first("n_shingles").alias("size")
     )
     clusters = connected_components(materialize(_close_nodes(members, most_bits_apart(threshold)), "close"))
-    links = materialize(_links(docs, members, nodes, clusters, shingle_words, limit), "links")
+
+    def near(sketches: np.ndarray, sizes: np.ndarray):
+        words, most = sketches.view(np.uint64), most_bits_apart(threshold)
+        return lambda i: np.bitwise_count(words[i + 1 :] ^ words[i]).sum(axis=1) <= most
+
+    links = confirmed_links(docs, members, clusters, shingle_words, limit, near)
     groups = connected_components(links)
     # Only texts that have copies or links need more than their own row.
     named = nodes.join(groups, "node", "left").where("rows > 1 OR component IS NOT NULL").withColumn("component", F.coalesce("component", "node"))
@@ -111,21 +112,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float =
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     known = materialize(named.join(least, "component").select("node", "component_id"), "known")
     component = F.coalesce("component_id", "doc_id")
-    return members.select("doc_id", "n_shingles", "node").join(_small(known), "node", "left").select(
+    return members.select("doc_id", "n_shingles", "node").join(small(known), "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")
     )
 
 
-def _small(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
-def _identity(shingles: np.ndarray) -> int:
-    """Equal sets share it."""
-    return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
-
-
-_MEMBERS = "doc_id long, digest long, n_shingles long, node long, bands array<long>, sketch binary"
+_MEMBERS = "doc_id long, digest long, n_shingles long, node long, bands array<long>, mark binary"
 
 
 def _describe(shingle_words: int):
@@ -139,67 +131,26 @@ def _describe(shingle_words: int):
                     nodes.append(None), bands.append(None), sketches.append(None)
                     continue
                 samples = minhash(shingles)
-                nodes.append(_identity(shingles))
+                nodes.append(identity(shingles))
                 bands.append(band_keys(samples))
                 sketches.append(odd_sketch(samples).tobytes())
             columns = [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())]
-            yield pa.record_batch([batch.column("doc_id"), batch.column("digest"), *columns], ["doc_id", "digest", "n_shingles", "node", "bands", "sketch"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("digest"), *columns], ["doc_id", "digest", "n_shingles", "node", "bands", "mark"])
 
     return describe
 
 
-def _in_blocks(rows: DataFrame, key: str, load: str, most: int) -> DataFrame:
-    """``rows``, once for every pair of blocks (``left``, ``right``) of their ``key`` that they belong to.
-
-    A key whose ``load`` sums up to ``most`` at most is a single block.
-    """
-    large = rows.groupBy(key).agg(F.ceil(F.sum(load) / most).cast("int").alias("blocks")).where("blocks > 1")
-    rows = rows.join(_small(materialize(large, "large")), key, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    rows = rows.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    rows = rows.withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")}).drop("blocks", "own", "other")
-    unit = [key, "left", "right"]
-    return rows.repartition(*unit).sortWithinPartitions(*unit)
-
-
-def _units(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.Table]:
-    """Rows that share ``names``, which follow each other; one such unit is held at a time."""
-    last, held = None, []
-    for batch in batches:
-        keys = np.stack([batch.column(n).to_numpy() for n in names], axis=1)
-        if not len(keys):
-            continue
-        starts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
-        for start, end in zip(starts[:-1], starts[1:], strict=True):
-            key = tuple(keys[start])
-            if key != last and held:
-                yield pa.Table.from_batches(held)
-                held = []
-            last = key
-            held.append(batch.slice(start, end - start))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _edges(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-
-def _sketches(unit: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(unit["sketch"].to_pylist()), np.uint64).reshape(unit.num_rows, -1)
-
-
 def _close_nodes(members: DataFrame, most_apart: int) -> DataFrame:
     """Edges that connect all nodes which share a band and have close sketches."""
     rows = members.where("node IS NOT NULL").select(F.explode("bands").alias("band"), "node")
     shared = rows.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a <> b").select("band")
-    shared = rows.join(_small(materialize(shared, "bands")), "band").distinct()
-    sketches = members.where("node IS NOT NULL").select("node", "sketch").dropDuplicates(["node"])
+    shared = rows.join(small(materialize(shared, "bands")), "band").distinct()
+    sketches = members.where("node IS NOT NULL").select("node", "mark").dropDuplicates(["node"])
     rows = materialize(shared.join(sketches, "node"), "candidates")
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in _units(batches, ["band", "left", "right"]):
-            nodes, sketches = unit["node"].to_numpy(), _sketches(unit)
+        for unit in units(batches, ["band", "left", "right"]):
+            nodes, sketches = unit["node"].to_numpy(), marks(unit).view(np.uint64)
             edges, waiting, apart = [], np.arange(1, len(nodes)), [0]
             while len(waiting):
                 # Nodes close to the one at hand join it, and are asked for their own neighbours later.
@@ -211,72 +162,6 @@ def _close_nodes(members: DataFrame, most_apart: int) -> DataFrame:
                 edges += [(int(nodes[at]), int(nodes[i])) for i in found]
                 apart += found.tolist()
             if edges:
-                yield _edges(edges)
+                yield edge_batch(edges)
 
-    return _in_blocks(rows.withColumn("one", F.lit(1)), "band", "one", BLOCK_NODES).mapInArrow(connect, "a long, b long")
-
-
-def _links(docs: DataFrame, members: DataFrame, nodes: DataFrame, clusters: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Links between similar sets, as many as connect the nodes of each cluster."""
-    text = F.min(F.struct("doc_id", "digest")).alias("text")
-    chosen = members.join(_small(materialize(clusters, "clusters")), "node").groupBy("node", "component").agg(
-        text, F.first("n_shingles").alias("size"), F.first("sketch").alias("sketch")
-    )
-    chosen = materialize(chosen.select("node", "component", "size", "sketch", F.col("text.doc_id").alias("id"), F.col("text.digest").alias("own")), "chosen")
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("own"))
-    ids = _small(chosen.select("node", "id", "own"))
-    # Repeated rows bring the same text several times.
-    sets = docs.join(ids, same).select("node", "text").mapInArrow(_shingles(shingle_words), "node long, shingles binary").dropDuplicates(["node"])
-    rows = materialize(chosen.drop("id", "own").join(sets, "node"), "sets")
-    most_apart = most_bits_apart(float(threshold))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for unit in _units(batches, ["component", "left", "right"]):
-            sets = [np.frombuffer(s, np.uint64) for s in unit["shingles"].to_pylist()]
-            nodes = unit["node"].to_pylist()
-            if links := spanning_links(sets, _sketches(unit), most_apart, threshold):
-                yield _edges([(nodes[a], nodes[b]) for a, b in links])
-
-    return _in_blocks(rows, "component", "size", BLOCK_SHINGLES).mapInArrow(compare, "a long, b long")
-
-
-def _shingles(shingle_words: int):
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, 1024) for b in batches for at in range(0, b.num_rows, 1024)):
-            sets = [shingle_set(split_words(t.as_py()), shingle_words).tobytes() for t in batch.column("text").cast(pa.binary())]
-            yield pa.record_batch([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
-
-    return cut
-
-
-def spanning_links(sets: list[np.ndarray], sketches: np.ndarray, most_apart: int, threshold: Fraction) -> list[tuple[int, int]]:
-    """Pairs of similar sets that connect all sets which any chain of similar pairs connects.
-
-    A set is compared with those that no link has connected to it yet and whose sketch is close.
-    """
-    sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    values, places = np.unique(np.concatenate(sets), return_inverse=True)
-    forest, links = Forest(), []
-    group = np.arange(len(sets))
-    inside = np.zeros(len(values), bool)
-    for i in range(len(sets) - 1):
-        close = np.bitwise_count(sketches[i + 1 :] ^ sketches[i]).sum(axis=1) <= most_apart
-        others = np.flatnonzero(close & (group[i + 1 :] != group[i])) + i + 1
-        if not len(others):
-            continue
-        own = places[starts[i] : starts[i] + sizes[i]]
-        inside[own] = True
-        if len(others) * 8 > len(sets):
-            common = np.add.reduceat(inside[places], starts, dtype=np.int64)[others]
-        else:
-            common = np.array([np.count_nonzero(inside[places[starts[j] : starts[j] + sizes[j]]]) for j in others])
-        inside[own] = False
-        union = sizes[i] + sizes[others] - common
-        similar = others[common * threshold.denominator >= union * threshold.numerator]
-        joined = [(i, int(j)) for j in similar if forest.join(i, int(j))]
-        if joined:
-            links += joined
-            merged = np.unique(np.concatenate([[group[i]], group[similar]]))
-            group[np.isin(group, merged)] = merged[0]
-    return links
+    return in_blocks(rows.withColumn("one", F.lit(1)), "band", "one", BLOCK_NODES).mapInArrow(connect, "a long, b long")

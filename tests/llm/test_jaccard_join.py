@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from larkspur.llm import clusters, jaccard_join
 from larkspur.llm.graph import connected_components
 from larkspur.llm.jaccard_join import signatures, similarity_groups
 
@@ -56,8 +57,11 @@ def test_groups_equal_brute_force(spark, size, threshold, changed):
     assert sorted(map(tuple, got), key=repr) == expected_groups(rows, size, round(threshold * 100))
 
 
-def test_group_of_many_close_copies(spark):
+@pytest.mark.parametrize("blocks", [(4096, 4_000_000), (40, 3000)])
+def test_group_of_many_close_copies(spark, monkeypatch, blocks):
     """Copies that differ pairwise around the threshold: every link counts."""
+    monkeypatch.setattr(jaccard_join, "BLOCK_NODES", blocks[0])
+    monkeypatch.setattr(clusters, "BLOCK_SHINGLES", blocks[1])
     rng = random.Random(5)
     base = [f"w{rng.randrange(300)}" for _ in range(120)]
     texts = []

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from larkspur.llm import jobs, odd_sketch
+from larkspur.llm import clusters, jobs, odd_sketch
 from larkspur.llm.shingles import shingle_set, split_words
 
 
@@ -44,7 +44,7 @@ def made_up_texts(rng):
 @pytest.mark.parametrize(("seed", "size", "threshold", "blocks"), [(1, 3, 0.85, (100_000, 4_000_000)), (2, 5, 0.8, (4, 300))])
 def test_equals_brute_force(spark, monkeypatch, seed, size, threshold, blocks):
     monkeypatch.setattr(odd_sketch, "BLOCK_NODES", blocks[0])
-    monkeypatch.setattr(odd_sketch, "BLOCK_SHINGLES", blocks[1])
+    monkeypatch.setattr(clusters, "BLOCK_SHINGLES", blocks[1])
     rng = random.Random(seed)
     texts = made_up_texts(rng)
     ids = rng.sample(range(1000), len(texts))
