@@ -216,7 +216,8 @@ def _grouped_members(docs: DataFrame, shingle_words: int, threshold: float) -> D
     signed = docs.mapInArrow(sign, "signature long, node long")
     shared = materialize(_shared(signed, limit), "shared")
     first = F.min("node").over(Window.partitionBy("signature"))
-    clusters = connected_components(shared.where("common").select(F.col("node").alias("a"), first.alias("b")))
+    # A node has edges for many signatures; dealt by node, they shrink to one at once.
+    clusters = connected_components(shared.where("common").select(F.col("node").alias("a"), first.alias("b")).repartition("a"))
     nodes = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("mark").alias("mark"))
     # Written first, or tasks would run two Python workers, one for outlines and one for trees.
     rare = materialize(_close_pairs(nodes, shared.where("NOT common"), limit), "pairs")
