@@ -17,6 +17,42 @@ from larkspur.operators.joins import keyed_join
 from larkspur.operators.keys import assign_surrogate_key, known_rows
 from larkspur.operators.rows import current_rows, project_rename
 
+#: Columns of the gold tables and what they are called in silver.
+CUSTOMERS = {
+    "customer_id": "cst_id",
+    "customer_number": "cst_key",
+    "first_name": "cst_firstname",
+    "last_name": "cst_lastname",
+    "country": "cntry",
+    "marital_status": "cst_material_status",
+    "gender": "gender",
+    "birthdate": "bdate",
+    "create_date": "cst_create_date",
+}
+PRODUCTS = {
+    "product_id": "prd_id",
+    "product_number": "prd_key",
+    "product_name": "prd_nm",
+    "category_id": "cat_id",
+    "category": "cat",
+    "subcategory": "subcat",
+    "maintenance": "maintenance",
+    "cost": "prd_cost",
+    "product_line": "prd_line",
+    "start_date": "prd_start_dt",
+}
+SALES = {
+    "order_number": "sls_ord_num",
+    "product_key": "product_key",
+    "customer_key": "customer_key",
+    "order_date": "sls_order_dt",
+    "shipping_date": "sls_ship_dt",
+    "due_date": "sls_due_dt",
+    "sales_amount": "sls_sales",
+    "quantity": "sls_quantity",
+    "price": "sls_price",
+}
+
 
 class Gold(NamedTuple):
     dim_customers: DataFrame
@@ -35,20 +71,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     loc = locations.select(F.col("cid").alias("__l_cid"), F.col("cntry"))
     joined = keyed_join(customers, demo, "cst_key", "__d_cid", "left")
     joined = keyed_join(joined, loc, "cst_key", "__l_cid", "left")
-    rows = project_rename(
-        joined,
-        {
-            "customer_id": "cst_id",
-            "customer_number": "cst_key",
-            "first_name": "cst_firstname",
-            "last_name": "cst_lastname",
-            "country": "cntry",
-            "marital_status": "cst_material_status",
-            "gender": prefer_source("cst_gndr", "gen"),
-            "birthdate": "bdate",
-            "create_date": "cst_create_date",
-        },
-    )
+    rows = project_rename(joined.withColumn("gender", prefer_source("cst_gndr", "gen")), CUSTOMERS)
     return assign_surrogate_key(rows, ["customer_id"], "customer_key")
 
 
@@ -59,21 +82,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("id").alias("__cat_id"), F.col("cat"), F.col("subcat"), F.col("maintenance")
     )
     joined = keyed_join(current, cats, "cat_id", "__cat_id", "left")
-    rows = project_rename(
-        joined,
-        {
-            "product_id": "prd_id",
-            "product_number": "prd_key",
-            "product_name": "prd_nm",
-            "category_id": "cat_id",
-            "category": "cat",
-            "subcategory": "subcat",
-            "maintenance": "maintenance",
-            "cost": "prd_cost",
-            "product_line": "prd_line",
-            "start_date": "prd_start_dt",
-        },
-    )
+    rows = project_rename(joined, PRODUCTS)
     return assign_surrogate_key(rows, ["start_date", "product_number"], "product_key")
 
 
@@ -87,20 +96,7 @@ def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFra
     cust = customers_dim.select(F.col("customer_id").alias("__cid"), F.col("customer_key"))
     joined = keyed_join(sales, prod, "sls_prd_key", "__pn", "left", small_rows=known_rows(products_dim))
     joined = keyed_join(joined, cust, "sls_cust_id", "__cid", "left", small_rows=known_rows(customers_dim))
-    return project_rename(
-        joined,
-        {
-            "order_number": "sls_ord_num",
-            "product_key": "product_key",
-            "customer_key": "customer_key",
-            "order_date": "sls_order_dt",
-            "shipping_date": "sls_ship_dt",
-            "due_date": "sls_due_dt",
-            "sales_amount": "sls_sales",
-            "quantity": "sls_quantity",
-            "price": "sls_price",
-        },
-    )
+    return project_rename(joined, SALES)
 
 
 def build_star(

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.plans import silver
+from larkspur.plans import gold, silver
 from larkspur.plans.pipeline import load_silver
 from larkspur.schemas import BRONZE_TABLES, GOLD
 from larkspur.sources.published import publish_tables
@@ -28,28 +28,26 @@ from larkspur.sources.tables import TableStore
 #: Customer ids in one block of the numbering.
 BLOCK_IDS = 100_000
 
-_CUSTOMERS = """
-SELECT cst_id AS customer_id, cst_key AS customer_number, cst_firstname AS first_name, cst_lastname AS last_name,
-    home.cntry AS country, cst_material_status AS marital_status,
-    CASE WHEN cst_gndr = 'n/a' THEN COALESCE(born.gen, 'n/a') ELSE COALESCE(cst_gndr, born.gen, 'n/a') END AS gender,
-    born.bdate AS birthdate, cst_create_date AS create_date
-FROM silver_crm_cust_info
-    LEFT JOIN silver_erp_cust_az12 AS born ON born.cid = cst_key
-    LEFT JOIN silver_erp_loc_a101 AS home ON home.cid = cst_key
-"""
 
-_PRODUCTS = """
-SELECT prd_id AS product_id, prd_key AS product_number, prd_nm AS product_name, cat_id AS category_id,
-    cat AS category, subcat AS subcategory, maintenance, prd_cost AS cost, prd_line AS product_line, prd_start_dt AS start_date
-FROM (SELECT * FROM silver_crm_prd_info WHERE prd_end_dt IS NULL) LEFT JOIN silver_erp_px_cat_g1v2 ON id = cat_id
-"""
+def _select(columns: dict[str, str]) -> str:
+    return ", ".join(f"{source} AS {name}" for name, source in columns.items())
+
 
-_SALES = """
-SELECT sls_ord_num AS order_number, product_key, customer_key, sls_order_dt AS order_date, sls_ship_dt AS shipping_date,
-    sls_due_dt AS due_date, sls_sales AS sales_amount, sls_quantity AS quantity, sls_price AS price
-FROM silver_crm_sales_details
-    LEFT JOIN (SELECT product_key, product_number FROM dim_products) ON product_number = sls_prd_key
-    LEFT JOIN (SELECT customer_key, customer_id FROM dim_customers) ON customer_id = sls_cust_id
+#: As in ``larkspur.functions.cleanse.prefer_source``.
+_GENDER = "COALESCE(NULLIF(cst_gndr, 'n/a'), gen, 'n/a')"
+_CUSTOMERS = f"""
+SELECT {_select(gold.CUSTOMERS | {"gender": _GENDER})} FROM silver_crm_cust_info
+LEFT JOIN (SELECT cid AS born, bdate, gen FROM silver_erp_cust_az12) ON born = cst_key
+LEFT JOIN (SELECT cid AS lives, cntry FROM silver_erp_loc_a101) ON lives = cst_key
+"""
+_PRODUCTS = f"""
+SELECT {_select(gold.PRODUCTS)} FROM (SELECT * FROM silver_crm_prd_info WHERE prd_end_dt IS NULL)
+LEFT JOIN silver_erp_px_cat_g1v2 ON id = cat_id
+"""
+_SALES = f"""
+SELECT {_select(gold.SALES)} FROM silver_crm_sales_details
+LEFT JOIN (SELECT product_key, product_number FROM dim_products) ON product_number = sls_prd_key
+LEFT JOIN (SELECT customer_key, customer_id FROM dim_customers) ON customer_id = sls_cust_id
 """
 
 

@@ -1,9 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what each job returns.
 
-Each ``<job>.sql`` file holds the final SELECT of one job.  The shared layers
-are CTE lists in ``extract_layer.sql`` and ``gold_layer.sql``; the raw tables
-are expected as views named after them, and cleansed rows as views whose names
-start with ``s_``.  Tests compare the Spark jobs with these statements over the
+Each ``<job>.sql`` file holds the final SELECT of one job.  The shared layer
+of delivered rows is a CTE list in ``extract_layer.sql``; the raw tables are
+expected as views named after them, cleansed rows as views whose names start
+with ``s_``, and the gold star as views whose names start with ``g_``.  Tests compare the Spark jobs with these statements over the
 same tables.
 """
 
@@ -13,7 +13,7 @@ import re
 from importlib import resources
 
 # Each shared layer and how the names of its tables start.
-_LAYERS = {"extract_layer": "e_", "gold_layer": "g_"}
+_LAYERS = {"extract_layer": "e_"}
 
 
 def _read(name: str) -> str:
@@ -27,8 +27,8 @@ def with_layers(body: str) -> str:
 
 
 def over_raw_tables(statements: dict[str, str]) -> dict[str, str]:
-    """Those of ``statements`` that need no cleansed rows."""
-    return {name: sql for name, sql in statements.items() if not re.search(r"\bs_\w+", sql)}
+    """Those of ``statements`` that need no cleansed rows and no gold tables."""
+    return {name: sql for name, sql in statements.items() if not re.search(r"\b[gs]_\w+", sql)}
 
 
 def reference_sql() -> dict[str, str]:

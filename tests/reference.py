@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 from collections import Counter
+from functools import lru_cache
 
 import duckdb
 
 from larkspur.plans.sql import with_layers
+from tests.gold_rules import gold_tables
 from tests.silver_rules import clean_sales, silver_tables
 
 RAW_TABLES = (
@@ -22,11 +24,16 @@ RAW_TABLES = (
 )
 
 
+@lru_cache(maxsize=4)
+def star_tables(folder: str) -> dict:
+    return gold_tables(silver_tables(folder))
+
+
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for t in RAW_TABLES:
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    for name, rows in silver_tables(folder).items():
+    for name, rows in (silver_tables(folder) | star_tables(folder)).items():
         con.register(name, rows)
     if "s_delivered_sales" in sql:
         con.register("s_delivered_sales", clean_sales(con.sql(with_layers("SELECT * FROM e_sales_rows")).to_arrow_table()))
