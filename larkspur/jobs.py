@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larkspur.plans import checks, gold, reports, silver
+from larkspur.operators.keys import known_rows, remember_rows
+from larkspur.plans import checks, gold, reports, silver, totals
 from larkspur.sources.tables import read_source
 
 AS_OF = silver.DEFAULT_AS_OF
@@ -28,19 +29,24 @@ def _silver(spark: SparkSession, source_dir: str, name: str, as_of: dt.datetime
     return silver.SILVER_TRANSFORMS[name](_raw(spark, source_dir, name), as_of)
 
 
+def _silver_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
+    return [_silver(spark, source_dir, name) for name in names]
+
+
+def _customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.customer_rows(*_silver_tables(spark, source_dir, "crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
+
+
+def _product_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return gold.product_rows(*_silver_tables(spark, source_dir, "crm_prd_info", "erp_px_cat_g1v2"))
+
+
 def _dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.dim_customers(
-        _silver(spark, source_dir, "crm_cust_info"),
-        _silver(spark, source_dir, "erp_cust_az12"),
-        _silver(spark, source_dir, "erp_loc_a101"),
-    )
+    return gold.dim_customers(*_silver_tables(spark, source_dir, "crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
 
 
 def _dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.dim_products(
-        _silver(spark, source_dir, "crm_prd_info"),
-        _silver(spark, source_dir, "erp_px_cat_g1v2"),
-    )
+    return gold.dim_products(*_silver_tables(spark, source_dir, "crm_prd_info", "erp_px_cat_g1v2"))
 
 
 def _star(spark: SparkSession, source_dir: str) -> gold.Gold:
@@ -53,6 +59,37 @@ def _star(spark: SparkSession, source_dir: str) -> gold.Gold:
     return gold.Gold(dc, dp, fact)
 
 
+def _repeated_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return totals.repeated_members(_customer_rows(spark, source_dir), "customer_id")
+
+
+def _repeated_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return totals.repeated_members(_product_rows(spark, source_dir), "product_number")
+
+
+def _period_totals(spark: SparkSession, source_dir: str, period: str) -> DataFrame:
+    repeated = [_repeated_customers(spark, source_dir), _repeated_products(spark, source_dir)]
+    return totals.sales_totals(_silver(spark, source_dir, "crm_sales_details"), repeated, period=period)
+
+
+def _customer_totals(
+    spark: SparkSession, source_dir: str, customers: DataFrame | None = None, period: str | None = None, per_order: bool = False
+) -> DataFrame:
+    """Totals per row of the customer dimension; without ``customers`` its rows get keys only to be counted."""
+    if customers is None:
+        members = totals.row_keys(_customer_rows(spark, source_dir), "customer_id", "customer_key")
+    else:
+        members = remember_rows(customers.select("customer_id", "customer_key"), known_rows(customers))
+    sales = _silver(spark, source_dir, "crm_sales_details")
+    return totals.sales_totals(sales, [_repeated_products(spark, source_dir)], members, period, per_order)
+
+
+def _product_totals(spark: SparkSession, source_dir: str, products: DataFrame, period: str | None = None) -> DataFrame:
+    members = remember_rows(products.select("product_number", "product_key"), known_rows(products))
+    sales = _silver(spark, source_dir, "crm_sales_details")
+    return totals.sales_totals(sales, [_repeated_customers(spark, source_dir)], members, period)
+
+
 # Silver -----------------------------------------------------------------
 
 
@@ -116,44 +153,44 @@ def fact_sales_point_in_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_year_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, customers and quantity per year and month."""
-    return reports.sales_by_year_month(_star(spark, source_dir).fact_sales)
+    return reports.sales_by_year_month(_customer_totals(spark, source_dir, period="month"))
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, customers and quantity per month's first day."""
-    return reports.sales_by_period(_star(spark, source_dir).fact_sales, "month")
+    return reports.sales_by_period(_customer_totals(spark, source_dir, period="month"), "month")
 
 
 def sales_by_month_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, customers and quantity per 'yyyy-MMM' label, sorted as text."""
-    return reports.sales_by_period_label(_star(spark, source_dir).fact_sales)
+    return reports.sales_by_period_label(_customer_totals(spark, source_dir, period="month"))
 
 
 def cumulative_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly sales with running total and running mean price."""
-    return reports.cumulative_sales(_star(spark, source_dir).fact_sales, "year")
+    return reports.cumulative_sales(_period_totals(spark, source_dir, "year"), "year", "priced_lines")
 
 
 def cumulative_sales_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales with running total and running mean price."""
-    return reports.cumulative_sales(_star(spark, source_dir).fact_sales, "month")
+    return reports.cumulative_sales(_period_totals(spark, source_dir, "month"), "month", "priced_lines")
 
 
 def running_sales_within_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales with a running total restarting each year."""
-    return reports.running_sales_within_year(_star(spark, source_dir).fact_sales)
+    return reports.running_sales_within_year(_period_totals(spark, source_dir, "month"))
 
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly sales per product name against its mean and previous year."""
-    star = _star(spark, source_dir)
-    return reports.product_performance(star.fact_sales, star.dim_products)
+    products = _dim_products(spark, source_dir)
+    return reports.product_performance(_product_totals(spark, source_dir, products, "year"), products)
 
 
 def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category sales and their share of all sales."""
-    star = _star(spark, source_dir)
-    return reports.category_contribution(star.fact_sales, star.dim_products)
+    products = _dim_products(spark, source_dir)
+    return reports.category_contribution(_product_totals(spark, source_dir, products), products)
 
 
 def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -163,24 +200,24 @@ def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per VIP / Regular / New segment."""
-    return reports.customer_segments(_star(spark, source_dir).fact_sales)
+    return reports.customer_segments(_customer_totals(spark, source_dir), "last_order_date")
 
 
 def customer_spending(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: spending, first and last order, lifespan, segment."""
-    return reports.customer_spending(_star(spark, source_dir).fact_sales)
+    return reports.customer_spending(_customer_totals(spark, source_dir, _dim_customers(spark, source_dir)), "last_order_date")
 
 
 def top_customers(spark: SparkSession, source_dir: str, k: int = 100) -> DataFrame:
     """The k customers with the largest sales, ties kept."""
-    star = _star(spark, source_dir)
-    return reports.top_customers(star.fact_sales, star.dim_customers, k)
+    customers = _dim_customers(spark, source_dir)
+    return reports.top_customers(_customer_totals(spark, source_dir, customers), customers, k)
 
 
 def top_products_by_category(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The k best-selling products per category, ties kept."""
-    star = _star(spark, source_dir)
-    return reports.top_products_by_category(star.fact_sales, star.dim_products, k)
+    products = _dim_products(spark, source_dir)
+    return reports.top_products_by_category(_product_totals(spark, source_dir, products), products, k)
 
 
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,25 +227,25 @@ def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per customer country and year."""
-    star = _star(spark, source_dir)
-    return reports.sales_by_country_year(star.fact_sales, star.dim_customers)
+    customers = _dim_customers(spark, source_dir)
+    return reports.sales_by_country_year(_customer_totals(spark, source_dir, customers, "year"), customers)
 
 
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per category, subcategory and month."""
-    star = _star(spark, source_dir)
-    return reports.sales_by_category_month(star.fact_sales, star.dim_products)
+    products = _dim_products(spark, source_dir)
+    return reports.sales_by_category_month(_product_totals(spark, source_dir, products, "month"), products, "order_lines")
 
 
 def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly category sales against the previous year with sales."""
-    star = _star(spark, source_dir)
-    return reports.category_yoy_growth(star.fact_sales, star.dim_products)
+    products = _dim_products(spark, source_dir)
+    return reports.category_yoy_growth(_product_totals(spark, source_dir, products, "year"), products)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Active customers and sales per cohort month and order month."""
-    return reports.customer_cohorts(_star(spark, source_dir).fact_sales)
+    return reports.customer_cohorts(_customer_totals(spark, source_dir, period="month"))
 
 
 def shipping_delay_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,8 +260,8 @@ def customers_by_country_gender(spark: SparkSession, source_dir: str) -> DataFra
 
 def sales_by_product_line_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per product line and year."""
-    star = _star(spark, source_dir)
-    return reports.sales_by_product_line_year(star.fact_sales, star.dim_products)
+    products = _dim_products(spark, source_dir)
+    return reports.sales_by_product_line_year(_product_totals(spark, source_dir, products, "year"), products)
 
 
 def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -526,29 +563,33 @@ def approx_monthly_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales with an approximate distinct customer count."""
     from larkspur.plans import estimates
 
-    return estimates.approx_monthly_customers(_star(spark, source_dir).fact_sales)
+    return estimates.approx_monthly_customers(_customer_totals(spark, source_dir, period="month"))
 
 
 def approx_sales_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate line amount quantiles per category."""
     from larkspur.plans import estimates
 
-    star = _star(spark, source_dir)
-    return estimates.approx_sales_amount_quantiles(star.fact_sales, star.dim_products)
+    products = _dim_products(spark, source_dir)
+    amounts = totals.product_amounts(
+        _silver(spark, source_dir, "crm_sales_details"), [_repeated_customers(spark, source_dir)], products
+    )
+    return estimates.approx_sales_amount_quantiles(amounts, products)
 
 
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twelve-month linear-trend forecast of monthly sales."""
     from larkspur.plans import estimates
 
-    return estimates.monthly_sales_forecast(_star(spark, source_dir).fact_sales)
+    return estimates.monthly_sales_forecast(_period_totals(spark, source_dir, "month"))
 
 
 def customer_spend_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers grouped by k-means on spending, orders and lifespan."""
     from larkspur.plans import clusters
 
-    return clusters.customer_spend_clusters(_star(spark, source_dir).fact_sales)
+    orders = _customer_totals(spark, source_dir, _dim_customers(spark, source_dir), per_order=True)
+    return clusters.customer_spend_clusters(orders, last_date="last_order_date")
 
 
 def predict_repeat_customers(

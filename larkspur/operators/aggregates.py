@@ -29,9 +29,14 @@ def distinct_count(c: Column | str) -> Column:
     return F.count_distinct(_col(c))
 
 
+def integer_ratio(total: Column, count: Column) -> Column:
+    """``total / count`` truncated toward zero; NULL if the count is 0."""
+    return int_div(total, F.nullif(count, F.lit(0))).cast("long")
+
+
 def integer_avg(c: Column | str) -> Column:
     """Mean of the non-NULL values truncated toward zero; NULL if there are none."""
-    return int_div(F.sum(_col(c)), F.nullif(F.count(_col(c)), F.lit(0))).cast("long")
+    return integer_ratio(F.sum(_col(c)), F.count(_col(c)))
 
 
 def non_null_count(c: Column | str) -> Column:

@@ -60,8 +60,8 @@ class Gold(NamedTuple):
     fact_sales: DataFrame
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """CRM customers enriched with ERP birth date, gender and country.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """CRM customers enriched with ERP birth date, gender and country, not numbered yet.
 
     Every matching ERP row multiplies the customer's rows.  CRM gender wins
     unless it is 'n/a'; then ERP gender; then 'n/a'.  Country stays NULL
@@ -71,19 +71,27 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     loc = locations.select(F.col("cid").alias("__l_cid"), F.col("cntry"))
     joined = keyed_join(customers, demo, "cst_key", "__d_cid", "left")
     joined = keyed_join(joined, loc, "cst_key", "__l_cid", "left")
-    rows = project_rename(joined.withColumn("gender", prefer_source("cst_gndr", "gen")), CUSTOMERS)
-    return assign_surrogate_key(rows, ["customer_id"], "customer_key")
+    return project_rename(joined.withColumn("gender", prefer_source("cst_gndr", "gen")), CUSTOMERS)
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Current product versions (no end date) with category attributes."""
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension: ``customer_rows`` numbered by customer id."""
+    return assign_surrogate_key(customer_rows(customers, demographics, locations), ["customer_id"], "customer_key")
+
+
+def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Current product versions (no end date) with category attributes, not numbered yet."""
     current = current_rows(products, "prd_end_dt")
     cats = categories.select(
         F.col("id").alias("__cat_id"), F.col("cat"), F.col("subcat"), F.col("maintenance")
     )
     joined = keyed_join(current, cats, "cat_id", "__cat_id", "left")
-    rows = project_rename(joined, PRODUCTS)
-    return assign_surrogate_key(rows, ["start_date", "product_number"], "product_key")
+    return project_rename(joined, PRODUCTS)
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension: ``product_rows`` numbered by start date and product number."""
+    return assign_surrogate_key(product_rows(products, categories), ["start_date", "product_number"], "product_key")
 
 
 def fact_sales(sales: DataFrame, products_dim: DataFrame, customers_dim: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports over the gold star schema.
 
+A report takes the sales fact or totals of it (see ``totals``).  Where a report
+counts lines or looks at last dates, a parameter names the column of the totals.
 Every report aggregates first (partial aggregation before the shuffle) and
 applies windows only to the aggregated rows, whose count is bounded by the
 calendar, the category master or the number of products per name.
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larkspur.functions.labels import band, label_by_sign, month_span, percent_text, segment_customer
-from larkspur.operators.aggregates import integer_avg, top_k_with_ties
+from larkspur.operators.aggregates import integer_avg, integer_ratio, top_k_with_ties
 from larkspur.operators.joins import keyed_join, star_join
 from larkspur.operators.keys import known_rows
 from larkspur.operators.rows import filter_not_null, sort_rows
@@ -69,15 +71,16 @@ def sales_by_period_label(fact: DataFrame, pattern: str = "yyyy-MMM") -> DataFra
     )
 
 
-def cumulative_sales(fact: DataFrame, grain: str = "year") -> DataFrame:
+def cumulative_sales(fact: DataFrame, grain: str = "year", priced_lines: str | None = None) -> DataFrame:
     """Sales per period with a running total and a running integer mean of the
     period's integer-mean price (an unweighted mean of means)."""
+    mean_price = integer_avg("price") if priced_lines is None else integer_ratio(F.sum("price"), F.sum(priced_lines))
     periods = (
         _dated(fact)
         .groupBy(F.trunc("order_date", grain).alias("order_date"))
         .agg(
             F.sum("sales_amount").cast("long").alias("total_sales"),
-            integer_avg("price").alias("__avg_price"),
+            mean_price.alias("__avg_price"),
         )
     )
     periods = running_total(periods, "total_sales", ["order_date"], "running_total_sales")
@@ -157,13 +160,13 @@ def product_cost_segments(products: DataFrame) -> DataFrame:
     )
 
 
-def customer_spending(fact: DataFrame) -> DataFrame:
+def customer_spending(fact: DataFrame, last_date: str = "order_date") -> DataFrame:
     """Per customer key (NULL is one row): spending, first and last dated
     order, lifespan in months and segment."""
     per_customer = fact.groupBy("customer_key").agg(
         F.sum("sales_amount").cast("long").alias("total_spending"),
         F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
+        F.max(last_date).alias("last_order"),
     )
     return per_customer.select(
         "customer_key",
@@ -174,10 +177,10 @@ def customer_spending(fact: DataFrame) -> DataFrame:
     ).withColumn("customer_segment", segment_customer("lifespan", "total_spending"))
 
 
-def customer_segments(fact: DataFrame) -> DataFrame:
+def customer_segments(fact: DataFrame, last_date: str = "order_date") -> DataFrame:
     """Customers per segment; the NULL customer group counts 0."""
     return (
-        customer_spending(fact)
+        customer_spending(fact, last_date)
         .groupBy("customer_segment")
         .agg(F.count("customer_key").alias("total_customer"))
         .transform(lambda df: sort_rows(df, [F.col("total_customer").desc()]))
@@ -227,15 +230,16 @@ def sales_by_country_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_category_month(fact: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_category_month(fact: DataFrame, products: DataFrame, order_lines: str | None = None) -> DataFrame:
     """Sales, quantity and line count per category, subcategory and month."""
+    lines = F.count(F.lit(1)) if order_lines is None else F.sum(order_lines).cast("long")
     rows = _with_products(_dated(fact), products, ["category", "subcategory"])
     return rows.groupBy(
         "category", "subcategory", F.trunc("order_date", "month").alias("order_month")
     ).agg(
         F.sum("sales_amount").cast("long").alias("total_sales"),
         F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count(F.lit(1)).alias("order_lines"),
+        lines.alias("order_lines"),
     )
 
 
