@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.keys import known_rows, remember_rows
 from larkspur.plans import checks, gold, reports, silver, totals
+from larkspur.plans.pipeline import run_all
 from larkspur.sources.tables import read_source
 
 AS_OF = silver.DEFAULT_AS_OF
@@ -33,12 +34,9 @@ def _silver_tables(spark: SparkSession, source_dir: str, *names: str) -> list[Da
     return [_silver(spark, source_dir, name) for name in names]
 
 
-def _customer_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.customer_rows(*_silver_tables(spark, source_dir, "crm_cust_info", "erp_cust_az12", "erp_loc_a101"))
-
-
-def _product_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return gold.product_rows(*_silver_tables(spark, source_dir, "crm_prd_info", "erp_px_cat_g1v2"))
+def _customer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    names = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")
+    return gold.customer_row_counts(*_silver_tables(spark, source_dir, *names))
 
 
 def _dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,8 +48,6 @@ def _dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _star(spark: SparkSession, source_dir: str) -> gold.Gold:
-    from larkspur.plans.pipeline import run_all
-
     # The dimensions are independent; building them side by side overlaps
     # their numbering jobs.
     dc, dp = run_all([lambda: _dim_customers(spark, source_dir), lambda: _dim_products(spark, source_dir)])
@@ -60,15 +56,16 @@ def _star(spark: SparkSession, source_dir: str) -> gold.Gold:
 
 
 def _repeated_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return totals.repeated_members(_customer_rows(spark, source_dir), "customer_id")
+    return totals.repeated_members(_customer_row_counts(spark, source_dir))
 
 
 def _repeated_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return totals.repeated_members(_product_rows(spark, source_dir), "product_number")
+    tables = _silver_tables(spark, source_dir, "crm_prd_info", "erp_px_cat_g1v2")
+    return totals.repeated_members(gold.product_row_counts(*tables))
 
 
 def _period_totals(spark: SparkSession, source_dir: str, period: str) -> DataFrame:
-    repeated = [_repeated_customers(spark, source_dir), _repeated_products(spark, source_dir)]
+    repeated = run_all([lambda: _repeated_customers(spark, source_dir), lambda: _repeated_products(spark, source_dir)])
     return totals.sales_totals(_silver(spark, source_dir, "crm_sales_details"), repeated, period=period)
 
 
@@ -76,18 +73,23 @@ def _customer_totals(
     spark: SparkSession, source_dir: str, customers: DataFrame | None = None, period: str | None = None, per_order: bool = False
 ) -> DataFrame:
     """Totals per row of the customer dimension; without ``customers`` its rows get keys only to be counted."""
-    if customers is None:
-        members = totals.row_keys(_customer_rows(spark, source_dir), "customer_id", "customer_key")
-    else:
-        members = remember_rows(customers.select("customer_id", "customer_key"), known_rows(customers))
-    sales = _silver(spark, source_dir, "crm_sales_details")
-    return totals.sales_totals(sales, [_repeated_products(spark, source_dir)], members, period, per_order)
 
+    def members() -> DataFrame:
+        if customers is None:
+            return totals.row_keys(_customer_row_counts(spark, source_dir), "customer_key")
+        return remember_rows(customers.select("customer_id", "customer_key"), known_rows(customers))
 
-def _product_totals(spark: SparkSession, source_dir: str, products: DataFrame, period: str | None = None) -> DataFrame:
+    keyed, repeated = run_all([members, lambda: _repeated_products(spark, source_dir)])
+    return totals.sales_totals(_silver(spark, source_dir, "crm_sales_details"), [repeated], keyed, period, per_order)
+
+
+def _product_totals(spark: SparkSession, source_dir: str, period: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Totals per row of the product dimension, and the dimension."""
+    products, repeated = run_all(
+        [lambda: _dim_products(spark, source_dir), lambda: _repeated_customers(spark, source_dir)]
+    )
     members = remember_rows(products.select("product_number", "product_key"), known_rows(products))
-    sales = _silver(spark, source_dir, "crm_sales_details")
-    return totals.sales_totals(sales, [_repeated_customers(spark, source_dir)], members, period)
+    return totals.sales_totals(_silver(spark, source_dir, "crm_sales_details"), [repeated], members, period), products
 
 
 # Silver -----------------------------------------------------------------
@@ -183,14 +185,14 @@ def running_sales_within_year(spark: SparkSession, source_dir: str) -> DataFrame
 
 def product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly sales per product name against its mean and previous year."""
-    products = _dim_products(spark, source_dir)
-    return reports.product_performance(_product_totals(spark, source_dir, products, "year"), products)
+    sold, products = _product_totals(spark, source_dir, "year")
+    return reports.product_performance(sold, products)
 
 
 def category_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Category sales and their share of all sales."""
-    products = _dim_products(spark, source_dir)
-    return reports.category_contribution(_product_totals(spark, source_dir, products), products)
+    sold, products = _product_totals(spark, source_dir)
+    return reports.category_contribution(sold, products)
 
 
 def product_cost_segments(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -216,8 +218,8 @@ def top_customers(spark: SparkSession, source_dir: str, k: int = 100) -> DataFra
 
 def top_products_by_category(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     """The k best-selling products per category, ties kept."""
-    products = _dim_products(spark, source_dir)
-    return reports.top_products_by_category(_product_totals(spark, source_dir, products), products, k)
+    sold, products = _product_totals(spark, source_dir)
+    return reports.top_products_by_category(sold, products, k)
 
 
 def order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -233,14 +235,14 @@ def sales_by_country_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_category_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per category, subcategory and month."""
-    products = _dim_products(spark, source_dir)
-    return reports.sales_by_category_month(_product_totals(spark, source_dir, products, "month"), products, "order_lines")
+    sold, products = _product_totals(spark, source_dir, "month")
+    return reports.sales_by_category_month(sold, products, "order_lines")
 
 
 def category_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Yearly category sales against the previous year with sales."""
-    products = _dim_products(spark, source_dir)
-    return reports.category_yoy_growth(_product_totals(spark, source_dir, products, "year"), products)
+    sold, products = _product_totals(spark, source_dir, "year")
+    return reports.category_yoy_growth(sold, products)
 
 
 def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,8 +262,8 @@ def customers_by_country_gender(spark: SparkSession, source_dir: str) -> DataFra
 
 def sales_by_product_line_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales per product line and year."""
-    products = _dim_products(spark, source_dir)
-    return reports.sales_by_product_line_year(_product_totals(spark, source_dir, products, "year"), products)
+    sold, products = _product_totals(spark, source_dir, "year")
+    return reports.sales_by_product_line_year(sold, products)
 
 
 def inactive_customers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -74,6 +74,17 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     return project_rename(joined.withColumn("gender", prefer_source("cst_gndr", "gen")), CUSTOMERS)
 
 
+def customer_row_counts(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """``n_rows``, how many rows ``customer_rows`` has for each ``customer_id``, from the keys alone."""
+    sides = demographics.select("cid", F.lit(1).alias("side")).unionAll(locations.select("cid", F.lit(2).alias("side")))
+    repeated = sides.groupBy("cid", "side").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    times = repeated.groupBy("cid").agg(F.product("n").cast("long").alias("times"))
+    joined = customers.select("cst_id", "cst_key").join(times, F.col("cst_key") == F.col("cid"), "left")
+    return joined.where("cst_id IS NOT NULL").groupBy(F.col("cst_id").alias("customer_id")).agg(
+        F.sum(F.coalesce("times", F.lit(1))).alias("n_rows")
+    )
+
+
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension: ``customer_rows`` numbered by customer id."""
     return assign_surrogate_key(customer_rows(customers, demographics, locations), ["customer_id"], "customer_key")
@@ -89,6 +100,11 @@ def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     return project_rename(joined, PRODUCTS)
 
 
+def product_row_counts(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """``n_rows``, how many rows ``product_rows`` has for each ``product_number``."""
+    return product_rows(products, categories).groupBy("product_number").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
 def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension: ``product_rows`` numbered by start date and product number."""
     return assign_surrogate_key(product_rows(products, categories), ["start_date", "product_number"], "product_key")

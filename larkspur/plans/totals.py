@@ -18,28 +18,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larkspur.operators.joins import DEFAULT_MAX_BROADCAST_ROWS, keyed_join
-from larkspur.operators.keys import known_rows
+from larkspur.operators.keys import known_rows, remember_rows
+from larkspur.session import checkpoint_root
 
 #: Column of the sales lines that refers to each natural key.
 LINE_KEYS = {"customer_id": "sls_cust_id", "product_number": "sls_prd_key"}
 
 
-def _row_counts(rows: DataFrame, natural_key: str) -> DataFrame:
-    known = rows.where(F.col(natural_key).isNotNull())
-    return known.groupBy(natural_key).agg(F.count(F.lit(1)).alias("__rows"))
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once, with their number known."""
+    checkpoint_root(rows.sparkSession)
+    stored = rows.checkpoint()
+    return remember_rows(stored, stored.count())
 
 
-def repeated_members(rows: DataFrame, natural_key: str) -> DataFrame:
-    """Natural keys that stand in more than one row of a dimension, with ``__rows``, how many."""
-    return _row_counts(rows, natural_key).where("__rows > 1")
+def repeated_members(row_counts: DataFrame) -> DataFrame:
+    """Of a natural key and ``n_rows``, its rows in a dimension, the keys with more than one row."""
+    return _stored(row_counts.where("n_rows > 1"))
 
 
-def row_keys(rows: DataFrame, natural_key: str, key: str) -> DataFrame:
+def row_keys(row_counts: DataFrame, key: str) -> DataFrame:
     """A ``key`` for each row of a dimension, for counting rows without numbering them all."""
-    copies = F.explode(F.sequence(F.lit(1), F.col("__rows").cast("int"))).alias("__copy")
-    return _row_counts(rows, natural_key).select(natural_key, copies).select(
-        natural_key, F.struct(natural_key, "__copy").alias(key)
-    )
+    natural_key = row_counts.columns[0]
+    copies = F.explode(F.sequence(F.lit(1), F.col("n_rows").cast("int"))).alias("copy")
+    return _stored(row_counts.select(natural_key, copies).select(natural_key, F.struct(natural_key, "copy").alias(key)))
 
 
 def _with_repeats(sales: DataFrame, repeated: Sequence[DataFrame]) -> DataFrame:
@@ -47,8 +49,8 @@ def _with_repeats(sales: DataFrame, repeated: Sequence[DataFrame]) -> DataFrame:
     times = F.lit(1).cast("long")
     for i, members in enumerate(repeated):
         natural_key = members.columns[0]
-        members = members.select(F.col(natural_key).alias(f"__key{i}"), F.col("__rows").alias(f"__rows{i}"))
-        sales = keyed_join(sales, members, LINE_KEYS[natural_key], f"__key{i}", "left")
+        named = members.select(F.col(natural_key).alias(f"__key{i}"), F.col("n_rows").alias(f"__rows{i}"))
+        sales = keyed_join(sales, named, LINE_KEYS[natural_key], f"__key{i}", "left", small_rows=known_rows(members))
         times = times * F.coalesce(f"__rows{i}", F.lit(1))
     return sales.withColumn("__times", times)
 
@@ -110,4 +112,5 @@ def product_amounts(sales: DataFrame, repeated: Sequence[DataFrame], products: D
     """``product_key`` and ``sales_amount`` of every line of the fact, for statistics that sums can't give."""
     lines = _with_repeats(sales.select("sls_cust_id", "sls_prd_key", "sls_sales"), repeated)
     once = lines.select("sls_prd_key", F.col("sls_sales").alias("sales_amount"), F.explode(F.sequence(F.lit(1), F.col("__times").cast("int"))))
-    return _join_members(once.drop("col"), products.select("product_number", "product_key")).select("product_key", "sales_amount")
+    members = products.select("product_number", "product_key")
+    return _join_members(once.drop("col"), members).select("product_key", "sales_amount")

@@ -34,10 +34,11 @@ def test_reports_over_totals_equal_reports_over_the_fact(tables, star, monkeypat
     monkeypatch.setattr(totals, "DEFAULT_MAX_BROADCAST_ROWS", broadcast_rows)
     sales, fact = tables["crm_sales_details"], star.fact_sales
     assert fact.count() > sales.count()
-    customers = totals.repeated_members(star.dim_customers, "customer_id")
-    products = totals.repeated_members(star.dim_products, "product_number")
+    per_customer = gold.customer_row_counts(*(tables[n] for n in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")))
+    customers = totals.repeated_members(per_customer)
+    products = totals.repeated_members(gold.product_row_counts(tables["crm_prd_info"], tables["erp_px_cat_g1v2"]))
     keyed = star.dim_customers.select("customer_id", "customer_key")
-    counted = totals.row_keys(star.dim_customers, "customer_id", "customer_key")
+    counted = totals.row_keys(per_customer, "customer_key")
 
     monthly = totals.sales_totals(sales, [products], counted, "month")
     assert rows(reports.sales_by_year_month(monthly)) == rows(reports.sales_by_year_month(fact))
