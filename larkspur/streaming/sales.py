@@ -1,10 +1,10 @@
-"""Streaming sales ingestion, monthly totals and watermarked daily totals."""
+"""Streaming sales ingestion, monthly totals and daily totals with a lateness allowance."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +20,9 @@ REJECTS = "stream_rejects"
 PARTIALS = "stream_month_customer_partials"
 TOTALS = "stream_monthly_totals"
 COMMITS = "stream_commits"
+DAYS = "stream_daily_partials"
+LATE = "stream_late_lines"
+ARRIVALS = "stream_arrivals"
 DAILY_COMMITS = "stream_daily_commits"
 
 COMMIT_SCHEMA = columns_schema("batch_id bigint, attempt string")
@@ -48,13 +51,23 @@ def is_committed(store: TableStore, batch_id: int, commits_table: str = COMMITS)
     return store.read(commits_table).where(F.col("batch_id") == F.lit(batch_id)).limit(1).count() > 0
 
 
+def first_accepted(parsed: DataFrame) -> DataFrame:
+    """Of each line's deliveries, the first accepted one and the different texts rejected before it."""
+    line = Window.partitionBy("file_name", "line_no").orderBy("received_at", "line")
+    same_text = Window.partitionBy("file_name", "line_no", "line").orderBy("received_at")
+    accepted_before = F.count_if(F.col("reason").isNull()).over(line.rowsBetween(Window.unboundedPreceding, -1))
+    ranked = parsed.withColumn("__accepted", accepted_before).withColumn("__copy", F.row_number().over(same_text))
+    return ranked.where("__accepted = 0 AND __copy = 1").drop("__accepted", "__copy")
+
+
 class SalesIngest:
     """``foreachBatch`` sink: cleanse new sales lines into stored silver rows.
 
-    Per batch: lines of sales files; the earliest delivery of each
-    (file_name, line_no) in the batch; minus lines already taken by committed
+    Per batch: lines of sales files, minus lines already taken by committed
     batches (looked up only for files seen before); parsed as the bronze load
-    does; accepted lines cleansed, rejected ones quarantined.  Monthly
+    does; the earliest accepted delivery of each (file_name, line_no) cleansed,
+    and what was rejected before it quarantined.  Results are the same however
+    the deliveries are split into batches.  Monthly
     (order month, customer) partial totals of the accepted lines are stored
     too, and the monthly totals table is rewritten from them.
     """
@@ -62,6 +75,19 @@ class SalesIngest:
     def __init__(self, store: TableStore):
         self.store = store
 
+    def _untaken(self, lines: DataFrame) -> DataFrame:
+        """Lines whose place in their file no committed batch has taken."""
+        taken = committed(self.store, TAKEN)
+        if taken is None:
+            return lines
+        # Only lines of files that appear in this batch can collide; the
+        # batch's file names (one row per file) narrow the lookup first.
+        files = lines.select(F.col("file_name").alias("__bf")).distinct()
+        seen = keyed_join(taken, files, "file_name", "__bf", "left_semi").select(
+            F.col("file_name").alias("__tf"), F.col("line_no").alias("__tl")
+        )
+        return keyed_join(lines, seen, "file_name", "__tf", "left_anti", extra=F.col("line_no") == F.col("__tl"))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         if is_committed(store, batch_id):
@@ -69,25 +95,11 @@ class SalesIngest:
             store.write(monthly_totals(store), TOTALS, "replace")
             return
         attempt = uuid.uuid4().hex
-        lines = lines_of(batch, "crm_sales_details")
-        first = lines.groupBy("file_name", "line_no").agg(
-            F.min(F.struct("received_at", "line")).alias("__first")
-        ).select("file_name", "line_no", "__first.received_at", "__first.line")
-        taken = committed(store, TAKEN)
-        if taken is not None:
-            # Only lines of files that appear in this batch can collide; the
-            # batch's file names (one row per file) narrow the lookup first.
-            files = first.select(F.col("file_name").alias("__bf")).distinct()
-            seen = keyed_join(taken, files, "file_name", "__bf", "left_semi").select(
-                F.col("file_name").alias("__tf"), F.col("line_no").alias("__tl")
-            )
-            first = keyed_join(first, seen, "file_name", "__tf", "left_anti", extra=F.col("line_no") == F.col("__tl"))
-        fresh = first.select("file_name", "received_at", "line_no", "line")
-        # The batch feeds four writes; keep its parsed lines instead of
+        # The batch feeds several writes; keep its parsed lines instead of
         # re-reading and re-parsing the source files for each of them.
-        parsed = parse_lines(fresh).persist()
-        accepted = clean_sales(typed_rows(parsed, "crm_sales_details", keep=["file_name", "line_no"]),
-                               keep=["file_name", "line_no"])
+        parsed = first_accepted(parse_lines(self._untaken(lines_of(batch, "crm_sales_details")))).persist()
+        kept = ["file_name", "line_no", "received_at"]
+        accepted = clean_sales(typed_rows(parsed, "crm_sales_details", keep=kept), keep=kept)
         tag = F.lit(attempt).alias("attempt")
         store.write(accepted.select("*", tag), INGESTED, "append")
         rejected, known = rejected_lines(parsed), committed(store, REJECTS)
@@ -149,7 +161,7 @@ def start_sales_ingest(
 
 def ingested_sales(store: TableStore) -> DataFrame:
     """Committed ingested lines: file_name, line_no and the cleansed columns."""
-    return committed(store, INGESTED).drop("attempt")
+    return committed(store, INGESTED).drop("attempt", "received_at")
 
 
 def stored_monthly_totals(store: TableStore) -> DataFrame:
@@ -157,35 +169,62 @@ def stored_monthly_totals(store: TableStore) -> DataFrame:
     return store.read(TOTALS).select("order_month", "total_sales", "total_quantity", "total_customers", "order_lines")
 
 
-def daily_sales_watermarked(stream: DataFrame, lateness_days: int = 7) -> DataFrame:
-    """Daily totals per order date from a stream of delivered lines.
+def _day_closed(order_date: str, at: str, lateness_days: int):
+    """Whether the day of ``order_date`` was closed when ``at`` came."""
+    return F.col(at) >= F.date_add(order_date, lateness_days + 1).cast("timestamp_ntz")
+
 
-    Event time is the order date.  A day is emitted once the watermark, the
-    latest order date seen minus ``lateness_days``, passes its end.  A re-sent
-    line (same file and line number) is counted once while within the
-    watermark.  Lines older than the watermark are dropped; because the
-    de-duplication and the daily aggregate are chained stateful steps, Spark
-    applies to late lines the watermark of the previous trigger, so a day is
-    never changed after it has been emitted.
+class DailySales:
+    """``foreachBatch`` sink: daily sales per order date, closed after a lateness allowance.
+
+    A day takes lines received up to ``lateness_days`` days after it ends.  Each
+    line is judged by its own arrival, not by what its batch held, so the result
+    is the same however deliveries are split into batches.  Late lines are
+    stored apart.  Partial sums per day are stored for each batch, and the
+    latest arrival tells which days are closed.
     """
-    lines = lines_of(stream, "crm_sales_details")
-    parsed = parse_lines(lines)
-    rows = clean_sales(typed_rows(parsed, "crm_sales_details", keep=["file_name", "line_no"]),
-                       keep=["file_name", "line_no"])
-    timed = rows.where(F.col("sls_order_dt").isNotNull()).withColumn(
-        "event_time", F.col("sls_order_dt").cast("timestamp")
-    )
-    deduped = timed.withWatermark("event_time", f"{lateness_days} days").dropDuplicatesWithinWatermark(
-        ["file_name", "line_no"]
-    )
-    daily = deduped.groupBy(F.window("event_time", "1 day"), "sls_order_dt").agg(
-        F.sum("sls_sales").cast("long").alias("total_sales"),
-        F.sum("sls_quantity").cast("long").alias("total_quantity"),
-        F.count(F.lit(1)).alias("order_lines"),
-    )
-    return daily.select(
-        F.col("sls_order_dt").alias("order_date"), "total_sales", "total_quantity", "order_lines"
+
+    def __init__(self, store: TableStore, lateness_days: int):
+        self.ingest = SalesIngest(store)
+        self.store, self.lateness_days = store, lateness_days
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        store = self.store
+        self.ingest(batch, batch_id)
+        if is_committed(store, batch_id, DAILY_COMMITS):
+            return
+        attempt = uuid.uuid4().hex
+        tag = F.lit(attempt).alias("attempt")
+        taken = store.read(COMMITS).where(F.col("batch_id") == batch_id).select(F.col("attempt").alias("__a"))
+        lines = keyed_join(store.read(INGESTED), taken, "attempt", "__a", "left_semi").drop("attempt")
+        late = _day_closed("sls_order_dt", "received_at", self.lateness_days)
+        dated = lines.where("sls_order_dt IS NOT NULL")
+        store.write(dated.where(late).select("*", tag), LATE, "append")
+        sums = dated.where(~late).groupBy(F.col("sls_order_dt").alias("order_date")).agg(
+            F.sum("sls_sales").cast("long").alias("total_sales"),
+            F.sum("sls_quantity").cast("long").alias("total_quantity"),
+            F.count(F.lit(1)).alias("order_lines"),
+        )
+        store.write(sums.select("*", tag), DAYS, "append")
+        store.write(batch.agg(F.max("received_at").alias("latest")).select("*", tag), ARRIVALS, "append")
+        store.write(batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA), DAILY_COMMITS, "append")
+
+
+def closed_daily_sales(store: TableStore, lateness_days: int = 7) -> DataFrame:
+    """Totals of every day that takes no more lines."""
+    latest = committed(store, ARRIVALS, DAILY_COMMITS).agg(F.max("latest").alias("latest"))
+    days = committed(store, DAYS, DAILY_COMMITS).groupBy("order_date").agg(
+        F.sum("total_sales").alias("total_sales"),
+        F.sum("total_quantity").alias("total_quantity"),
+        F.sum("order_lines").alias("order_lines"),
     )
+    closed = days.join(F.broadcast(latest), _day_closed("order_date", "latest", lateness_days))  # one row
+    return closed.select("order_date", "total_sales", "total_quantity", "order_lines")
+
+
+def late_lines(store: TableStore) -> DataFrame:
+    """Lines that came after their day was closed."""
+    return committed(store, LATE, DAILY_COMMITS).drop("attempt")
 
 
 def start_daily_sales(
@@ -196,20 +235,7 @@ def start_daily_sales(
     lateness_days: int = 7,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append each closed day to the stored ``stream_daily_sales`` table."""
-    daily = daily_sales_watermarked(read_extract_stream(spark, landing_dir, max_files_per_trigger), lateness_days)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(store, batch_id, DAILY_COMMITS):
-            return
-        attempt = uuid.uuid4().hex
-        store.write(batch.select("*", F.lit(attempt).alias("attempt")), "stream_daily_sales", "append")
-        store.write(batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA), DAILY_COMMITS, "append")
-
-    return (
-        daily.writeStream.outputMode("append")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint_location)
-        .trigger(availableNow=True)
-        .start()
-    )
+    """Sum each day's sales from every file present, then stop; see ``closed_daily_sales``."""
+    stream = read_extract_stream(spark, landing_dir, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(DailySales(store, lateness_days))
+    return writer.option("checkpointLocation", checkpoint_location).trigger(availableNow=True).start()

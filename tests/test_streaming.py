@@ -6,7 +6,8 @@ All delivery lines below are made up for the tests.
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+import pytest
+
 
 from larkspur.schemas import EXTRACT_LINES
 from larkspur.sources.tables import TableStore
@@ -102,22 +103,33 @@ def test_replayed_batch_adds_nothing(spark, scratch):
     assert len(sales.ingested_sales(store).collect()) == 6
 
 
-def test_daily_watermark_drops_late_lines(spark, scratch):
+@pytest.mark.parametrize("files", [1, None])
+def test_corrected_line_is_taken(spark, scratch, files):
+    """A rejected line counts once it is delivered again in good order, in the same batch or a later one."""
+    landing, store, ckpt = f"{scratch}/landing", TableStore(spark, f"{scratch}/store"), f"{scratch}/ckpt"
+    name = "in/crm/d1/sales_details_00.csv"
+    bad, good, changed = (f"SO1,P1,{customer},20240629,20240706,20240711,20,2,10" for customer in ("x", 7, 8))
+    stage(spark, landing, [(name, dt.datetime(2024, 7, day), [line]) for day, line in enumerate((bad, bad, good, changed, bad), 1)])
+    sales.start_sales_ingest(spark, landing, store, ckpt, max_files_per_trigger=files).awaitTermination()
+    assert [(r.line_no, r.sls_cust_id) for r in sales.ingested_sales(store).collect()] == [(2, 7)]
+    assert [r.line for r in store.read(sales.REJECTS).collect()] == [bad]
+
+
+@pytest.mark.parametrize("files", [1, None])
+def test_daily_sales_close_after_the_allowance(spark, scratch, files):
     landing, store, ckpt = f"{scratch}/landing", TableStore(spark, f"{scratch}/store"), f"{scratch}/ckpt"
-    days = [f"SO{d},P1,1,202407{d:02d},202407{d:02d},202407{d:02d},{d},1,{d}" for d in range(1, 21)]
-    more = ["SOM,P1,1,20240720,20240720,20240720,100,1,100"]
-    late = ["SOL,P1,1,20240702,20240702,20240702,1000,1,1000"]
+    days = [f"SO{d},P1,1,202407{d:02d},202407{d:02d},202407{d:02d},{d},1,{d}" for d in (1, 2, 3, 4)]
+    again = ["SOM,P1,1,20240702,20240702,20240702,100,1,100", "SOL,P1,1,20240701,20240701,20240701,1000,1,1000"]
     stage(spark, landing, [
-        ("in/crm/a/sales_details_00.csv", dt.datetime(2024, 7, 21), days),
-        ("in/crm/b/sales_details_00.csv", dt.datetime(2024, 7, 22), more),
-        ("in/crm/c/sales_details_00.csv", dt.datetime(2024, 7, 23), late),
+        ("in/crm/a/sales_details_00.csv", dt.datetime(2024, 7, 5), days),
+        ("in/crm/b/sales_details_00.csv", dt.datetime(2024, 7, 7, 23), again),
+        ("in/crm/c/sales_details_00.csv", dt.datetime(2024, 7, 9), []),
     ])
-    sales.start_daily_sales(spark, landing, store, ckpt, lateness_days=5, max_files_per_trigger=1).awaitTermination()
-    got = {r.order_date.day: r.total_sales for r in store.read("stream_daily_sales").collect()}
-    # The watermark reaches 2024-07-15 (latest order date minus five days):
-    # days ending by then are closed, and the line of 07-02 that arrives
-    # after that is dropped instead of reopening its day.
-    assert got == {d: d for d in range(1, 15)}
+    sales.start_daily_sales(spark, landing, store, ckpt, lateness_days=5, max_files_per_trigger=files).awaitTermination()
+    # A day takes lines for five days after its end: 07-01 until 07-06 is over, 07-02 until 07-07 is.
+    got = {r.order_date.day: r.total_sales for r in sales.closed_daily_sales(store, lateness_days=5).collect()}
+    assert got == {1: 1, 2: 102, 3: 3}
+    assert [r.sls_ord_num for r in sales.late_lines(store).collect()] == ["SOL"]
 
 
 def test_customer_upserts_replay_and_quarantine(spark, scratch):
