@@ -28,6 +28,14 @@ REJECTS = "rejects"
 DELIVERY = ["file_name", "received_at"]
 
 
+def quarantine(rejected: DataFrame, store: TableStore) -> None:
+    """Record rejected lines, each delivery's line once however often a load is repeated."""
+    if store.exists(REJECTS):
+        line = ["file_name", "received_at", "line_no"]
+        rejected = rejected.join(store.read(REJECTS).select(line), line, "left_anti")
+    store.write(rejected, REJECTS, "append")
+
+
 # Customers --------------------------------------------------------------
 
 
@@ -41,7 +49,7 @@ def accepted_customer_rows(lines: DataFrame, store: TableStore | None = None) ->
     each cust_info file; rejected lines go to the store's quarantine."""
     parsed = parse_lines(current_lines(lines_of(lines, "crm_cust_info")))
     if store is not None:
-        store.write(rejected_lines(parsed), REJECTS, "append")
+        quarantine(rejected_lines(parsed), store)
     return typed_rows(parsed, "crm_cust_info")
 
 
@@ -117,7 +125,7 @@ def load_sales_deliveries(lines: DataFrame, store: TableStore, max_deliveries: i
     accepted = typed_rows(parsed, "crm_sales_details", keep=DELIVERY)
     cleaned = clean_sales(accepted, keep=DELIVERY).withColumn("load_id", F.lit(load_id))
     store.write(cleaned, SALES_INCREMENTS, "append")
-    store.write(rejected_lines(parsed), REJECTS, "append")
+    quarantine(rejected_lines(parsed), store)
     store.write(chosen, SALES_LEDGER, "append")
     return count
 

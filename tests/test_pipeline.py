@@ -162,3 +162,16 @@ def test_gold_switches_at_once_and_is_read_by_name(spark, data_root, scratch, mo
     assert _rows(store.read("dim_customers")) != customers
     after = _gold_rows(spark)
     assert after and set(map(str, after)) < set(map(str, before))
+
+
+def test_repeated_load_records_rejects_once(spark, scratch):
+    """The delivered lines are made up for the test."""
+    from larkspur.schemas import EXTRACT_LINES
+
+    header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_material_status,cst_gndr,cst_create_date"
+    name, received = "in/crm/d1/cust_info_00.csv", dt.datetime(2024, 7, 1)
+    rows = [(name, received, 1, header), (name, received, 2, "x,CS1,Ann,Lee,M,F,2024-07-01")]
+    lines, store = spark.createDataFrame(rows, EXTRACT_LINES), TableStore(spark, f"{scratch}/store")
+    for _ in range(2):
+        incremental.accepted_customer_rows(lines, store)
+    assert [r.line_no for r in store.read(incremental.REJECTS).collect()] == [2]
