@@ -52,10 +52,10 @@ def format_conversations(messages: DataFrame) -> DataFrame:
     ``length`` in characters of each assistant content), ``attachments``
     (``number``, ``kind``, ``reference``, ``tokens``, in order) and
     ``attachment_tokens``.  Turns come by number, null first, ties by role and
-    content; null roles, texts and parts are empty.  A null ``conv_id`` is one
+    content; null roles, texts and parts, and parts of a null kind, are empty.  A null ``conv_id`` is one
     conversation.
     """
-    parts = F.coalesce("parts", F.array().cast(f"array<{TEXT_PART}>"))
+    parts = F.filter(F.coalesce("parts", F.array().cast(f"array<{TEXT_PART}>")), lambda p: p["kind"].isNotNull())
     turns = messages.select("conv_id", F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), parts.alias("parts")).alias("t"))
     talks = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
 

@@ -34,3 +34,12 @@ def test_attachments_are_numbered_in_order(spark):
     assert [tuple(a) for a in made[1].attachments] == [(1, "image", "a.png", 500), (2, "document", "b.pdf", None), (3, "audio", "c.wav", 70)]
     assert made[1].attachment_tokens == 570 and made[2].formatted == "<|im_start|>user\n<|im_end|>\n"
     assert chat.format_conversations(spark.createDataFrame([], f"conv_id long, turn long, role string, parts {parts}")).count() == 0
+
+
+def test_null_parts_are_empty(spark):
+    """The turn is made up for the test."""
+    parts = [None, (None, "lost", "r0", 4), ("text", "see ", None, None), ("image", None, "r1", 9)]
+    messages = spark.createDataFrame([(1, 0, "user", parts)], f"conv_id long, turn int, role string, parts array<{chat.TEXT_PART}>")
+    got = chat.format_conversations(messages).first()
+    assert got.formatted == "<|im_start|>user\nsee <|image_1|><|im_end|>\n"
+    assert [(a.number, a.reference) for a in got.attachments] == [(1, "r1")] and got.attachment_tokens == 9
