@@ -1,7 +1,8 @@
 """Ordered comparisons: validity ranges, running totals, group means, previous
 values and shares of a total.
 
-Windows partitioned by a business key keep each partition to one key's rows.
+Windows partitioned by a business key keep each partition to one key's rows;
+``neighbour_value`` spreads the rows of one key over several tasks.
 The unpartitioned ones (running totals, shares) are applied to aggregated
 results whose row count is bounded by the calendar or by the category master,
 never to raw rows.
@@ -10,6 +11,8 @@ never to raw rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +20,29 @@ from pyspark.sql import functions as F
 from larkspur.functions.labels import int_div
 
 
+def neighbour_value(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, ahead: bool = False
+) -> DataFrame:
+    """Add ``value`` of the row before each one (after it, if ``ahead``) within ``keys`` as ``name``.
+
+    Rows are ordered by ``order``, NULLs first.  Those of one key are dealt to tasks by
+    the first column of ``order``, so a key with very many rows is spread.  Of each
+    such part only the border row is passed on to the next part.
+    """
+    near, border = (F.lead, F.min_by) if ahead else (F.lag, F.max_by)
+    held = F.struct(F.col(value).alias("value"))  # tells a NULL from a missing row
+    part = [*keys, order[0]]
+    inside = Window.partitionBy(*part).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    renamed = {c: f"__part_{i}" for i, c in enumerate(part)}
+    borders = df.groupBy(*part).agg(border(held, F.struct(*order)).alias("__border")).withColumnsRenamed(renamed)
+    across = Window.partitionBy(*[renamed[c] for c in keys]).orderBy(F.col(renamed[order[0]]).asc_nulls_first())
+    borders = borders.withColumn("__beyond", near("__border").over(across)).drop("__border")
+    same_part = reduce(and_, [F.col(c).eqNullSafe(F.col(renamed[c])) for c in part])
+    joined = df.withColumn("__inside", near(held).over(inside)).join(borders, same_part, "left")
+    found = F.coalesce("__inside", "__beyond")["value"]
+    return joined.withColumn(name, found).drop("__inside", "__beyond", *renamed.values())
+
+
 def derive_validity(
     df: DataFrame,
     keys: Sequence[str],
@@ -27,10 +53,8 @@ def derive_validity(
     """Set ``end`` to the next version's start minus one day within ``keys``,
     ordered by ``start`` (NULLs first) then ``tiebreak``; NULL for the last
     version or when the next start is NULL."""
-    w = Window.partitionBy(*keys).orderBy(
-        F.col(start).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in tiebreak]
-    )
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start)).over(w), 1))
+    following = neighbour_value(df, keys, [start, *tiebreak], start, end, ahead=True)
+    return following.withColumn(end, F.date_sub(end, 1))
 
 
 def running_total(

@@ -23,6 +23,7 @@ from larkspur.operators.quality import (
     rows_for_key,
     untrimmed_values,
 )
+from larkspur.operators.windows import neighbour_value
 
 SALES_COLUMNS = [
     "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
@@ -206,16 +207,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def product_cost_changes(products: DataFrame) -> DataFrame:
     """Cost change of each product version against the previous version of
     the same chain (same category id and product key), ordered by start date
-    (NULLs first) then version id.  Chains are a handful of versions, so the
-    window partitions stay small."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("cat_id", "prd_key").orderBy(F.col("prd_start_dt").asc_nulls_first(), "prd_id")
-    prev = F.lag("prd_cost").over(w)
-    return products.select(
+    (NULLs first), version id and cost."""
+    order = ["prd_start_dt", "prd_id", "prd_cost"]
+    chained = neighbour_value(products, ["cat_id", "prd_key"], order, "prd_cost", "prev_cost")
+    return chained.select(
         "prd_id", "cat_id", "prd_key", "prd_start_dt", "prd_cost",
-        prev.cast("int").alias("prev_cost"),
-        (F.col("prd_cost") - prev).cast("int").alias("cost_change"),
+        F.col("prev_cost").cast("int").alias("prev_cost"),
+        (F.col("prd_cost") - F.col("prev_cost")).cast("int").alias("cost_change"),
     )
 
 

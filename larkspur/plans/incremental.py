@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from larkspur.operators.joins import keyed_join
 from larkspur.plans.silver import CUSTOMER_COLUMNS, clean_sales, decode_customers, latest_customer_revisions
-from larkspur.schemas import columns_schema
+from larkspur.schemas import BRONZE, columns_schema
+from larkspur.sources.buckets import KeyBuckets
 from larkspur.sources.extracts import current_lines, lines_of, parse_lines, rejected_lines, typed_rows
 from larkspur.sources.tables import TableStore
 
@@ -39,9 +40,19 @@ def quarantine(rejected: DataFrame, store: TableStore) -> None:
 # Customers --------------------------------------------------------------
 
 
+def customer_state(store: TableStore) -> KeyBuckets:
+    """The stored winning raw revision of every customer id, in buckets by id."""
+    return KeyBuckets(store, CUSTOMER_STATE, "cst_id", BRONZE["crm_cust_info"])
+
+
 def init_customers(crm_cust_info: DataFrame, store: TableStore) -> None:
     """Store the winning raw revision of every customer id of a full extract."""
-    store.write(latest_customer_revisions(crm_cust_info), CUSTOMER_STATE, "replace")
+    customer_state(store).replace(latest_customer_revisions(crm_cust_info))
+
+
+def current_customers(store: TableStore) -> DataFrame:
+    """Silver customers from the stored revisions."""
+    return decode_customers(customer_state(store).read())
 
 
 def accepted_customer_rows(lines: DataFrame, store: TableStore | None = None) -> DataFrame:
@@ -59,11 +70,10 @@ def merge_customers(revisions: DataFrame, store: TableStore) -> DataFrame:
     The kept revision per id is the minimum of a total order, which is
     associative, commutative and idempotent, so merging files in any order,
     one at a time or again gives the same table as cleansing all rows at once.
+    Only the buckets of ids that ``revisions`` holds are rewritten.
     """
-    current = store.read(CUSTOMER_STATE)
-    merged = latest_customer_revisions(current.unionByName(revisions.select(*CUSTOMER_COLUMNS)))
-    store.write(merged, CUSTOMER_STATE, "replace")
-    return decode_customers(store.read(CUSTOMER_STATE))
+    customer_state(store).merge(revisions.select(*CUSTOMER_COLUMNS), latest_customer_revisions)
+    return current_customers(store)
 
 
 def upsert_customers(spark: SparkSession, crm_cust_info: DataFrame, lines: DataFrame, store: TableStore) -> DataFrame:

@@ -99,6 +99,16 @@ class TableStore:
         bases = [i for i, s in enumerate(segs) if s.kind == "base"]
         return segs[bases[-1]:] if bases else segs
 
+    def partition_folders(self, name: str) -> dict[str, str]:
+        """The newest committed folder of each partition (``column=value``) of table ``name``."""
+        found = {}
+        for segment in self.live_segments(name):
+            fs, path = _fs(self.spark, segment.path)
+            for status in fs.listStatus(path):
+                if status.isDirectory() and "=" in status.getPath().getName():
+                    found[status.getPath().getName()] = status.getPath().toString()
+        return found
+
     def exists(self, name: str) -> bool:
         return bool(self.live_segments(name))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,8 +18,7 @@ from larkspur.sources.tables import TableStore
 INGESTED = "stream_sales"
 TAKEN = "stream_taken_lines"
 REJECTS = "stream_rejects"
-PARTIALS = "stream_month_customer_partials"
-TOTALS = "stream_monthly_totals"
+MONTHS = "stream_months"
 COMMITS = "stream_commits"
 DAYS = "stream_daily_partials"
 LATE = "stream_late_lines"
@@ -67,9 +67,8 @@ class SalesIngest:
     batches (looked up only for files seen before); parsed as the bronze load
     does; the earliest accepted delivery of each (file_name, line_no) cleansed,
     and what was rejected before it quarantined.  Results are the same however
-    the deliveries are split into batches.  Monthly
-    (order month, customer) partial totals of the accepted lines are stored
-    too, and the monthly totals table is rewritten from them.
+    the deliveries are split into batches.  The totals of the months that the
+    accepted lines belong to are brought up to date with them.
     """
 
     def __init__(self, store: TableStore):
@@ -91,8 +90,6 @@ class SalesIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
         if is_committed(store, batch_id):
-            # The stop may have come before the totals were stored.
-            store.write(monthly_totals(store), TOTALS, "replace")
             return
         attempt = uuid.uuid4().hex
         # The batch feeds several writes; keep its parsed lines instead of
@@ -109,37 +106,48 @@ class SalesIngest:
         store.write(rejected.select("*", tag), REJECTS, "append")
         # A rejected line may be corrected when its file is sent again.
         store.write(parsed.where("reason IS NULL").select("file_name", "line_no", tag), TAKEN, "append")
-        partials = (
-            store.read(INGESTED)
-            .where(F.col("attempt") == F.lit(attempt))
-            .where(F.col("sls_order_dt").isNotNull())
-            .groupBy(F.trunc("sls_order_dt", "month").alias("order_month"), "sls_cust_id")
-            .agg(
-                F.sum("sls_sales").cast("long").alias("sales"),
-                F.sum("sls_quantity").cast("long").alias("quantity"),
-                F.count(F.lit(1)).alias("lines"),
-            )
-        )
-        store.write(partials.select("*", tag), PARTIALS, "append")
+        lines = store.read(INGESTED).where(F.col("attempt") == attempt)
+        months = add_to_months(store, lines).select("*", F.lit(batch_id).cast("long").alias("batch_id"), tag)
+        store.write(months, MONTHS, "append")
         commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         store.write(commit, COMMITS, "append")
-        store.write(monthly_totals(store), TOTALS, "replace")
         parsed.unpersist()
 
 
-def monthly_totals(store: TableStore) -> DataFrame:
-    """Monthly totals over all committed (order month, customer) partials.
+def _latest_months(store: TableStore, among: list[dt.date] | None = None) -> DataFrame | None:
+    """The newest committed state of each month, or of those ``among`` the given ones."""
+    states = committed(store, MONTHS)
+    if states is None:
+        return None
+    if among is not None:
+        states = states.where(F.col("order_month").isin(among))
+    newest = states.groupBy("order_month").agg(F.max("batch_id").alias("batch_id"))
+    return states.join(newest, ["order_month", "batch_id"], "left_semi").drop("batch_id", "attempt")
+
+
+def add_to_months(store: TableStore, lines: DataFrame) -> DataFrame:
+    """New state of the months that ``lines`` belong to, these lines included.
 
-    Partials hold at most one row per customer, month and batch, so this is
-    an aggregate over a table far smaller than the lines; the distinct
-    customer count is exact.
+    A month's customers are kept as bitmaps, one for each range of ids
+    (``id_range``), which can be merged and counted exactly.  Lines without a
+    customer have no range.  Months without new lines are neither read nor written.
     """
-    partials = committed(store, PARTIALS)
-    return partials.groupBy("order_month").agg(
-        F.sum("sales").cast("long").alias("total_sales"),
-        F.sum("quantity").cast("long").alias("total_quantity"),
-        F.count_distinct("sls_cust_id").alias("total_customers"),
-        F.sum("lines").cast("long").alias("order_lines"),
+    dated = lines.where("sls_order_dt IS NOT NULL").withColumn("order_month", F.trunc("sls_order_dt", "month"))
+    added = dated.groupBy("order_month", F.bitmap_bucket_number("sls_cust_id").alias("id_range")).agg(
+        F.sum("sls_sales").cast("long").alias("sales"),
+        F.sum("sls_quantity").cast("long").alias("quantity"),
+        F.count(F.lit(1)).alias("lines"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("sls_cust_id")).alias("customers"),
+    )
+    touched = [r.order_month for r in dated.select("order_month").distinct().collect()]  # bounded by the calendar
+    known = _latest_months(store, touched)
+    if known is None:
+        return added
+    return added.unionByName(known).groupBy("order_month", "id_range").agg(
+        F.sum("sales").alias("sales"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("lines").alias("lines"),
+        F.bitmap_or_agg("customers").alias("customers"),
     )
 
 
@@ -165,8 +173,13 @@ def ingested_sales(store: TableStore) -> DataFrame:
 
 
 def stored_monthly_totals(store: TableStore) -> DataFrame:
-    """The monthly totals as last stored."""
-    return store.read(TOTALS).select("order_month", "total_sales", "total_quantity", "total_customers", "order_lines")
+    """Totals of each month as last stored; the number of different customers is exact."""
+    return _latest_months(store).groupBy("order_month").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.sum(F.bitmap_count("customers")).alias("total_customers"),
+        F.sum("lines").alias("order_lines"),
+    )
 
 
 def _day_closed(order_date: str, at: str, lateness_days: int):

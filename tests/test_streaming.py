@@ -92,6 +92,22 @@ def test_ingest_survives_restart_and_resends(spark, scratch):
     assert (may.total_sales, may.total_customers, may.order_lines) == (10, 0, 2)
 
 
+def test_batches_rewrite_only_their_own_months(spark, scratch):
+    store = TableStore(spark, f"{scratch}/store")
+    sink = sales.SalesIngest(store)
+    months = {}
+    # Made-up orders, with ids on both sides of a bitmap's range and below zero.
+    for batch_id, (month, ids) in enumerate([("05", [1, 32768, 32769]), ("06", [1, -7]), ("05", [1, 32769, 10**12, 0])]):
+        lines = [f"SO{i},P1,{i},2024{month}03,20240706,20240711,10,1,10" for i in ids]
+        rows = [(f"d{batch_id}/sales_details_00.csv", dt.datetime(2024, 7, 1), n, line) for n, line in enumerate([HEADER, *lines], 1)]
+        sink(spark.createDataFrame(rows, EXTRACT_LINES), batch_id)
+        written = store.read(sales.MONTHS).where(f"batch_id = {batch_id}").select("order_month").distinct().collect()
+        assert [r.order_month.month for r in written] == [int(month)]
+        months.setdefault(int(month), []).extend(ids)
+    got = {r.order_month.month: (r.total_customers, r.order_lines, r.total_sales) for r in sales.stored_monthly_totals(store).collect()}
+    assert got == {m: (len(set(ids)), len(ids), 10 * len(ids)) for m, ids in months.items()}
+
+
 def test_replayed_batch_adds_nothing(spark, scratch):
     landing, store = f"{scratch}/landing", TableStore(spark, f"{scratch}/store")
     stage(spark, landing, DELIVERIES[:2])
@@ -133,8 +149,7 @@ def test_daily_sales_close_after_the_allowance(spark, scratch, files):
 
 
 def test_customer_upserts_replay_and_quarantine(spark, scratch):
-    from larkspur.plans.incremental import CUSTOMER_STATE
-    from larkspur.plans.silver import decode_customers
+    from larkspur.plans.incremental import current_customers
     from larkspur.streaming import customers
 
     header = "cst_id,cst_key,cst_firstname,cst_lastname,cst_material_status,cst_gndr,cst_create_date"
@@ -154,7 +169,7 @@ def test_customer_upserts_replay_and_quarantine(spark, scratch):
     sink = customers.CustomerUpserts(store)
     sink(batch, 0)
     sink(batch, 0)
-    got = [tuple(r) for r in decode_customers(store.read(CUSTOMER_STATE)).collect()]
+    got = [tuple(r) for r in current_customers(store).collect()]
     assert got == [(1, "CS1", "Ann", "Lee", "Married", "Female", dt.date(2024, 7, 1))]
     quarantined = customers.quarantined_customer_lines(store).collect()
     assert [(r.line_no, r.reason) for r in quarantined] == [(3, "bad_date")]
