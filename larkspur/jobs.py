@@ -551,6 +551,30 @@ def sales_by_channel_day(spark: SparkSession, source_dir: str, max_days: int = 3
     return channels.sales_by_channel_day(crm.unionByName(_raw(spark, source_dir, "channel_files")), max_days)
 
 
+def sales_as_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly sales as known at each month's end, with what late and corrected files changed."""
+    from larkspur.plans import channels, restatements
+    from larkspur.sources.extracts import lines_of
+
+    crm = lines_of(_raw(spark, source_dir, "extract_files"), channels.SALES).drop("target_table")
+    lines = crm.unionByName(_raw(spark, source_dir, "channel_files"))
+    return restatements.sales_as_known(_silver(spark, source_dir, "crm_sales_details"), lines)
+
+
+def customer_monthly_snapshot(spark: SparkSession, source_dir: str, as_of: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """Each customer's orders, products and sales of the last twelve months, at every month's end."""
+    from larkspur.plans import snapshots
+
+    return snapshots.customer_monthly_snapshot(_silver(spark, source_dir, "crm_sales_details"), as_of)
+
+
+def margin_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly change of each category's margin by volume, prices, costs and assortment."""
+    from larkspur.plans import margins
+
+    return margins.margin_bridge(*_silver_tables(spark, source_dir, "crm_sales_details", "crm_prd_info"))
+
+
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of products that share orders, with confidence and lift."""
     from larkspur.plans import baskets
