@@ -522,6 +522,13 @@ def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.customer_history(_raw(spark, source_dir, "crm_cust_info"), delivered)
 
 
+def match_customers(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
+    """The person behind each customer id, found by birth date and similar names."""
+    from larkspur.plans import people
+
+    return people.match_customers(*_silver_tables(spark, source_dir, "crm_cust_info", "erp_cust_az12"), max_edits)
+
+
 def incremental_sales_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales from the full extract plus every delivered sales file once."""
     from larkspur.plans import incremental
