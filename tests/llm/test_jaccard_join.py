@@ -1,6 +1,7 @@
 import itertools
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -80,8 +81,6 @@ def test_empty_table(spark):
 
 
 def test_similar_sets_share_a_signature():
-    from fractions import Fraction
-
     rng = np.random.default_rng(3)
     limit = Fraction(85, 100)
     for _ in range(3000):
@@ -96,6 +95,38 @@ def test_similar_sets_share_a_signature():
             assert np.intersect1d(signatures(x, limit), signatures(y, limit)).size
 
 
+def test_outlines_part_long_sets_and_never_similar_ones():
+    """Random sets of any size look different; similar ones never do, whatever the lengths of their outlines."""
+    rng = np.random.default_rng(4)
+    limit = Fraction(4, 5)
+    for size in (60, 500, 1030, 6000, 40_000):
+        x, other = (np.unique(rng.integers(0, 2**64, size, np.uint64)) for _ in range(2))
+        sets = [x, np.sort(rng.choice(x, int(size * 0.81), replace=False)), other]
+        sets.append(np.unique(np.concatenate([x, rng.integers(0, 2**64, int(size * 0.24), np.uint64)])))
+        later = jaccard_join._near(limit)([jaccard_join.outline(s) for s in sets], np.array([len(s) for s in sets]))
+        assert later(0).tolist() == [True, False, True]
+        assert not later(2).any()
+
+
+def test_a_set_has_fewer_signatures_than_elements():
+    sets = [np.unique(np.random.default_rng(n).integers(0, 2**64, n, np.uint64)) for n in range(200, 2000, 50)]
+    assert sum(len(signatures(s, Fraction(4, 5))) for s in sets) < 0.7 * sum(map(len, sets))
+
+
+def test_long_texts_equal_brute_force(spark):
+    """Texts around the lengths at which outlines grow."""
+    rng = random.Random(8)
+    rows = []
+    for length in (500, 520, 1020, 1050):
+        base = [f"w{rng.randrange(10**6)}" for _ in range(length)]
+        for cut in (0, 15, 40, 75, 90):
+            words = base[cut:]
+            words[len(words) // 2] = f"x{cut}"
+            rows.append((len(rows), " ".join(words)))
+    got = similarity_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 0.8).collect()
+    assert sorted(map(tuple, got), key=repr) == expected_groups(rows, 5, 80)
+
+
 def test_components_of_paths_and_stars(spark):
     path = [(i, i + 1) for i in range(100, 160)]
     star = [(500, i) for i in range(501, 540)]
