@@ -53,11 +53,23 @@ def is_committed(store: TableStore, batch_id: int, commits_table: str = COMMITS)
 
 def first_accepted(parsed: DataFrame) -> DataFrame:
     """Of each line's deliveries, the first accepted one and the different texts rejected before it."""
-    line = Window.partitionBy("file_name", "line_no").orderBy("received_at", "line")
-    same_text = Window.partitionBy("file_name", "line_no", "line").orderBy("received_at")
+    # File names begin alike, so rows are sorted by a number first, which is much faster to compare.
+    parsed = parsed.withColumn("__place", F.xxhash64("file_name", "line_no"))
+    line = Window.partitionBy("__place", "file_name", "line_no").orderBy("received_at", "line")
+    same_text = Window.partitionBy("__place", "file_name", "line_no", "line").orderBy("received_at")
     accepted_before = F.count_if(F.col("reason").isNull()).over(line.rowsBetween(Window.unboundedPreceding, -1))
     ranked = parsed.withColumn("__accepted", accepted_before).withColumn("__copy", F.row_number().over(same_text))
-    return ranked.where("__accepted = 0 AND __copy = 1").drop("__accepted", "__copy")
+    return ranked.where("__accepted = 0 AND __copy = 1").drop("__place", "__accepted", "__copy")
+
+
+def _line_block():
+    return F.shiftright("line_no", 6)
+
+
+def taken_lines(lines: DataFrame) -> DataFrame:
+    """Places of ``lines`` in their files: a row for each ``block`` of 64 lines, with a bit for each line."""
+    bits = F.expr("bit_or(shiftleft(1L, int(line_no & 63)))").alias("lines")
+    return lines.groupBy("file_name", _line_block().alias("block")).agg(bits)
 
 
 class SalesIngest:
@@ -74,18 +86,18 @@ class SalesIngest:
     def __init__(self, store: TableStore):
         self.store = store
 
-    def _untaken(self, lines: DataFrame) -> DataFrame:
-        """Lines whose place in their file no committed batch has taken."""
+    def _untaken(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """Lines whose place in their file no committed batch has taken; ``files`` has the files' names."""
         taken = committed(self.store, TAKEN)
         if taken is None:
             return lines
         # Only lines of files that appear in this batch can collide; the
         # batch's file names (one row per file) narrow the lookup first.
-        files = lines.select(F.col("file_name").alias("__bf")).distinct()
         seen = keyed_join(taken, files, "file_name", "__bf", "left_semi").select(
-            F.col("file_name").alias("__tf"), F.col("line_no").alias("__tl")
+            F.col("file_name").alias("__tf"), F.col("block").alias("__tb"), F.col("lines").alias("__tl")
         )
-        return keyed_join(lines, seen, "file_name", "__tf", "left_anti", extra=F.col("line_no") == F.col("__tl"))
+        same_line = (_line_block() == F.col("__tb")) & F.expr("getbit(__tl, int(line_no & 63)) = 1")
+        return keyed_join(lines, seen, "file_name", "__tf", "left_anti", extra=same_line)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         store = self.store
@@ -94,24 +106,26 @@ class SalesIngest:
         attempt = uuid.uuid4().hex
         # The batch feeds several writes; keep its parsed lines instead of
         # re-reading and re-parsing the source files for each of them.
-        parsed = first_accepted(parse_lines(self._untaken(lines_of(batch, "crm_sales_details")))).persist()
+        lines = lines_of(batch, "crm_sales_details")
+        files = lines.select(F.col("file_name").alias("__bf")).distinct().persist()
+        parsed = first_accepted(parse_lines(self._untaken(lines, files))).persist()
         kept = ["file_name", "line_no", "received_at"]
         accepted = clean_sales(typed_rows(parsed, "crm_sales_details", keep=kept), keep=kept)
         tag = F.lit(attempt).alias("attempt")
-        store.write(accepted.select("*", tag), INGESTED, "append")
+        written = store.write(accepted.select("*", tag), INGESTED, "append")
         rejected, known = rejected_lines(parsed), committed(store, REJECTS)
         if known is not None:  # a line sent again unchanged is recorded already
             same = ["file_name", "line_no", "line"]
             rejected = rejected.join(known.select(same), same, "left_anti")
         store.write(rejected.select("*", tag), REJECTS, "append")
         # A rejected line may be corrected when its file is sent again.
-        store.write(parsed.where("reason IS NULL").select("file_name", "line_no", tag), TAKEN, "append")
-        lines = store.read(INGESTED).where(F.col("attempt") == attempt)
-        months = add_to_months(store, lines).select("*", F.lit(batch_id).cast("long").alias("batch_id"), tag)
+        store.write(taken_lines(parsed.where("reason IS NULL")).select("*", tag), TAKEN, "append")
+        months = add_to_months(store, store.spark.read.parquet(written)).select("*", F.lit(batch_id).cast("long").alias("batch_id"), tag)
         store.write(months, MONTHS, "append")
         commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         store.write(commit, COMMITS, "append")
         parsed.unpersist()
+        files.unpersist()
 
 
 def _latest_months(store: TableStore, among: list[dt.date] | None = None) -> DataFrame | None:
@@ -208,8 +222,9 @@ class DailySales:
             return
         attempt = uuid.uuid4().hex
         tag = F.lit(attempt).alias("attempt")
-        taken = store.read(COMMITS).where(F.col("batch_id") == batch_id).select(F.col("attempt").alias("__a"))
-        lines = keyed_join(store.read(INGESTED), taken, "attempt", "__a", "left_semi").drop("attempt")
+        # One batch has one attempt; its plain value lets Spark skip the files of all others.
+        taken = [r.attempt for r in store.read(COMMITS).where(F.col("batch_id") == batch_id).collect()]
+        lines = store.read(INGESTED).where(F.col("attempt").isin(taken)).drop("attempt")
         late = _day_closed("sls_order_dt", "received_at", self.lateness_days)
         dated = lines.where("sls_order_dt IS NOT NULL")
         store.write(dated.where(late).select("*", tag), LATE, "append")

@@ -173,3 +173,17 @@ def test_customer_upserts_replay_and_quarantine(spark, scratch):
     assert got == [(1, "CS1", "Ann", "Lee", "Married", "Female", dt.date(2024, 7, 1))]
     quarantined = customers.quarantined_customer_lines(store).collect()
     assert [(r.line_no, r.reason) for r in quarantined] == [(3, "bad_date")]
+
+
+def test_taken_lines_are_stored_in_blocks(spark, scratch):
+    """A delivery of many lines takes few rows, and none of its lines counts again later."""
+    store = TableStore(spark, f"{scratch}/store")
+    sink = sales.SalesIngest(store)
+    lines = [f"SO{i},P1,{i},20240629,20240706,20240711,20,2,10" for i in range(200)]
+    lines[62] = lines[62].replace(",62,", ",x,")  # line 64 of the file, corrected later
+    for batch_id in range(3):
+        rows = [("d/sales_details_00.csv", dt.datetime(2024, 7, 1 + batch_id), n, line) for n, line in enumerate([HEADER, *lines], 1)]
+        sink(spark.createDataFrame(rows, EXTRACT_LINES), batch_id)
+        assert sales.ingested_sales(store).count() == (200 if batch_id else 199)
+        lines[62] = "SO62,P1,62,20240629,20240706,20240711,20,2,10"
+    assert store.read(sales.TAKEN).count() <= 5
