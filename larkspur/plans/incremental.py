@@ -19,9 +19,10 @@ from larkspur.plans.silver import CUSTOMER_COLUMNS, clean_sales, decode_customer
 from larkspur.schemas import BRONZE, columns_schema
 from larkspur.sources.buckets import KeyBuckets
 from larkspur.sources.extracts import current_lines, lines_of, parse_lines, rejected_lines, typed_rows
-from larkspur.sources.tables import TableStore
+from larkspur.sources.tables import TableStore, recreate_table
 
 CUSTOMER_STATE = "customer_revisions_current"
+CUSTOMER_CHANGES = "customer_revisions_added"
 SALES_BASE = "sales_base"
 SALES_INCREMENTS = "sales_increments"
 SALES_LEDGER = "sales_deliveries"
@@ -51,8 +52,25 @@ def init_customers(crm_cust_info: DataFrame, store: TableStore) -> None:
 
 
 def current_customers(store: TableStore) -> DataFrame:
-    """Silver customers from the stored revisions."""
-    return decode_customers(customer_state(store).read())
+    """Silver customers from the stored revisions and those added since."""
+    revisions = customer_state(store).read()
+    if store.exists(CUSTOMER_CHANGES):
+        revisions = latest_customer_revisions(revisions.unionByName(store.read(CUSTOMER_CHANGES)))
+    return decode_customers(revisions)
+
+
+def add_customers(revisions: DataFrame, store: TableStore) -> None:
+    """Store raw revisions beside the customers, without rewriting any.
+
+    Once there are as many of them as customers, they are merged.  So all rewriting
+    together grows with the revisions, however many small batches bring them.  A stop between
+    the merge and the emptying of the added ones does no harm, as merging again changes nothing.
+    """
+    store.write(latest_customer_revisions(revisions), CUSTOMER_CHANGES, "append")
+    added = store.read(CUSTOMER_CHANGES)
+    if added.count() >= customer_state(store).read().count():
+        customer_state(store).merge(added, latest_customer_revisions)
+        recreate_table(store, CUSTOMER_CHANGES, added.schema)
 
 
 def accepted_customer_rows(lines: DataFrame, store: TableStore | None = None) -> DataFrame:

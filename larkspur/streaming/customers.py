@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from larkspur.plans.incremental import CUSTOMER_STATE, init_customers, merge_customers
+from larkspur.plans.incremental import CUSTOMER_STATE, add_customers, init_customers
 from larkspur.sources.extracts import lines_of, parse_lines, rejected_lines, typed_rows
 from larkspur.sources.tables import TableStore
 from larkspur.streaming.sales import COMMIT_SCHEMA, is_committed, committed, read_extract_stream
@@ -18,8 +18,8 @@ COMMITS = "stream_customer_commits"
 
 
 class CustomerUpserts:
-    """``foreachBatch`` sink merging accepted cust_info lines into the stored
-    customers.  Merging keeps the minimum of a total order per id, so a
+    """``foreachBatch`` sink adding accepted cust_info lines to the stored
+    customers.  Merging them keeps the minimum of a total order per id, so a
     replayed batch or a re-sent file changes nothing; quarantined lines carry
     the batch attempt and count only once the attempt is committed."""
 
@@ -33,7 +33,7 @@ class CustomerUpserts:
         attempt = uuid.uuid4().hex
         parsed = parse_lines(lines_of(batch, "crm_cust_info")).persist()
         store.write(rejected_lines(parsed).select("*", F.lit(attempt).alias("attempt")), REJECTS, "append")
-        merge_customers(typed_rows(parsed, "crm_cust_info"), store)
+        add_customers(typed_rows(parsed, "crm_cust_info"), store)
         commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
         store.write(commit, COMMITS, "append")
         parsed.unpersist()

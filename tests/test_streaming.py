@@ -187,3 +187,27 @@ def test_taken_lines_are_stored_in_blocks(spark, scratch):
         assert sales.ingested_sales(store).count() == (200 if batch_id else 199)
         lines[62] = "SO62,P1,62,20240629,20240706,20240711,20,2,10"
     assert store.read(sales.TAKEN).count() <= 5
+
+
+def test_small_batches_do_not_rewrite_customers(spark, scratch):
+    from larkspur.plans import incremental
+    from larkspur.streaming import customers
+
+    store = TableStore(spark, f"{scratch}/store")
+    shape = "cst_id bigint, cst_key string, cst_firstname string, cst_lastname string, cst_material_status string, cst_gndr string, cst_create_date date"
+    incremental.init_customers(spark.createDataFrame([(i, f"CS{i}", "Old", "Lee", "S", "F", dt.date(2020, 1, 1)) for i in range(6)], shape), store)
+    before = store.partition_folders(incremental.CUSTOMER_STATE)
+    sink = customers.CustomerUpserts(store)
+
+    def send(batch_id, ids):
+        name, at = f"d{batch_id}/cust_info_00.csv", dt.datetime(2024, 7, 1)
+        rows = [(name, at, n, f"{i},CS{i},New{batch_id},Lee,S,F,2024-07-0{batch_id + 1}") for n, i in enumerate(ids, 2)]
+        sink(spark.createDataFrame(rows, EXTRACT_LINES), batch_id)
+        return {r.cst_id: r.cst_firstname for r in incremental.current_customers(store).collect()}
+
+    old = dict.fromkeys(range(6), "Old")
+    assert send(0, [1, 7]) == old | {1: "New0", 7: "New0"}
+    assert send(1, [1, 2]) == old | {1: "New1", 2: "New1", 7: "New0"}
+    assert store.partition_folders(incremental.CUSTOMER_STATE) == before
+    assert send(2, [3, 4]) == old | {1: "New1", 2: "New1", 3: "New2", 4: "New2", 7: "New0"}
+    assert store.partition_folders(incremental.CUSTOMER_STATE) != before and store.count(incremental.CUSTOMER_CHANGES) == 0
