@@ -1,10 +1,12 @@
 """Approximations within their error bounds; forecast and clusters against
 brute-force computations."""
 
+import datetime as dt
 import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from larkspur import jobs
 from larkspur.plans import clusters
@@ -88,3 +90,17 @@ def test_clusters_assign_nearest_center(spark, folder):
     out = jobs.customer_spend_clusters(spark, folder)
     assert out.count() == features.count()
     assert out.select("cluster").distinct().count() == clusters.DEFAULT_CLUSTERS
+
+
+def test_clusters_read_sales_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(amount):
+        read.add(1)
+        return amount
+
+    rows = [(i % 40, f"SO{i}", dt.date(2024, 1 + i % 12, 1), i) for i in range(200)]
+    fact = spark.createDataFrame(rows, "customer_key long, order_number string, order_date date, amount long")
+    out = clusters.customer_spend_clusters(fact.withColumn("sales_amount", counted("amount")))
+    assert len(out.collect()) == 40 and read.value == 200
