@@ -42,36 +42,41 @@ def customer_monthly_snapshot(sales: DataFrame, as_of: dt.date) -> DataFrame:
     monthly = lines.groupBy("customer_id", "month").agg(
         F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales"), F.max("sls_order_dt").alias("last_date")
     )
-    passed = monthly.select("customer_id", (F.col("month") + MONTHS_BACK).alias("month"), (-F.col("sales")).alias("sales"))
-    parts = [monthly, passed, _steps(lines, "sls_ord_num", "orders"), _steps(lines, "sls_prd_key", "products")]
-    changes = parts[0]
-    for part in parts[1:]:
+    passed = F.struct((F.col("month") + MONTHS_BACK).alias("month"), (-F.col("sales")).alias("sales"), F.lit(None).cast("date").alias("last_date"))
+    sums = monthly.select("customer_id", F.inline(F.array(F.struct("month", "sales", "last_date"), passed)))
+    changes = sums
+    for part in (_steps(lines, "sls_ord_num", "orders"), _steps(lines, "sls_prd_key", "products")):
         changes = changes.unionByName(part, allowMissingColumns=True)
-    changes = changes.groupBy("customer_id", "month").agg(
+    newest = lines.select(F.max("month")).scalar()
+    changes = changes.where(F.col("month") <= newest).groupBy("customer_id", "month").agg(
         F.sum("sales").alias("sales"), F.sum("orders").alias("orders"), F.sum("products").alias("products"),
         F.max("last_date").alias("last_date"),
     )
 
-    latest = lines.select(F.max("month")).scalar()
-    months = monthly.groupBy("customer_id").agg(F.min("month").alias("first_month"))
-    months = months.withColumn("month", F.explode(F.sequence("first_month", latest)))
     # A customer has no more rows here than the calendar has months.
     by_month = Window.partitionBy("customer_id").orderBy("month")
     so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
-    before = F.max("last_date").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    changed = changes.select(
+        "customer_id", F.col("month").alias("since"), "last_date",
+        F.min("month").over(so_far).alias("first_month"),
+        F.max("last_date").over(by_month.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(f"{c}_12m") for c in ("orders", "products", "sales")],
+        F.max("last_date").over(so_far).alias("latest"),
+        F.lead("month").over(by_month).alias("next"),
+    )
+    # Nothing changes until the next of these rows, so each stands for the months up to it.
+    until = F.coalesce(F.col("next") - 1, newest)
+    rows = changed.select("*", F.explode(F.sequence("since", until)).alias("month"))
     month_start = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    rows = rows.withColumn("snapshot_month", month_start)
+    ordered = F.col("last_date").isNotNull() & (F.col("month") == F.col("since"))
 
     def months_since(date):
         return F.col("month") - (F.year(date) * 12 + F.month(date) - 1)
 
-    rows = months.join(changes, ["customer_id", "month"], "left").select(
-        "customer_id", "month", "first_month", "last_date", month_start.alias("snapshot_month"), before.alias("before"),
-        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(f"{c}_12m") for c in ("orders", "products", "sales")],
-        F.max("last_date").over(so_far).alias("latest"),
-    )
     status = (
         F.when(F.col("month") == F.col("first_month"), "new")
-        .when(F.col("last_date").isNotNull() & (months_since("before") > MONTHS_BACK), "returned")
+        .when(ordered & (months_since("before") > MONTHS_BACK), "returned")
         .when(months_since("latest") < MONTHS_BACK, "active")
         .otherwise("inactive")
     )
