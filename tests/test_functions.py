@@ -161,6 +161,32 @@ def test_parse_int_date_matches_python_on_many_values(spark):
     assert got == [_python_date(v) for v in values]
 
 
+def test_parse_int_date_reads_long_numbers(spark):
+    df = one_column(spark, [20240229, 2**40, -(2**62), 10**12 + 20240229, None], "long")
+    assert [r[0] for r in df.select(C.parse_int_date("v")).collect()] == [dt.date(2024, 2, 29), None, None, None, None]
+
+
+def test_cleansing_delivered_sales_is_compiled(spark):
+    """Java interprets generated methods beyond 8,000 bytes, which is several times slower."""
+    import contextlib
+    import io
+    import re
+
+    from larkspur.plans.silver import clean_sales
+    from larkspur.sources.extracts import typed_rows
+
+    shape = "file_name string, received_at timestamp_ntz, line_no long, line string, target_table string, reason string"
+    lines = spark.createDataFrame([], shape).persist()
+    kept = ["file_name", "line_no", "received_at"]
+    cleansed = clean_sales(typed_rows(lines, "crm_sales_details", keep=kept), keep=kept).selectExpr("*", "'a' AS attempt")
+    code = io.StringIO()
+    with contextlib.redirect_stdout(code):
+        cleansed.explain(mode="codegen")
+    lines.unpersist()
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue())]
+    assert sizes and max(sizes) <= 8000
+
+
 def test_percent_text_matches_decimal_rounding(spark):
     import random
     from decimal import ROUND_HALF_UP, Decimal
